@@ -18,7 +18,7 @@ POOL = "ci-t/win11-64-hw"
 START = "2026-02-01"
 END = "2026-03-01"
 AS_OF = "2026-03-31T00:00:00+00:00"
-USER = "dev000@example.org"
+USER = "ci-bot@example.org"
 
 
 def pool_runs(spark: SparkSession, base_dir: str, pool: str = POOL, start: str = START,
@@ -184,7 +184,7 @@ FROM a ORDER BY total DESC, worker_key NULLS FIRST LIMIT 10
 
 TASK_GROUP_COST_SQL = """
 WITH t AS (SELECT DISTINCT * FROM ci_tasks
-           WHERE submission_date >= DATE '2026-02-01' AND tags.created_for_user = 'dev000@example.org'),
+           WHERE submission_date >= DATE '2026-02-01' AND tags.created_for_user = 'ci-bot@example.org'),
 c AS (SELECT DISTINCT * FROM run_costs WHERE submission_date >= DATE '2026-02-01')
 SELECT t.tags.created_for_user AS pusher, t.task_group_id,
        CAST(sum(CAST(c.run_cost AS DECIMAL(38,12))) AS DOUBLE) AS cost
