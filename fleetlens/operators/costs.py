@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import UNTAGGED, money_sum, pool_from_tags, tag_value
+from fleetlens.operators.joins import attach
 from fleetlens.operators.tasks import as_date, distinct_tasks, rank_rows
 
 LINE_KEY = ["subscription", "cost_type", "usage_date", "service", "resource_id"]
@@ -33,16 +34,6 @@ SPIKE_RATIO = 1.8
 SPIKE_MIN_COST = 0.01
 
 
-def _one(df: DataFrame) -> DataFrame:
-    """Tag a one-row frame with a join key so it can be attached to every row."""
-    return df.withColumn("_one", F.lit(1))
-
-
-def attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df`` (broadcast)."""
-    return _one(df).join(F.broadcast(_one(single_row)), "_one").drop("_one")
-
-
 def latest_exports(cost_usage: DataFrame) -> DataFrame:
     """Rows of each billing line's latest export, exact repeats once, with ``pool``."""
     latest = F.max("exported_at").over(Window.partitionBy(*LINE_KEY))
