@@ -311,3 +311,15 @@ SELECT t.task_id, t.pool, t.label, d.priority, d.retries,
        d.created, d.deadline
 FROM t JOIN d ON t.task_id = d.taskId
 """
+
+
+def dependency_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth of each task in the dependency graph of the task definitions."""
+    from fleetlens.operators import graph
+    return graph.dependency_depth(load(spark, base_dir, "task_defs"))
+
+
+def group_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest chain of dependent run time per task group."""
+    from fleetlens.operators import graph
+    return graph.group_critical_path(load(spark, base_dir, "task_defs"), load(spark, base_dir, "task_runs"))
