@@ -34,25 +34,33 @@ SPIKE_RATIO = 1.8
 SPIKE_MIN_COST = 0.01
 
 
-def latest_exports(cost_usage: DataFrame) -> DataFrame:
-    """Rows of each billing line's latest export, exact repeats once, with ``pool``."""
+def latest_exports(cost_usage: DataFrame, keep_tags: bool = True) -> DataFrame:
+    """Rows of each billing line's latest export, exact repeats once, with ``pool``.
+
+    Rows count as copies only when their tag maps are equal too (compared as a
+    sorted JSON text, since maps cannot be grouped). Without ``keep_tags`` the
+    map is dropped after the pool is read from it, and the de-duplication is a
+    plain hash aggregation over the remaining columns.
+    """
     latest = F.max("exported_at").over(Window.partitionBy(*LINE_KEY))
     rows = (cost_usage.withColumn("_latest", latest)
-            .where(F.col("exported_at") == F.col("_latest"))
-            .withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags")))))
-    others = [c for c in cost_usage.columns if c != "tags"]
-    return (rows.dropDuplicates(others + ["_tags"]).drop("_latest", "_tags")
+            .where(F.col("exported_at") == F.col("_latest")).drop("_latest")
+            .withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags"))))
             .withColumn("pool", pool_from_tags("tags")))
+    if keep_tags:
+        others = [c for c in rows.columns if c != "tags"]
+        return rows.dropDuplicates(others).drop("_tags")
+    return rows.drop("tags").distinct().drop("_tags")
 
 
 def cost_rows(cost_usage: DataFrame, subscription: str | None, start, end,
-              cost_type: str = "ActualCost") -> DataFrame:
+              cost_type: str = "ActualCost", keep_tags: bool = False) -> DataFrame:
     """Current cost rows of one subscription (or all, for ``None``) in ``[start, end]``."""
     df = cost_usage.where((F.col("cost_type") == cost_type)
                           & F.col("usage_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
     if subscription is not None:
         df = df.where(F.col("subscription") == subscription)
-    return latest_exports(df)
+    return latest_exports(df, keep_tags)
 
 
 def month_of(c: str | Column = "usage_date") -> Column:
@@ -75,7 +83,8 @@ def cost_by_dimension(cost_usage: DataFrame, subscription: str, start, end,
     ``dimension`` is ``pool``, ``service``, ``resource_id`` or any tag key
     (exact, case-sensitive; ``(untagged)`` when the key is absent).
     """
-    rows = cost_rows(cost_usage, subscription, start, end, cost_type)
+    tag_dimension = dimension not in ("pool", "service", "resource_id")
+    rows = cost_rows(cost_usage, subscription, start, end, cost_type, keep_tags=tag_dimension)
     if dimension == "pool":
         value = F.col("pool")
     elif dimension in ("service", "resource_id"):
@@ -248,9 +257,9 @@ def merge_cost_exports(cost_usage: DataFrame) -> DataFrame:
 
 def pool_cost_per_task(cost_usage: DataFrame, tasks: DataFrame) -> DataFrame:
     """Daily billed cost of each pool divided by the tasks it ran that day."""
-    cost = (latest_exports(cost_usage.where(F.col("cost_type") == "ActualCost"))
+    cost = (latest_exports(cost_usage.where(F.col("cost_type") == "ActualCost"), keep_tags=False)
             .groupBy("pool", F.col("usage_date").alias("day")).agg(money_sum("cost").alias("cost")))
-    counts = (distinct_tasks(tasks).groupBy(F.col("task_queue_id").alias("pool"),
+    counts = (distinct_tasks(tasks, "task_id", "task_queue_id", "submission_date").groupBy(F.col("task_queue_id").alias("pool"),
                                             F.col("submission_date").alias("day"))
               .agg(F.count(F.lit(1)).alias("tasks")))
     joined = cost.join(counts, ["pool", "day"], "full")

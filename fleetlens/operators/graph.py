@@ -150,7 +150,8 @@ def dependency_depth(task_defs: DataFrame) -> DataFrame:
 
 def task_run_time(runs: DataFrame) -> DataFrame:
     """Run time of each task: the summed ``resolved - started`` of its runs, in ms."""
-    r = distinct_rows(runs, "task_runs")
+    from fleetlens.operators.tasks import distinct_runs
+    r = distinct_runs(runs, "task_id", "run_id", "started", "resolved")
     ms = F.timestamp_diff("MILLISECOND", F.col("started"), F.col("resolved"))
     return r.groupBy(F.col("task_id").alias("id")).agg(F.coalesce(F.sum(ms), F.lit(0)).alias("run_ms"))
 

@@ -25,7 +25,7 @@ FEATURES = ("pool", "kind", "suite", "platform", "project")
 
 def failure_examples(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Resolved runs with their task attributes and a 0/1 ``label`` (state failed)."""
-    t = distinct_tasks(tasks).select(
+    t = distinct_tasks(tasks, 
         "task_id", F.col("task_queue_id").alias("pool"), F.col("tags.kind").alias("kind"),
         F.col("tags.test_suite").alias("suite"), F.col("tags.test_platform").alias("platform"),
         F.col("tags.project").alias("project"))

@@ -44,7 +44,7 @@ def push_task_groups(push_index: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every push with its ``linux64-opt`` task and that task's group (NULL if unresolved)."""
     indexed = (push_index.where((F.col("index_name") == RESOLVING_INDEX) & (F.col("push_time") != "latest"))
                .select("push_date", "push_time", "task_id").distinct())
-    groups = distinct_tasks(tasks).select("task_id", "task_group_id")
+    groups = distinct_tasks(tasks, "task_id", "task_group_id")
     return (pushes(push_index).join(indexed, ["push_date", "push_time"], "left")
             .join(groups, "task_id", "left")
             .select("push_date", "push_time", "task_id", "task_group_id"))
@@ -68,11 +68,12 @@ def _group_filter(group) -> tuple[DataFrame | None, Column | None]:
 def group_tasks(tasks: DataFrame, group) -> DataFrame:
     """Distinct tasks of one task group (a group id, or a one-column frame of ids)."""
     frame, cond = _group_filter(group)
-    t = distinct_tasks(tasks) if frame is not None else distinct_tasks(tasks.where(cond))
+    source = tasks if frame is not None else tasks.where(cond)
+    t = distinct_tasks(source, "task_id", "task_group_id", pool_or_unknown("task_queue_id").alias("pool"),
+                       task_suite("tags").alias("suite"))
     if frame is not None:
         t = t.join(F.broadcast(frame), "task_group_id", "left_semi")
-    return t.select("task_id", "task_group_id", pool_or_unknown("task_queue_id").alias("pool"),
-                    task_suite("tags").alias("suite"))
+    return t
 
 
 def push_pool_counts(tasks: DataFrame, group) -> DataFrame:
@@ -117,7 +118,7 @@ def push_task_totals(push_index: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks per pool for every resolved push."""
     resolved = push_task_groups(push_index, tasks).where(F.col("task_group_id").isNotNull()) \
         .select("push_date", "push_time", "task_group_id")
-    t = distinct_tasks(tasks).select("task_group_id", pool_or_unknown("task_queue_id").alias("pool"))
+    t = distinct_tasks(tasks, "task_id", "task_group_id", pool_or_unknown("task_queue_id").alias("pool"))
     return (resolved.join(t, "task_group_id")
             .groupBy("push_date", "push_time", "task_group_id", "pool")
             .agg(F.count(F.lit(1)).alias("tasks"))

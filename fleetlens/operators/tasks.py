@@ -56,12 +56,14 @@ def day_start(value: str | dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
-def distinct_tasks(tasks: DataFrame) -> DataFrame:
-    return distinct_rows(tasks, "ci_tasks")
+def distinct_tasks(tasks: DataFrame, *cols) -> DataFrame:
+    """Distinct tasks, projected to ``cols`` first (which must keep ``task_id``)."""
+    return distinct_rows(tasks.select(*cols) if cols else tasks, "ci_tasks")
 
 
-def distinct_runs(runs: DataFrame) -> DataFrame:
-    return distinct_rows(runs, "task_runs")
+def distinct_runs(runs: DataFrame, *cols) -> DataFrame:
+    """Distinct runs, projected to ``cols`` first (which must keep ``task_id`` and ``run_id``)."""
+    return distinct_rows(runs.select(*cols) if cols else runs, "task_runs")
 
 
 def pool_runs(runs: DataFrame, tasks: DataFrame, pool: str | None, start, end,
@@ -82,12 +84,12 @@ def pool_runs(runs: DataFrame, tasks: DataFrame, pool: str | None, start, end,
     t = tasks.where(F.col("submission_date").between(F.lit(lo), F.lit(hi)))
     if pool is not None:
         t = t.where(F.col("task_queue_id") == F.lit(pool))
-    t = distinct_tasks(t).select(
+    t = distinct_tasks(t, 
         "task_id", "task_group_id", "task_queue_id",
         F.col("tags.project").alias("project"),
         F.col("tags.created_for_user").alias("created_for_user"),
         F.col("tags.label").alias("label"))
-    r = distinct_runs(r).select("task_id", "run_id", "state", "reason_resolved", "scheduled", "started")
+    r = distinct_runs(r, "task_id", "run_id", "state", "reason_resolved", "scheduled", "started")
     joined = r.join(t, "task_id")
     cols = ["task_id", "run_id", "task_group_id", "project", "created_for_user", "label", "state",
             "reason_resolved", "scheduled", "started",
@@ -144,9 +146,9 @@ def outcome_rates(runs: DataFrame, tasks: DataFrame, as_of, days: int = 30, limi
     """
     end = as_instant(as_of)
     begin = end - dt.timedelta(days=days)
-    r = distinct_runs(runs.where(F.col("scheduled").between(F.lit(begin), F.lit(end)))) \
-        .select("task_id", "reason_resolved")
-    t = distinct_tasks(tasks).select("task_id", "task_queue_id",
+    r = distinct_runs(runs.where(F.col("scheduled").between(F.lit(begin), F.lit(end))), "task_id", "run_id",
+                      "reason_resolved")
+    t = distinct_tasks(tasks, "task_id", "task_queue_id",
                                      F.col("tags.test_platform").alias("platform"))
     if platform_prefix:
         t = t.where(F.col("platform").startswith(platform_prefix))
@@ -168,18 +170,18 @@ def task_group_cost(tasks: DataFrame, run_costs: DataFrame, start_date, user_ema
     """
     d = as_date(start_date)
     t = distinct_tasks(tasks.where((F.col("submission_date") >= F.lit(d))
-                                   & (F.col("tags.created_for_user") == F.lit(user_email))))
+                                   & (F.col("tags.created_for_user") == F.lit(user_email))),
+                       "task_id", "task_group_id", F.col("tags.created_for_user").alias("pusher"))
     c = distinct_rows(run_costs.where(F.col("submission_date") >= F.lit(d)), "run_costs")
-    return (t.select("task_id", "task_group_id", F.col("tags.created_for_user").alias("pusher"))
-            .join(c.select("task_id", "run_cost"), "task_id")
+    return (t.join(c.select("task_id", "run_cost"), "task_id")
             .groupBy("pusher", "task_group_id")
             .agg(money_sum("run_cost").alias("cost")))
 
 
 def run_cost_detail(runs: DataFrame, run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every distinct run with its pool, state, run time and cost (NULL when unknown)."""
-    r = distinct_runs(runs).select("task_id", "run_id", "state", whole_ms("started", "resolved").alias("run_ms"))
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"))
+    r = distinct_runs(runs, "task_id", "run_id", "state", whole_ms("started", "resolved").alias("run_ms"))
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
     c = distinct_rows(run_costs, "run_costs").select("task_id", "run_id", "run_cost")
     return (r.join(t, "task_id", "left").join(c, ["task_id", "run_id"], "left")
             .select("task_id", "run_id", "pool", "state", "run_ms", "run_cost"))
@@ -197,7 +199,7 @@ def _array_size(c: str) -> Column:
 
 def task_details(tasks: DataFrame, task_defs: DataFrame) -> DataFrame:
     """Tasks joined to their definitions, with fields read from JSON and arrays."""
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"),
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
                                      F.col("tags.label").alias("label"))
     d = distinct_rows(task_defs, "task_defs").select(
         F.col("taskId").alias("task_id"), "priority", "retries",
@@ -235,9 +237,9 @@ def pending_tasks(runs: DataFrame, tasks: DataFrame, as_of) -> DataFrame:
     pending = distinct_runs(
         runs.where((F.col("scheduled") <= at)
                    & (F.col("started").isNull() | (F.col("started") > at))
-                   & (F.col("resolved").isNull() | (F.col("resolved") > at)))
-    ).select("task_id")
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"))
+                   & (F.col("resolved").isNull() | (F.col("resolved") > at))),
+        "task_id", "run_id")
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
     return pending.join(t, "task_id", "left").groupBy("pool").agg(F.count(F.lit(1)).alias("pending"))
 
 
@@ -247,7 +249,7 @@ def recent_tasks(task_defs: DataFrame, tasks: DataFrame, as_of, days: int = 7,
     end = as_instant(as_of)
     begin = end - dt.timedelta(days=days)
     d = distinct_rows(task_defs.where(F.col("created").between(F.lit(begin), F.lit(end))), "task_defs")
-    t = distinct_tasks(tasks).select("task_id", F.col("tags.test_platform").alias("test_platform"))
+    t = distinct_tasks(tasks, "task_id", F.col("tags.test_platform").alias("test_platform"))
     out = d.select(F.col("taskId").alias("task_id"), F.col("taskGroupId").alias("task_group_id"),
                    F.col("taskQueueId").alias("task_queue_id"), F.col("schedulerId").alias("scheduler_id"),
                    F.col("projectId").alias("project_id"), "priority", "created") \
@@ -261,9 +263,9 @@ def recent_tasks(task_defs: DataFrame, tasks: DataFrame, as_of, days: int = 7,
 def retry_summary(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per pool and task day: tasks, tasks with more than one run, runs, and
     the ``reason_created`` counts of reruns (``run_id > 0``)."""
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"),
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
                                      F.col("submission_date").alias("day"))
-    r = distinct_runs(runs).select("task_id", "run_id", "reason_created").join(t, "task_id")
+    r = distinct_runs(runs, "task_id", "run_id", "reason_created").join(t, "task_id")
     per_task = (r.groupBy("pool", "day", "task_id").agg(F.count(F.lit(1)).alias("n_runs"))
                 .groupBy("pool", "day")
                 .agg(F.count(F.lit(1)).alias("tasks"),
@@ -282,10 +284,10 @@ def retry_summary(runs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def intermittent_by_suite(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Share of resolved runs marked intermittent, per test suite and platform."""
-    t = distinct_tasks(tasks.where(F.col("tags.kind") == "test")).select(
+    t = distinct_tasks(tasks.where(F.col("tags.kind") == "test"), 
         "task_id", F.col("tags.test_suite").alias("test_suite"),
         F.col("tags.test_platform").alias("test_platform"))
-    r = distinct_runs(runs).select("task_id", "reason_resolved")
+    r = distinct_runs(runs, "task_id", "run_id", "reason_resolved")
     return (r.join(t, "task_id").groupBy("test_suite", "test_platform")
             .agg(F.count("reason_resolved").alias("resolved_runs"),
                  F.count_if(F.col("reason_resolved") == "intermittent-task").alias("intermittent_runs"))
@@ -299,7 +301,7 @@ def suite_run_cost(run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Runs with a cost and their summed cost per (pool, test suite, cost day)."""
     c = distinct_rows(run_costs, "run_costs").where(F.col("run_cost").isNotNull()) \
         .select("task_id", "run_cost", F.col("submission_date").alias("day"))
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"),
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
                                      F.col("tags.test_suite").alias("test_suite"))
     return (c.join(t, "task_id").groupBy("pool", "test_suite", "day")
             .agg(F.count(F.lit(1)).alias("runs"), money_sum("run_cost").alias("cost")))
@@ -313,8 +315,8 @@ def pool_workers(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     combining, so the count is exact and no group is ever held whole in one
     task; the exact count satisfies any approximate-count error bound.
     """
-    t = distinct_tasks(tasks).select("task_id", F.col("task_queue_id").alias("pool"))
-    r = distinct_runs(runs).select("task_id", F.col("submission_date").alias("day"),
+    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
+    r = distinct_runs(runs, "task_id", "run_id", F.col("submission_date").alias("day"),
                                    "worker_group", "worker_id").join(t, "task_id")
     run_counts = r.groupBy("pool", "day").agg(F.count(F.lit(1)).alias("runs"))
     workers = (r.where(F.col("worker_id").isNotNull())
@@ -331,8 +333,8 @@ def frequent_failing_labels(runs: DataFrame, tasks: DataFrame, k: int = 100) ->
     a top-k), which meets the heavy-hitter guarantee: every label above N/k
     failed runs is listed and no count is over- or under-stated.
     """
-    failed = distinct_runs(runs.where(F.col("state") == "failed")).select("task_id")
-    t = distinct_tasks(tasks).select("task_id", F.col("tags.label").alias("label"))
+    failed = distinct_runs(runs.where(F.col("state") == "failed"), "task_id", "run_id")
+    t = distinct_tasks(tasks, "task_id", F.col("tags.label").alias("label"))
     return (failed.join(t, "task_id").groupBy("label").agg(F.count(F.lit(1)).alias("failed_runs"))
             .orderBy(F.col("failed_runs").desc(), F.col("label").asc_nulls_first())
             .limit(k))
@@ -341,7 +343,7 @@ def frequent_failing_labels(runs: DataFrame, tasks: DataFrame, k: int = 100) ->
 def task_suite_labels(tasks: DataFrame) -> DataFrame:
     """Each distinct task with its pool (queue id or ``unknown``) and suite."""
     from fleetlens.functions.labels import pool_or_unknown, task_suite
-    return distinct_tasks(tasks).select("task_id", "task_group_id",
+    return distinct_tasks(tasks, "task_id", "task_group_id",
                                         pool_or_unknown("task_queue_id").alias("pool"),
                                         task_suite("tags").alias("suite"))
 

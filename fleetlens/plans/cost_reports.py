@@ -102,7 +102,7 @@ def pool_cost_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pool_cost_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 14) -> DataFrame:
     """Forecast of each pool's daily actual cost (all subscriptions) for the next two weeks."""
-    rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"))
+    rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"), keep_tags=False)
     return ops.pool_cost_forecast(rows, horizon_days)
 
 

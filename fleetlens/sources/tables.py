@@ -59,8 +59,8 @@ SCHEMAS: dict[str, str] = {
     "source_files": "revision string, path string, content string",
 }
 
-# Columns whose equal values mark rows as exact copies of each other.
-# De-duplicating on them is equivalent to, and cheaper than, a whole-row distinct.
+# Columns whose equal values mark rows as exact copies of each other. A projection
+# that keeps them can be de-duplicated instead of the whole row.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
     "ci_tasks": ("task_id",),
     "task_runs": ("task_id", "run_id"),
@@ -122,13 +122,26 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return validate(spark.read.parquet(table_path(base_dir, name)), name)
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeated rows of table ``name``.
+# Tables promised to hold no repeated rows.
+UNIQUE_TABLES = ("task_defs", "build_groups", "source_files")
+
 
-    For tables whose copies share a key, the shuffle hashes only the key.
+def distinct_rows(df: DataFrame, name: str) -> DataFrame:
+    """Drop exact repeated rows of table ``name`` (or of a projection of it).
+
+    Callers project to the columns they need first (keeping the copy key of
+    ``COPY_KEYS``); a distinct over those columns is then a hash aggregation
+    with map-side combining, instead of a sort-based keep-first aggregation
+    over wide string and struct columns. Tables promised to hold no repeats
+    are returned as they are. Map columns cannot be grouped, so a frame with
+    one keeps the first map of each otherwise-equal row.
     """
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
+    if name in UNIQUE_TABLES:
+        return df
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if maps:
+        return df.dropDuplicates([c for c in df.columns if c not in maps])
+    return df.distinct()
 
 
 def load_distinct(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -41,4 +41,4 @@ def cost_stream_by_pool(spark: SparkSession, base_dir: str, source: str | None =
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
     from fleetlens.operators.costs import latest_exports
-    return daily_cost_per_subscription(latest_exports(cost_table.read_table(spark, table)))
+    return daily_cost_per_subscription(latest_exports(cost_table.read_table(spark, table), keep_tags=False))
