@@ -31,7 +31,9 @@ class Checkouts:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return tiers.config_entries(self.files, self.root)
+        # Configuration entries are a few rows per revision and feed most other
+        # tables; caching them parses the YAML once per job instead of once per use.
+        return tiers.config_entries(self.files, self.root).cache()
 
     @cached_property
     def tier1(self) -> DataFrame:
