@@ -122,6 +122,19 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return validate(spark.read.parquet(table_path(base_dir, name)), name)
 
 
+def scan_partitioned(spark: SparkSession, base_dir: str, name: str, start, end,
+                     date_column: str = "submission_date") -> DataFrame:
+    """Rows of a date-partitioned fact table with ``date_column`` in ``[start, end]``.
+
+    The filter is on the partition column, so only those dates are read.
+    """
+    import datetime as dt
+
+    lo, hi = (d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)[:10]) for d in (start, end))
+    df = load(spark, base_dir, name)
+    return df.where(df[date_column].between(lo, hi))
+
+
 # Tables promised to hold no repeated rows.
 UNIQUE_TABLES = ("task_defs", "build_groups", "source_files")
 

@@ -44,6 +44,13 @@ def export_result(df: DataFrame, path: str, fmt: str = "json", limit: int | None
         raise ValueError(f"unknown format {fmt!r}")
 
 
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a result (0 means all rows; negative is an error)."""
+    if n < 0:
+        raise ValueError("n must not be negative")
+    return df.limit(n) if n else df
+
+
 def save_result(df: DataFrame, store: str, name: str, computed_at: dt.datetime) -> None:
     """Store a result under ``store/name`` in the partition of its computation instant."""
     stamp = computed_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

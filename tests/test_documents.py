@@ -76,3 +76,14 @@ def test_checkout_reader_keeps_hidden_files(spark):
     assert "\ufffd" in paths["bad/bad.toml"]
     totals = {r["suite"]: r["tests"] for r in manifests.manifest_suite_totals(files).collect()}
     assert totals == {"mochitest-browser-chrome": 1, "_x": 2, "top": 1, "bad": 1}
+
+
+def test_scan_partitioned_and_preview(spark, data_root):
+    from fleetlens.sources.tables import scan_partitioned
+    from fleetlens.sources.writers import preview
+
+    base = os.path.join(data_root, "sf0.01")
+    df = scan_partitioned(spark, base, "task_runs", "2026-02-01", "2026-02-07")
+    days = {r[0] for r in df.select("submission_date").distinct().collect()}
+    assert days and all("2026-02-01" <= str(d) <= "2026-02-07" for d in days)
+    assert preview(df, 5).count() == 5 and preview(df, 0).count() == df.count()
