@@ -67,12 +67,25 @@ def month_of(c: str | Column = "usage_date") -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
 
 
+MONEY = "decimal(38,12)"
+
+
+def pool_days(rows: DataFrame) -> DataFrame:
+    """Exact cost per (pool, usage_date) as DECIMAL: the one aggregate every pool
+    report derives from, so the billing rows are reduced once per report."""
+    return rows.groupBy("pool", "usage_date").agg(F.sum(F.col("cost").cast(MONEY)).alias("amount"))
+
+
+def _money(c: str = "amount") -> Column:
+    return F.sum(F.col(c)).cast("double")
+
+
 def daily_cost_by_pool(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pool", "usage_date").agg(money_sum("cost").alias("cost"))
+    return pool_days(rows).select("pool", "usage_date", F.col("amount").cast("double").alias("cost"))
 
 
 def monthly_cost_by_pool(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pool", month_of().alias("month")).agg(money_sum("cost").alias("cost"))
+    return pool_days(rows).groupBy("pool", month_of().alias("month")).agg(_money().alias("cost"))
 
 
 def cost_by_dimension(cost_usage: DataFrame, subscription: str, start, end,
@@ -104,7 +117,7 @@ def cost_by_dimension(cost_usage: DataFrame, subscription: str, start, end,
 
 def monthly_cost_totals(rows: DataFrame) -> DataFrame:
     """Total cost of all pools per month."""
-    return rows.groupBy(month_of().alias("month")).agg(money_sum("cost").alias("total"))
+    return pool_days(rows).groupBy(month_of().alias("month")).agg(_money().alias("total"))
 
 
 def _month_bounds(monthly: DataFrame) -> DataFrame:
@@ -159,7 +172,7 @@ def new_pools(rows: DataFrame) -> DataFrame:
 
 
 def _top_pools(rows: DataFrame, n: int, min_total: float | None) -> DataFrame:
-    totals = rows.groupBy("pool").agg(money_sum("cost").alias("total"))
+    totals = pool_days(rows).groupBy("pool").agg(_money().alias("total"))
     if min_total is not None:
         totals = totals.where(F.col("total") >= min_total)
     order = [F.col("total").desc(), F.col("pool").asc()]
@@ -217,15 +230,15 @@ def weekly_cost_average(rows: DataFrame, n: int = 25) -> DataFrame:
     The daily divisor counts dates seen in any pool that week. Fewer than two
     pools after the top-``n`` cut gives no rows.
     """
-    daily = daily_cost_by_pool(rows)
+    daily = pool_days(rows)
     chosen = (_top_pools(rows, min(n, 2), None)
               .agg(F.collect_list("pool").alias("_chosen"), F.count(F.lit(1)).alias("_k"))
               .where(F.col("_k") == 2))
     week = F.date_trunc("week", F.col("usage_date")).cast("date")
     return (attach(daily, chosen)
             .groupBy(week.alias("week"))
-            .agg(money_sum(F.when(F.array_contains("_chosen", F.col("pool")), F.col("cost")).otherwise(0.0))
-                 .alias("weekly_total"),
+            .agg(F.sum(F.when(F.array_contains("_chosen", F.col("pool")), F.col("amount"))
+                       .otherwise(F.lit(0).cast(MONEY))).cast("double").alias("weekly_total"),
                  F.countDistinct("usage_date").alias("days"))
             .withColumn("daily_average", F.col("weekly_total") / F.col("days")))
 

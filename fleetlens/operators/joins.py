@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
+def attach(df: DataFrame, single_row: DataFrame, required: bool = True) -> DataFrame:
     """Attach the columns of a one-row frame (an aggregate) to every row of ``df``.
 
-    The one-row side is broadcast and matched on a constant key.
+    Each column becomes a scalar subquery, evaluated once (Spark merges
+    subqueries over the same aggregate), so no join is planned. When the
+    one-row frame turns out empty the columns are NULL; with ``required`` the
+    rows of ``df`` are then dropped, as an inner join would.
     """
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(single_row.withColumn("__one", F.lit(1))), "__one").drop("__one"))
+    out = df
+    for name in single_row.columns:
+        out = out.withColumn(name, single_row.select(name).scalar())
+    if required and single_row.columns:
+        out = out.where(F.col(single_row.columns[0]).isNotNull())
+    return out
 
 
 # Largest range table that is broadcast to every task.
