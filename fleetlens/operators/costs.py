@@ -71,8 +71,15 @@ MONEY = "decimal(38,12)"
 
 
 def pool_days(rows: DataFrame) -> DataFrame:
-    """Exact cost per (pool, usage_date) as DECIMAL: the one aggregate every pool
-    report derives from, so the billing rows are reduced once per report."""
+    """Exact cost per (pool, usage_date) as DECIMAL ``amount``.
+
+    Every pool report derives from this aggregate, and accepts either current
+    cost rows or this frame itself; jobs materialise it once (pools x days
+    rows) so the billing rows are reduced once however many aggregates a
+    report takes from them.
+    """
+    if "amount" in rows.columns and "cost" not in rows.columns:
+        return rows
     return rows.groupBy("pool", "usage_date").agg(F.sum(F.col("cost").cast(MONEY)).alias("amount"))
 
 
@@ -251,7 +258,7 @@ def cost_map(rows: DataFrame, granularity: str = "month") -> DataFrame:
         period = F.date_format("usage_date", "yyyy-MM-dd")
     else:
         raise ValueError(f"unknown granularity {granularity!r}")
-    per = rows.groupBy("pool", period.alias("period")).agg(money_sum("cost").alias("cost"))
+    per = pool_days(rows).groupBy("pool", period.alias("period")).agg(_money().alias("cost"))
     return per.groupBy("pool").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("period", "cost")))).alias("costs"))
 

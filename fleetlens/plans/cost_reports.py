@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import costs as ops
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import load
 
 SUBSCRIPTION = "5d1f0c2e-7a41-4e0b-9c55-0a17e3b7c001"
@@ -19,7 +20,14 @@ END = "2026-03-31"
 
 def _rows(spark: SparkSession, base_dir: str, subscription: str | None, start, end,
           cost_type: str = "ActualCost") -> DataFrame:
-    return ops.cost_rows(load(spark, base_dir, "cost_usage"), subscription, start, end, cost_type)
+    """Exact cost per pool and day of the current billing rows, materialised once.
+
+    The checkpoint goes to the session's shared checkpoint folder; it holds
+    pools x days rows and cuts the lineage back to the billing export.
+    """
+    work_dir(spark)
+    rows = ops.cost_rows(load(spark, base_dir, "cost_usage"), subscription, start, end, cost_type)
+    return ops.pool_days(rows).checkpoint()
 
 
 def daily_cost_by_pool(spark: SparkSession, base_dir: str, subscription: str = SUBSCRIPTION,
@@ -103,7 +111,8 @@ def pool_cost_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
 def pool_cost_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 14) -> DataFrame:
     """Forecast of each pool's daily actual cost (all subscriptions) for the next two weeks."""
     rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"), keep_tags=False)
-    return ops.pool_cost_forecast(rows, horizon_days)
+    work_dir(spark)
+    return ops.pool_cost_forecast(ops.pool_days(rows).checkpoint(), horizon_days)
 
 
 def _money(x: str) -> str:

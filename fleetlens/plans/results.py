@@ -85,7 +85,7 @@ def cost_map_export(spark: SparkSession, base_dir: str, subscription: str = "5d1
                     out_dir: str | None = None) -> DataFrame:
     """Write one JSON line per pool mapping each period to its cost; read it back."""
     rows = costs.cost_rows(load(spark, base_dir, "cost_usage"), subscription, start, end)
-    mapped = costs.cost_map(rows, granularity)
+    mapped = costs.cost_map(costs.pool_days(rows).checkpoint(), granularity)
     path = _out(spark, out_dir, f"cost-map-{granularity}")
     mapped.write.mode("overwrite").json(path)
     return spark.read.schema("pool string, costs map<string,double>").json(path)
