@@ -9,7 +9,7 @@ by ``usage_date``. Applying a batch rewrites only the dates the batch touches:
    old rows and the batch, exact copies once;
 3. write that to a staging folder for the batch (inside the table folder, under
    ``_staging``, which readers skip);
-4. replace the touched date partitions from the staging folder.
+4. replace the touched date partitions from the staging folder, then remove it.
 
 Step 2 is order-free and idempotent, so merging batches in any order, or
 applying a batch again (as a restarted stream does), gives the same table. If
@@ -31,10 +31,14 @@ from fleetlens.sources.writers import write_partitioned
 RAW_COLUMNS = [c.split()[0] for c in SCHEMAS["cost_usage"].split(", ")]
 
 
+def _fs_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -55,6 +59,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: str
         merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(SCHEMAS["cost_usage"]).parquet(stage).select(*RAW_COLUMNS)
     write_partitioned(staged, table, ["usage_date"])
+    # The batch is committed; its staging folder (made by this function) is no longer needed.
+    fs, p = _fs_path(spark, stage)
+    fs.delete(p, True)
 
 
 def current_costs(spark: SparkSession, table: str) -> DataFrame:
