@@ -369,3 +369,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows of a small, already limited result from 1 in ``order``."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def daily_queue_percentiles(pool_run_rows: DataFrame) -> DataFrame:
+    """Per pool and UTC day of scheduling: runs, started runs, median / p90 / max wait.
+
+    ``pool_run_rows`` comes from ``pool_runs`` with ``pool=None`` (all pools).
+    Quantiles use the same mergeable sketch as ``queue_time_summary``, so a
+    pool-day with most of the runs still aggregates in bounded memory.
+    """
+    median, p90 = _quantiles("wait_ms")
+    return (pool_run_rows.groupBy(F.col("task_queue_id").alias("pool"), F.to_date("scheduled").alias("day"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count("started").alias("started_runs"),
+                 median.alias("median_queue_ms"), p90.alias("p90_queue_ms"), F.max("wait_ms").alias("max_queue_ms")))

@@ -114,6 +114,22 @@ def frequent_failing_labels(spark: SparkSession, base_dir: str, k: int = 100) ->
                                        load(spark, base_dir, "ci_tasks"), k)
 
 
+DAILY_QUEUE_PERCENTILES_SQL = """
+WITH r AS (
+  SELECT DISTINCT task_id, run_id, scheduled, started FROM task_runs
+  WHERE submission_date BETWEEN DATE '2026-01-31' AND DATE '2026-03-02'
+    AND scheduled >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND scheduled < TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+t AS (SELECT DISTINCT task_id, task_queue_id FROM ci_tasks
+      WHERE submission_date BETWEEN DATE '2026-01-31' AND DATE '2026-03-02'),
+b AS (SELECT t.task_queue_id AS pool, CAST(r.scheduled AS DATE) AS day, r.started,
+             (epoch_us(r.started) - epoch_us(r.scheduled)) // 1000 AS wait_ms
+      FROM r JOIN t ON r.task_id = t.task_id)
+SELECT pool, day, count(*) AS runs, count(started) AS started_runs,
+       quantile_disc(wait_ms, 0.5) AS median_queue_ms, quantile_disc(wait_ms, 0.9) AS p90_queue_ms,
+       max(wait_ms) AS max_queue_ms
+FROM b GROUP BY ALL
+"""
+
 _POOL_RUNS_BASE = """
 WITH r AS (
   SELECT DISTINCT * FROM task_runs
@@ -313,6 +329,12 @@ FROM t JOIN d ON t.task_id = d.taskId
 """
 
 
+def daily_queue_percentiles(spark: SparkSession, base_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Daily queue-wait quantiles of every pool over ``[start, end)``."""
+    return ops.daily_queue_percentiles(ops.pool_runs(load(spark, base_dir, "task_runs"),
+                                                     load(spark, base_dir, "ci_tasks"), None, start, end))
+
+
 def dependency_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Depth of each task in the dependency graph of the task definitions."""
     from fleetlens.operators import graph

@@ -24,6 +24,7 @@ CASES = [
     (jobs.suite_run_cost, jobs.SUITE_RUN_COST_SQL),
     (jobs.approx_pool_workers, jobs.APPROX_POOL_WORKERS_SQL),
     (jobs.frequent_failing_labels, jobs.FREQUENT_FAILING_LABELS_SQL),
+    (jobs.daily_queue_percentiles, jobs.DAILY_QUEUE_PERCENTILES_SQL),
 ]
 
 
