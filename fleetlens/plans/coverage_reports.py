@@ -245,3 +245,36 @@ def revision_tier_changes(spark: SparkSession, base_dir: str, old: str | None =
         new = new or (revs[0] if revs else "")
         old = old or (revs[1] if len(revs) > 1 else new)
     return tiers.revision_tier_changes(c.matrix, old, new)
+
+
+TIER1_PLATFORMS_SQL = r"""
+WITH f AS (SELECT DISTINCT revision, content FROM source_files WHERE path = 'ci/transforms/test/other.py'),
+b AS (SELECT revision,
+             regexp_extract(content, '(?s)if task\["test-platform"\] in \[\s*\n(.*?)\n\s*\]:', 1) AS block
+      FROM f),
+l AS (SELECT revision, regexp_extract_all(block, '"([^"]+)"', 1) AS names FROM b)
+SELECT revision, CAST(i - 1 AS INTEGER) AS position, names[i] AS platform
+FROM l, range(1, len(names) + 1) AS t(i)
+"""
+
+MANIFEST_SUITE_TOTALS_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT revision, path, content,
+         lower(regexp_extract(path, '([^/]*)$', 1)) AS name
+  FROM source_files
+  WHERE ends_with(path, '.toml') AND NOT contains(path, 'node_modules') AND NOT contains(path, '.git')),
+s AS (
+  SELECT revision, content,
+         CASE WHEN contains(name, 'xpcshell') THEN 'xpcshell'
+              WHEN contains(name, 'browser') THEN 'mochitest-browser-chrome'
+              WHEN contains(name, 'mochitest') THEN 'mochitest-plain'
+              WHEN contains(name, 'chrome') THEN 'mochitest-chrome'
+              WHEN contains(name, 'a11y') THEN 'mochitest-a11y'
+              WHEN contains(name, 'reftest') THEN 'reftest'
+              WHEN contains(name, 'crashtest') THEN 'crashtest'
+              ELSE replace(name, '.toml', '') END AS suite
+  FROM m),
+lines AS (SELECT revision, suite, trim(unnest(string_split(content, chr(10))), ' ' || chr(9) || chr(13)) AS s FROM s),
+h AS (SELECT revision, suite, regexp_extract(s, '^\["?([^"\]]+)"?\]', 1) AS n FROM lines)
+SELECT revision, suite, count(*) AS tests FROM h WHERE n <> '' AND n <> 'DEFAULT' GROUP BY ALL
+"""

@@ -11,6 +11,19 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
 
+# Settings for large clusters: many shuffle partitions that adaptive execution
+# coalesces to about 128 MB each, 256 MB scan splits, and skewed join partitions
+# split once they exceed five times the median. Pass them through ``conf``.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "fleetlens",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
