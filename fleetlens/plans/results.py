@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import costs, models
 from fleetlens.plans import cost_table, task_reports
 from fleetlens.plans.coverage_reports import Checkouts
-from fleetlens.session import work_dir
+from fleetlens.session import output_dir
 from fleetlens.sources.tables import load
 from fleetlens.sources.writers import export_result, save_result, saved_result as read_saved, write_partitioned
 
@@ -42,8 +42,8 @@ GROUP BY t.task_queue_id
 """
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return os.path.join(out_dir or os.path.join(work_dir(spark), "results"), name)
+def _out(spark: SparkSession, out_dir: str | None, name: str, base_dir: str) -> str:
+    return os.path.join(out_dir or output_dir(spark, "results", base_dir), name)
 
 
 def register_tables(spark: SparkSession, base_dir: str, tables=DOMAIN_TABLES) -> None:
@@ -65,7 +65,7 @@ def saved_result(spark: SparkSession, base_dir: str, name: str = "outcome_rates"
                  computed_at: str = "2026-03-31T00:00:00+00:00", store: str | None = None) -> DataFrame:
     """Compute report ``name``, store it under ``computed_at`` and return the latest stored copy."""
     report = getattr(task_reports, name)(spark, base_dir)
-    root = store or _out(spark, None, "store")
+    root = store or _out(spark, None, "store", base_dir)
     save_result(report, root, name, dt.datetime.fromisoformat(computed_at))
     return read_saved(spark, root, name)
 
@@ -74,7 +74,7 @@ def export_query_result(spark: SparkSession, base_dir: str, name: str = "outcome
                         limit: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Write report ``name`` as CSV with a header (or JSON lines) and read the file back."""
     report = getattr(task_reports, name)(spark, base_dir)
-    path = _out(spark, out_dir, f"export-{name}-{fmt}")
+    path = _out(spark, out_dir, f"export-{name}-{fmt}", base_dir)
     export_result(report, path, fmt, limit)
     reader = spark.read.schema(report.schema)
     return reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
@@ -86,14 +86,14 @@ def cost_map_export(spark: SparkSession, base_dir: str, subscription: str = "5d1
     """Write one JSON line per pool mapping each period to its cost; read it back."""
     rows = costs.cost_rows(load(spark, base_dir, "cost_usage"), subscription, start, end)
     mapped = costs.cost_map(costs.pool_days(rows).checkpoint(), granularity)
-    path = _out(spark, out_dir, f"cost-map-{granularity}")
+    path = _out(spark, out_dir, f"cost-map-{granularity}", base_dir)
     mapped.write.mode("overwrite").json(path)
     return spark.read.schema("pool string, costs map<string,double>").json(path)
 
 
 def merge_cost_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the billing export into the current cost table and return it, one row per billing line."""
-    table = _out(spark, out_dir, "cost_table")
+    table = _out(spark, out_dir, "cost_table", base_dir)
     cost_table.apply_batch(spark, load(spark, base_dir, "cost_usage"), table, "full-export")
     return cost_table.current_costs(spark, table)
 
@@ -116,7 +116,7 @@ def coverage_snapshot_refresh(spark: SparkSession, base_dir: str, snapshot_date:
     only that date. Returns the rows stored per table and revision.
     """
     c = Checkouts.load(spark, base_dir)
-    root = out_dir or os.path.join(work_dir(spark), "snapshots")
+    root = out_dir or output_dir(spark, "snapshots", base_dir)
     day = F.lit(dt.date.fromisoformat(snapshot_date))
     parts = {"tier_matrix": c.matrix, "skip_crossref": c.crossref, "suite_totals": c.totals}
     summary = None

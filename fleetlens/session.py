@@ -81,6 +81,19 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK_DIRS[key]
 
 
+def output_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """Stable folder below the work folder for the outputs one job derives from ``source``.
+
+    Keyed by the input location, so jobs over different table sets never
+    replace or merge each other's partitions, while a rerun over the same
+    input replaces its own.
+    """
+    import hashlib
+
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{purpose}/{key}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
