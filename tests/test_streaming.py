@@ -99,3 +99,17 @@ def test_cost_table_reapply_is_idempotent(spark, data_root):
     want = costs.merge_cost_exports(raw)
     cols = ["subscription", "cost_type", "usage_date", "service", "resource_id", "pool", "cost"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_update_log_compaction(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "odd")
+    monkeypatch.setattr(run_stream, "COMPACT_AFTER", 2)
+    parts = _split(os.path.join(base, "task_runs.parquet"), 6)
+    src = os.path.dirname(parts[0])
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    got = run_stream.daily_queue_stream(spark, base, source=src, out_dir=out, max_files=1)
+    assert os.path.isdir(os.path.join(out, "base"))
+    assert not [d for d in os.listdir(os.path.join(out, "updates")) if d.startswith("batch_id=")]
+    fresh = run_stream.daily_queue_stream(spark, base, source=src, out_dir=tempfile.mkdtemp(), max_files=6)
+    cols = ["pool", "day", "runs", "started_runs", "max_wait_ms"]
+    assert _rows(got, cols) == _rows(fresh, cols)
