@@ -7,9 +7,12 @@ distinct rows of that export add up. The worker pool of a row is its
 ``worker-pool-id`` tag, ``(untagged)`` when missing or empty. Currency is
 ignored (one currency is assumed).
 
-The per-line reduction is one shuffle on the line key (a window keeps the
-latest rows, and the whole-row de-duplication reuses the same partitioning).
-Every report then aggregates to pool x day or pool x month, which is small.
+The per-line reduction never gathers a line in one task: exact repeats are
+dropped first (a hash aggregation combined map-side), the latest export per
+line is a partial aggregate, and the rows of that export are kept by a
+semi-join on (line, exported_at), which adaptive execution can split when one
+line holds a large share of the rows. Every report then aggregates to
+pool x day or pool x month, which is small.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from fleetlens.operators.joins import attach
 from fleetlens.operators.tasks import as_date, distinct_tasks, rank_rows
 
 LINE_KEY = ["subscription", "cost_type", "usage_date", "service", "resource_id"]
+# Entries of the billing tag map, the form its text copy is parsed back with.
+TAG_ENTRIES = "array<struct<key:string,value:string>>"
 
 # Thresholds of the monthly review.
 MOVER_MIN_DELTA = 1.0
@@ -37,20 +42,22 @@ SPIKE_MIN_COST = 0.01
 def latest_exports(cost_usage: DataFrame, keep_tags: bool = True) -> DataFrame:
     """Rows of each billing line's latest export, exact repeats once, with ``pool``.
 
-    Rows count as copies only when their tag maps are equal too (compared as a
-    sorted JSON text, since maps cannot be grouped). Without ``keep_tags`` the
-    map is dropped after the pool is read from it, and the de-duplication is a
-    plain hash aggregation over the remaining columns.
+    Rows count as copies only when their tag maps are equal too. Maps cannot
+    be grouped, so the map is compared as its sorted entries in JSON text, the
+    repeats drop in a hash aggregation over that text and the other columns,
+    and with ``keep_tags`` the map is rebuilt from the text afterwards.
     """
-    latest = F.max("exported_at").over(Window.partitionBy(*LINE_KEY))
-    rows = (cost_usage.withColumn("_latest", latest)
-            .where(F.col("exported_at") == F.col("_latest")).drop("_latest")
-            .withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags"))))
+    rows = (cost_usage.withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags"))))
             .withColumn("pool", pool_from_tags("tags")))
+    unique = rows.drop("tags").distinct()
     if keep_tags:
-        others = [c for c in rows.columns if c != "tags"]
-        return rows.dropDuplicates(others).drop("_tags")
-    return rows.drop("tags").distinct().drop("_tags")
+        unique = unique.withColumn("tags", F.map_from_entries(F.from_json("_tags", TAG_ENTRIES)))
+    # The line key as one struct: struct equality matches NULL fields, so lines
+    # with a NULL key part are kept together, as a grouping would.
+    unique = unique.withColumn("_line", F.struct(*LINE_KEY))
+    latest = unique.groupBy("_line").agg(F.max("exported_at").alias("exported_at"))
+    kept = unique.join(latest, ["_line", "exported_at"], "left_semi")
+    return kept.select(*[c for c in cost_usage.columns if keep_tags or c != "tags"], "pool")
 
 
 def cost_rows(cost_usage: DataFrame, subscription: str | None, start, end,

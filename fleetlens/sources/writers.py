@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partitions present in ``df``.
+
+    The rows are rebalanced on the partition columns first, so each partition
+    value is written by few tasks (few, large files instead of one file per
+    task and value); adaptive execution splits a value holding many rows over
+    several tasks and merges small ones.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
