@@ -125,22 +125,46 @@ def architecture_share(client_days: DataFrame, start, end) -> DataFrame:
 def windows_active_users(client_days: DataFrame, start, end) -> DataFrame:
     """Daily (dau) and trailing-28-day (mau) distinct clients per Windows version.
 
-    Each distinct (client, version, date) is spread to the 28 report days whose
-    window holds it, then distinct clients are counted per (day, version); the
-    days before ``start`` that feed the first windows are read too.
+    A client seen with a version on day d is active in the 28-day windows of
+    days d to d + 27. Each (client, version) gathers its distinct days (a set
+    combined map-side, so repeated rows collapse before the shuffle and a set
+    holds at most the days of the range). In date order each day only adds
+    the days past the previous day's reach, so the covered days form disjoint
+    intervals; each becomes a +1 event at its first day and a -1 event after
+    its last. Summing the events per (version, day) and running the sum over
+    the report days gives the exact distinct count without copying a row to
+    28 days. The days before ``start`` that feed the first windows are read.
     """
     s, e = as_date(start), as_date(end)
-    rows = (_between(client_days, s - dt.timedelta(days=MAU_DAYS - 1), e).where(F.col("os") == "Windows_NT")
-            .select("client_id", "os_version", "submission_date").distinct())
-    dau = (rows.where(F.col("submission_date") >= F.lit(s))
-           .groupBy(F.col("submission_date").alias("day"), "os_version").agg(F.count(F.lit(1)).alias("dau")))
-    first = F.greatest(F.col("submission_date"), F.lit(s))
-    last = F.least(F.date_add("submission_date", MAU_DAYS - 1), F.lit(e))
-    spread = rows.select("client_id", "os_version", F.explode(F.sequence(first, last)).alias("day"))
-    mau = spread.distinct().groupBy("day", "os_version").agg(F.count(F.lit(1)).alias("mau"))
-    from fleetlens.operators.tasks import join_null_safe
-    return (join_null_safe(mau, dau, ["day", "os_version"], "left")
-            .select("day", "os_version", F.coalesce("dau", F.lit(0)).alias("dau"), "mau"))
+    rows = _between(client_days, s - dt.timedelta(days=MAU_DAYS - 1), e).where(F.col("os") == "Windows_NT")
+    days = (rows.groupBy("client_id", "os_version")
+            .agg(F.array_sort(F.collect_set("submission_date")).alias("ds")))
+    before = F.concat(F.array(F.lit(None).cast("date")), F.slice("ds", 1, F.size("ds") - 1))
+    seen = (days.select("os_version", F.explode(F.arrays_zip(F.col("ds").alias("d"), before.alias("p"))).alias("x"))
+            .select("os_version", "x.d", "x.p"))
+    first = F.greatest(F.col("d"), F.coalesce(F.date_add("p", MAU_DAYS), F.col("d")), F.lit(s))
+    last = F.least(F.date_add("d", MAU_DAYS - 1), F.lit(e))
+    covered = F.when(first <= last, F.array(
+        F.struct(first.alias("day"), F.lit(0).alias("dau"), F.lit(1).alias("delta")),
+        F.struct(F.date_add(last, 1).alias("day"), F.lit(0).alias("dau"), F.lit(-1).alias("delta"))))
+    today = F.when(F.col("d") >= F.lit(s), F.array(
+        F.struct(F.col("d").alias("day"), F.lit(1).alias("dau"), F.lit(0).alias("delta"))))
+    per_day = (seen.select("os_version", F.explode(F.concat(F.coalesce(covered, F.array()),
+                                                           F.coalesce(today, F.array()))).alias("ev"))
+               .groupBy("os_version", F.col("ev.day").alias("day"))
+               .agg(F.sum("ev.dau").alias("dau"), F.sum("ev.delta").alias("delta")))
+    # Per version, the running sum of the events is the mau from an event day
+    # up to the day before the next one (versions x days, small).
+    by_day = Window.partitionBy("os_version").orderBy("day")
+    mau = F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = F.least(F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(e)), F.lit(e))
+    spans = per_day.select("os_version", "day", "dau", mau.alias("mau"), upto.alias("upto"))
+    days = F.explode(F.sequence("day", F.greatest("day", "upto"))).alias("d")
+    return (spans.where(F.col("day") <= F.lit(e)).select("os_version", "day", "dau", "mau", days)
+            .select(F.col("d").alias("day"), "os_version",
+                    F.when(F.col("d") == F.col("day"), F.col("dau")).otherwise(0).cast("bigint").alias("dau"),
+                    F.col("mau").cast("bigint").alias("mau"))
+            .where((F.col("dau") > 0) | (F.col("mau") > 0)))
 
 
 def patch_adoption(client_days: DataFrame, start, end) -> DataFrame:

@@ -56,3 +56,36 @@ def test_range_join_large_table_path_matches_broadcast(spark):
     expected = {(1, "a"), (1, "d"), (2, "a"), (3, "b"), (4, "c"), (5, "c")}
     assert {(r["id"], r["name"]) for r in small.collect()} == expected
     assert {(r["id"], r["name"]) for r in large.collect()} == expected
+
+
+def test_windows_active_users_matches_brute_force(spark):
+    """Repeats, a NULL version, gaps over 28 days, days outside the range and other OSes."""
+    import datetime as dt
+    import random
+
+    day0 = dt.date(2026, 3, 1)
+    rng = random.Random(7)
+    rows = []
+    for client in range(40):
+        for _ in range(rng.randint(0, 12)):
+            d = day0 + dt.timedelta(days=rng.randint(-60, 45))
+            version = rng.choice(["10.0", "6.1", None])
+            os_name = rng.choice(["Windows_NT", "Windows_NT", "Linux"])
+            rows.append((f"c{client}", d, os_name, version))
+            if rng.random() < 0.2:
+                rows.append((f"c{client}", d, os_name, version))
+    frame = spark.createDataFrame(rows, "client_id string, submission_date date, os string, os_version string")
+    start, end = day0, day0 + dt.timedelta(days=30)
+    got = {(r["day"], r["os_version"]): (r["dau"], r["mau"])
+           for r in telemetry.windows_active_users(frame, start, end).collect()}
+
+    seen = {(c, d, v) for c, d, o, v in rows if o == "Windows_NT"}
+    want = {}
+    for k in range((end - start).days + 1):
+        day = start + dt.timedelta(days=k)
+        for v in {"10.0", "6.1", None}:
+            dau = len({c for c, d, vv in seen if vv == v and d == day})
+            mau = len({c for c, d, vv in seen if vv == v and day - dt.timedelta(days=27) <= d <= day})
+            if dau or mau:
+                want[(day, v)] = (dau, mau)
+    assert got == want
