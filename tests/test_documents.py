@@ -87,3 +87,13 @@ def test_scan_partitioned_and_preview(spark, data_root):
     days = {r[0] for r in df.select("submission_date").distinct().collect()}
     assert days and all("2026-02-01" <= str(d) <= "2026-02-07" for d in days)
     assert preview(df, 5).count() == 5 and preview(df, 0).count() == df.count()
+
+
+def test_merge_cost_batches_latest_batch_wins(spark):
+    from fleetlens.operators import costs
+
+    rows = [("ci/win", "2026-03-01", 4.0, 1), ("ci/win", "2026-03-01", 6.0, 2), ("ci/win", "2026-03-01", 1.0, 2),
+            ("ci/win", "2026-03-02", 2.0, 1), (None, "2026-03-01", 3.0, 3), (None, "2026-03-01", 9.0, 1)]
+    frame = spark.createDataFrame(rows, "pool string, period string, cost double, batch int")
+    got = {(r["pool"], r["period"]): r["cost"] for r in costs.merge_cost_batches(frame).collect()}
+    assert got == {("ci/win", "2026-03-01"): 7.0, ("ci/win", "2026-03-02"): 2.0, (None, "2026-03-01"): 3.0}
