@@ -143,9 +143,13 @@ def whole_ms(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MILLISECOND", col(start), col(end))
 
 
+# Exact type money is summed in.
+MONEY = "decimal(38,12)"
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact sum of a money column, returned as double.
 
     Adding as DECIMAL makes the result independent of partitioning and row
     order, so reruns and repartitioned inputs agree to the last digit."""
-    return F.sum(col(c).cast("decimal(38,12)")).cast("double")
+    return F.sum(col(c).cast(MONEY)).cast("double")

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import UNTAGGED, money_sum, pool_from_tags, tag_value
+from fleetlens.functions.labels import MONEY, UNTAGGED, money_sum, pool_from_tags, tag_value
 from fleetlens.operators.joins import attach
 from fleetlens.operators.tasks import as_date, distinct_tasks, rank_rows
 
@@ -74,7 +74,6 @@ def month_of(c: str | Column = "usage_date") -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
 
 
-MONEY = "decimal(38,12)"
 
 
 def pool_days(rows: DataFrame) -> DataFrame:

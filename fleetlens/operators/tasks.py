@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import money_sum, provisioner, whole_ms, worker_type
+from fleetlens.functions.labels import MONEY, money_sum, provisioner, whole_ms, worker_type
 from fleetlens.sources.tables import distinct_rows
 
 # Outcomes reported by ``outcome_rates``: (reason_resolved value, column prefix).
@@ -166,16 +166,19 @@ def outcome_rates(runs: DataFrame, tasks: DataFrame, as_of, days: int = 30, limi
 def task_group_cost(tasks: DataFrame, run_costs: DataFrame, start_date, user_email: str) -> DataFrame:
     """Cost per task group of one pusher since ``start_date``, counting every run.
 
-    The join is on ``task_id`` alone, so retries add their cost.
+    The join is on ``task_id`` alone, so retries add their cost. Run costs are
+    summed per task (exact DECIMAL, combined map-side) before the join, so the
+    joined side has one row per task however many runs a task had.
     """
     d = as_date(start_date)
     t = distinct_tasks(tasks.where((F.col("submission_date") >= F.lit(d))
                                    & (F.col("tags.created_for_user") == F.lit(user_email))),
                        "task_id", "task_group_id", F.col("tags.created_for_user").alias("pusher"))
-    c = distinct_rows(run_costs.where(F.col("submission_date") >= F.lit(d)), "run_costs")
-    return (t.join(c.select("task_id", "run_cost"), "task_id")
+    c = (distinct_rows(run_costs.where(F.col("submission_date") >= F.lit(d)), "run_costs")
+         .groupBy("task_id").agg(F.sum(F.col("run_cost").cast(MONEY)).alias("amount")))
+    return (t.join(c, "task_id")
             .groupBy("pusher", "task_group_id")
-            .agg(money_sum("run_cost").alias("cost")))
+            .agg(F.sum("amount").cast("double").alias("cost")))
 
 
 def run_cost_detail(runs: DataFrame, run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
