@@ -268,14 +268,17 @@ def retry_summary(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     the ``reason_created`` counts of reruns (``run_id > 0``)."""
     t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
                                      F.col("submission_date").alias("day"))
-    r = distinct_runs(runs, "task_id", "run_id", "reason_created").join(t, "task_id")
-    per_task = (r.groupBy("pool", "day", "task_id").agg(F.count(F.lit(1)).alias("n_runs"))
+    # Runs are counted per task (and per task and reason) before meeting the
+    # task table, so the join sees one row per task, not one per run.
+    r = distinct_runs(runs, "task_id", "run_id", "reason_created")
+    per_task = (r.groupBy("task_id").agg(F.count(F.lit(1)).alias("n_runs")).join(t, "task_id")
                 .groupBy("pool", "day")
                 .agg(F.count(F.lit(1)).alias("tasks"),
                      F.count_if(F.col("n_runs") > 1).alias("tasks_retried"),
                      F.sum("n_runs").alias("runs")))
-    reasons = (r.where(F.col("run_id") > 0).groupBy("pool", "day", "reason_created")
-               .agg(F.count(F.lit(1)).alias("n"))
+    reasons = (r.where(F.col("run_id") > 0).groupBy("task_id", "reason_created")
+               .agg(F.count(F.lit(1)).alias("n")).join(t, "task_id")
+               .groupBy("pool", "day", "reason_created").agg(F.sum("n").alias("n"))
                .groupBy("pool", "day")
                .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("reason_created", "n"))))
                     .alias("retry_reasons")))
@@ -290,10 +293,11 @@ def intermittent_by_suite(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     t = distinct_tasks(tasks.where(F.col("tags.kind") == "test"), 
         "task_id", F.col("tags.test_suite").alias("test_suite"),
         F.col("tags.test_platform").alias("test_platform"))
-    r = distinct_runs(runs, "task_id", "run_id", "reason_resolved")
+    r = (distinct_runs(runs, "task_id", "run_id", "reason_resolved").groupBy("task_id")
+         .agg(F.count("reason_resolved").alias("resolved"),
+              F.count_if(F.col("reason_resolved") == "intermittent-task").alias("intermittent")))
     return (r.join(t, "task_id").groupBy("test_suite", "test_platform")
-            .agg(F.count("reason_resolved").alias("resolved_runs"),
-                 F.count_if(F.col("reason_resolved") == "intermittent-task").alias("intermittent_runs"))
+            .agg(F.sum("resolved").alias("resolved_runs"), F.sum("intermittent").alias("intermittent_runs"))
             .withColumn("rate", F.when(F.col("resolved_runs") > 0,
                                        F.col("intermittent_runs") / F.col("resolved_runs")))
             .orderBy(F.col("rate").desc_nulls_last(), F.col("test_suite").asc_nulls_first(),
@@ -302,12 +306,13 @@ def intermittent_by_suite(runs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def suite_run_cost(run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Runs with a cost and their summed cost per (pool, test suite, cost day)."""
-    c = distinct_rows(run_costs, "run_costs").where(F.col("run_cost").isNotNull()) \
-        .select("task_id", "run_cost", F.col("submission_date").alias("day"))
+    c = (distinct_rows(run_costs, "run_costs").where(F.col("run_cost").isNotNull())
+         .groupBy("task_id", F.col("submission_date").alias("day"))
+         .agg(F.count(F.lit(1)).alias("runs"), F.sum(F.col("run_cost").cast(MONEY)).alias("amount")))
     t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
                                      F.col("tags.test_suite").alias("test_suite"))
     return (c.join(t, "task_id").groupBy("pool", "test_suite", "day")
-            .agg(F.count(F.lit(1)).alias("runs"), money_sum("run_cost").alias("cost")))
+            .agg(F.sum("runs").alias("runs"), F.sum("amount").cast("double").alias("cost")))
 
 
 def pool_workers(runs: DataFrame, tasks: DataFrame) -> DataFrame:
