@@ -29,3 +29,55 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_same_rows(job(spark, base), base, sql)
+
+
+def _forecast_by_hand(series, horizon):
+    """The forecast model written out per pool: least squares on the zero-filled
+    history, mean residual per weekday, floored at 0."""
+    import datetime as dt
+
+    last = max(d for days in series.values() for d in days)
+    out = {}
+    for pool, days in series.items():
+        first = min(days)
+        ts = list(range((last - first).days + 1))
+        ys = [days.get(first + dt.timedelta(days=t), 0.0) for t in ts]
+        n, st, sy = len(ts), sum(ts), sum(ys)
+        stt, sty = sum(t * t for t in ts), sum(t * y for t, y in zip(ts, ys))
+        denom = n * stt - st * st
+        slope = (n * sty - st * sy) / denom if denom else 0.0
+        intercept = (sy - slope * st) / n
+        resid = {}
+        for t, y in zip(ts, ys):
+            resid.setdefault((first + dt.timedelta(days=t)).weekday(), []).append(y - intercept - slope * t)
+        for k in range(1, horizon + 1):
+            day = last + dt.timedelta(days=k)
+            t = (day - first).days
+            season = sum(resid[day.weekday()]) / len(resid[day.weekday()]) if day.weekday() in resid else 0.0
+            out[(pool, day)] = (max(intercept + slope * t + season, 0.0), slope, n)
+    return out
+
+
+def test_pool_cost_forecast_matches_model_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fleetlens.operators import costs
+
+    day0 = dt.date(2026, 2, 1)
+    series = {
+        "rising": {day0 + dt.timedelta(days=k): 10.0 + 0.5 * k + (3.0 if k % 7 == 2 else 0.0)
+                   for k in range(40) if k not in (11, 12)},
+        "single": {day0 + dt.timedelta(days=39): 5.0},
+        "falling": {day0 + dt.timedelta(days=k): max(30.0 - 2.0 * k, 0.25) for k in range(20)},
+    }
+    rows = [(pool, d, Decimal(str(v))) for pool, days in series.items() for d, v in days.items()]
+    frame = spark.createDataFrame(rows, "pool string, usage_date date, amount decimal(38,12)")
+    got = {(r["pool"], r["forecast_date"]): (r["forecast_cost"], r["trend_per_day"], r["history_days"], r["weekday"])
+           for r in costs.pool_cost_forecast(frame, horizon_days=14).collect()}
+    want = _forecast_by_hand(series, 14)
+    assert set(got) == set(want)
+    for key, (cost, slope, n) in want.items():
+        g = got[key]
+        assert g[0] == pytest.approx(cost, abs=1e-6) and g[1] == pytest.approx(slope, abs=1e-9) and g[2] == n
+        assert g[3] == key[1].strftime("%a")
