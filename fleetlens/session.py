@@ -13,12 +13,15 @@ _LOCAL_WORK_DIRS: dict[int, str] = {}
 
 # Settings for large clusters: many shuffle partitions that adaptive execution
 # coalesces to about 128 MB each, 256 MB scan splits, and skewed join partitions
-# split once they exceed five times the median. Pass them through ``conf``.
+# split once they exceed five times the median, even where the split costs an
+# extra shuffle after the join (a key holding a large share of the rows would
+# otherwise stay in one task). Pass them through ``conf``.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
