@@ -148,6 +148,30 @@ def dependency_depth(task_defs: DataFrame) -> DataFrame:
                     F.col("known_deps").cast("int").alias("known_deps"), "missing_deps"))
 
 
+def group_dependency_depth(task_defs: DataFrame) -> DataFrame:
+    """Depth of each task counted only along prerequisites in its own task group.
+
+    Tasks often build on tasks of earlier groups (a push on the pushes before
+    it), so the plain depth grows with the history; this one measures how deep
+    the graph of each group is. ``group_deps`` counts the known prerequisites
+    in the same group, ``outside_deps`` those in other groups (a task without
+    a group has only outside prerequisites). NULL on or above a cycle.
+    """
+    nodes, edges = dependency_edges(task_defs)
+    groups = nodes.select("id", "group")
+    tagged = (edges.join(groups, "id")
+              .join(groups.select(F.col("id").alias("dep"), F.col("group").alias("dep_group")), "dep"))
+    same = F.coalesce(F.col("group") == F.col("dep_group"), F.lit(False))
+    inside = tagged.where(same).select("id", "dep")
+    outside = tagged.where(~same).groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("outside_deps"))
+    paths = longest_paths(nodes.withColumn("one", F.lit(1)), inside, "one", "created")
+    return (nodes.join(paths, "id").join(outside, "id", "left")
+            .select(F.col("id").alias("task_id"), F.col("group").alias("task_group_id"),
+                    (F.col("value") - 1).cast("int").alias("group_depth"),
+                    F.col("known_deps").cast("int").alias("group_deps"),
+                    F.coalesce("outside_deps", F.lit(0)).alias("outside_deps")))
+
+
 def task_run_time(runs: DataFrame) -> DataFrame:
     """Run time of each task: the summed ``resolved - started`` of its runs, in ms."""
     from fleetlens.operators.tasks import distinct_runs

@@ -341,6 +341,12 @@ def dependency_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.dependency_depth(load(spark, base_dir, "task_defs"))
 
 
+def dependency_depth_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth of each task along prerequisites inside its own task group."""
+    from fleetlens.operators import graph
+    return graph.group_dependency_depth(load(spark, base_dir, "task_defs"))
+
+
 def group_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest chain of dependent run time per task group."""
     from fleetlens.operators import graph

@@ -78,3 +78,23 @@ def test_critical_path_small_graph(spark):
                                  "task_id string, run_id bigint, started timestamp, resolved timestamp")
     row = graph.group_critical_path(defs, runs).collect()[0]
     assert (row["critical_path_ms"], row["tasks_on_path"], row["end_task_id"]) == (17000, 3, "w")
+
+
+@pytest.mark.parametrize("folder,max_bucket", [("sf0.01", 1_000_000), ("odd", 1_000_000), ("sf0.01", 150)])
+def test_group_depth_matches_brute_force(spark, data_root, folder, max_bucket, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BUCKET_TASKS", max_bucket)
+    defs = spark.read.parquet(os.path.join(data_root, folder, "task_defs.parquet"))
+    rows = [r.asDict() for r in defs.select("taskId", "taskGroupId", "dependencies").collect()]
+    group = {r["taskId"]: r["taskGroupId"] for r in rows}
+    local = [{"taskId": r["taskId"],
+              "dependencies": [d for d in (r["dependencies"] or [])
+                               if d in group and group[r["taskId"]] is not None and group[d] == group[r["taskId"]]]}
+             for r in rows]
+    want = _brute_depths(local)
+    outside = {r["taskId"]: len({d for d in (r["dependencies"] or []) if d in group and d != r["taskId"]})
+               - len(set(x["dependencies"]) - {r["taskId"]})
+               for r, x in zip(rows, local)}
+    got = {r["task_id"]: r for r in graph.group_dependency_depth(defs).collect()}
+    assert {k: v["group_depth"] for k, v in got.items()} == want
+    assert {k: v["outside_deps"] for k, v in got.items()} == outside
+    assert any(v["outside_deps"] > 0 for v in got.values()) or folder == "odd"
