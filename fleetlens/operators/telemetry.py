@@ -159,8 +159,8 @@ def windows_active_users(client_days: DataFrame, start, end) -> DataFrame:
     mau = F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     upto = F.least(F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(e)), F.lit(e))
     spans = per_day.select("os_version", "day", "dau", mau.alias("mau"), upto.alias("upto"))
-    days = F.explode(F.sequence("day", F.greatest("day", "upto"))).alias("d")
-    return (spans.where(F.col("day") <= F.lit(e)).select("os_version", "day", "dau", "mau", days)
+    each_day = F.explode(F.sequence("day", F.greatest("day", "upto"))).alias("d")
+    return (spans.where(F.col("day") <= F.lit(e)).select("os_version", "day", "dau", "mau", each_day)
             .select(F.col("d").alias("day"), "os_version",
                     F.when(F.col("d") == F.col("day"), F.col("dau")).otherwise(0).cast("bigint").alias("dau"),
                     F.col("mau").cast("bigint").alias("mau"))
