@@ -43,21 +43,29 @@ def latest_exports(cost_usage: DataFrame, keep_tags: bool = True) -> DataFrame:
     """Rows of each billing line's latest export, exact repeats once, with ``pool``.
 
     Rows count as copies only when their tag maps are equal too. Maps cannot
-    be grouped, so the map is compared as its sorted entries in JSON text, the
-    repeats drop in a hash aggregation over that text and the other columns,
-    and with ``keep_tags`` the map is rebuilt from the text afterwards.
+    be grouped, so the map is compared as its sorted entries in JSON text and
+    rebuilt from that text with ``keep_tags``.
+
+    The line key travels as one struct (struct equality matches NULL fields,
+    so lines with a NULL key part stay together, as a grouping would). The
+    newest ``exported_at`` per line is a partial aggregate; the semi-join on
+    (line, exported_at) keeps its rows, and the de-duplication after it groups
+    by the line struct and the other columns, so it reuses the join's
+    partitioning: the billing rows are shuffled once. Adaptive execution can
+    split the join for a line holding a large share of the rows.
     """
     rows = (cost_usage.withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags"))))
-            .withColumn("pool", pool_from_tags("tags")))
-    unique = rows.drop("tags").distinct()
+            .withColumn("pool", pool_from_tags("tags"))
+            .withColumn("_line", F.struct(*LINE_KEY)))
+    rest = [c for c in cost_usage.columns if c not in LINE_KEY and c not in ("tags", "exported_at")]
+    latest = rows.groupBy("_line").agg(F.max("exported_at").alias("exported_at"))
+    unique = (rows.select("_line", "exported_at", "_tags", "pool", *rest)
+              .join(latest, ["_line", "exported_at"], "left_semi").distinct())
+    out = {c: F.col("_line")[c] for c in LINE_KEY}
     if keep_tags:
-        unique = unique.withColumn("tags", F.map_from_entries(F.from_json("_tags", TAG_ENTRIES)))
-    # The line key as one struct: struct equality matches NULL fields, so lines
-    # with a NULL key part are kept together, as a grouping would.
-    unique = unique.withColumn("_line", F.struct(*LINE_KEY))
-    latest = unique.groupBy("_line").agg(F.max("exported_at").alias("exported_at"))
-    kept = unique.join(latest, ["_line", "exported_at"], "left_semi")
-    return kept.select(*[c for c in cost_usage.columns if keep_tags or c != "tags"], "pool")
+        out["tags"] = F.map_from_entries(F.from_json("_tags", TAG_ENTRIES))
+    return unique.select(*[out.get(c, F.col(c)).alias(c) for c in cost_usage.columns if keep_tags or c != "tags"],
+                         "pool")
 
 
 def cost_rows(cost_usage: DataFrame, subscription: str | None, start, end,
