@@ -359,6 +359,30 @@ def pool_cost_forecast(rows: DataFrame, horizon_days: int = 14) -> DataFrame:
                       F.col("slope").alias("trend_per_day"), F.col("n").alias("history_days"))
 
 
+def pool_cost_forecast_accuracy(rows: DataFrame, holdout_days: int = 14) -> DataFrame:
+    """Held-out accuracy of ``pool_cost_forecast`` per pool.
+
+    The model is fitted on the days up to ``holdout_days`` before the last day
+    of the data, forecasts the days after its last fitted day, and each
+    forecast day that the data covers is compared with the billed cost of that
+    day (0 when nothing was billed). Pools first billed after the cut have no
+    forecast and are not listed. ``mae`` is the mean absolute error per day,
+    ``bias`` the mean of forecast minus actual.
+    """
+    daily = pool_days(rows)
+    last = daily.agg(F.max("usage_date").alias("_last"))
+    train = attach(daily, last).where(F.col("usage_date") <= F.date_sub("_last", holdout_days)).drop("_last")
+    forecast = attach(pool_cost_forecast(train, holdout_days), last).where(F.col("forecast_date") <= F.col("_last"))
+    actual = daily.select("pool", F.col("usage_date").alias("forecast_date"), F.col("amount").cast("double").alias("a"))
+    pairs = (forecast.join(actual, ["pool", "forecast_date"], "left")
+             .select("pool", "forecast_cost", F.coalesce("a", F.lit(0.0)).alias("actual_cost")))
+    err = F.col("forecast_cost") - F.col("actual_cost")
+    return (pairs.groupBy("pool")
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("actual_cost").alias("actual_cost"),
+                 F.sum("forecast_cost").alias("forecast_cost"), F.avg(F.abs(err)).alias("mae"),
+                 F.avg(err).alias("bias")))
+
+
 def days_between(start, end) -> int:
     return (as_date(end) - as_date(start)).days + 1
 

@@ -108,6 +108,14 @@ def pool_cost_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.pool_cost_per_task(load(spark, base_dir, "cost_usage"), load(spark, base_dir, "ci_tasks"))
 
 
+def pool_cost_forecast_accuracy(spark: SparkSession, base_dir: str, holdout_days: int = 14) -> DataFrame:
+    """Per pool, the error of the daily cost forecast over the last ``holdout_days`` days of the
+    billing export, with the model fitted on the days before them (all subscriptions)."""
+    rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"), keep_tags=False)
+    work_dir(spark)
+    return ops.pool_cost_forecast_accuracy(ops.pool_days(rows).checkpoint(), holdout_days)
+
+
 def pool_cost_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 14) -> DataFrame:
     """Forecast of each pool's daily actual cost (all subscriptions) for the next two weeks."""
     rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"), keep_tags=False)

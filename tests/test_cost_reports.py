@@ -81,3 +81,38 @@ def test_pool_cost_forecast_matches_model_by_hand(spark):
         g = got[key]
         assert g[0] == pytest.approx(cost, abs=1e-6) and g[1] == pytest.approx(slope, abs=1e-9) and g[2] == n
         assert g[3] == key[1].strftime("%a")
+
+
+def test_pool_cost_forecast_accuracy_against_model_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fleetlens.operators import costs
+
+    day0 = dt.date(2026, 1, 5)
+    series = {
+        "flat": {day0 + dt.timedelta(days=k): 10.0 for k in range(56)},
+        "rising": {day0 + dt.timedelta(days=k): 2.0 + 0.25 * k for k in range(56)},
+        "weekly": {day0 + dt.timedelta(days=k): 5.0 + (4.0 if k % 7 in (5, 6) else 0.0) + 0.1 * k
+                   for k in range(56) if k != 50},
+        "late": {day0 + dt.timedelta(days=k): 1.0 for k in range(50, 56)},
+    }
+    rows = [(pool, d, Decimal(str(v))) for pool, days in series.items() for d, v in days.items()]
+    frame = spark.createDataFrame(rows, "pool string, usage_date date, amount decimal(38,12)")
+    got = {r["pool"]: r for r in costs.pool_cost_forecast_accuracy(frame, holdout_days=14).collect()}
+
+    last = day0 + dt.timedelta(days=55)
+    cut = last - dt.timedelta(days=14)
+    train = {p: {d: v for d, v in days.items() if d <= cut} for p, days in series.items()}
+    train = {p: days for p, days in train.items() if days}
+    forecast = _forecast_by_hand(train, 14)
+    assert set(got) == set(train) == {"flat", "rising", "weekly"}
+    for pool in train:
+        pairs = [(f, series[pool].get(day, 0.0)) for (p, day), (f, _, _) in forecast.items() if p == pool and day <= last]
+        row = got[pool]
+        assert row["days"] == len(pairs) == 14
+        assert row["actual_cost"] == pytest.approx(sum(a for _, a in pairs))
+        assert row["forecast_cost"] == pytest.approx(sum(f for f, _ in pairs))
+        assert row["mae"] == pytest.approx(sum(abs(f - a) for f, a in pairs) / len(pairs), abs=1e-9)
+        assert row["bias"] == pytest.approx(sum(f - a for f, a in pairs) / len(pairs), abs=1e-9)
+    assert got["flat"]["mae"] == pytest.approx(0.0, abs=1e-9) and got["rising"]["mae"] == pytest.approx(0.0, abs=1e-9)
