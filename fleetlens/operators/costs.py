@@ -51,8 +51,10 @@ def latest_exports(cost_usage: DataFrame, keep_tags: bool = True) -> DataFrame:
     newest ``exported_at`` per line is a partial aggregate; the semi-join on
     (line, exported_at) keeps its rows, and the de-duplication after it groups
     by the line struct and the other columns, so it reuses the join's
-    partitioning: the billing rows are shuffled once. Adaptive execution can
-    split the join for a line holding a large share of the rows.
+    partitioning: the billing rows are shuffled once. Adaptive execution
+    splits the join for a line holding a large share of the rows when skewed
+    joins may be split at the cost of a shuffle after them
+    (``spark.sql.adaptive.forceOptimizeSkewedJoin``, in ``CLUSTER_SETTINGS``).
     """
     rows = (cost_usage.withColumn("_tags", F.to_json(F.array_sort(F.map_entries("tags"))))
             .withColumn("pool", pool_from_tags("tags"))
