@@ -116,3 +116,54 @@ def test_pool_cost_forecast_accuracy_against_model_by_hand(spark):
         assert row["mae"] == pytest.approx(sum(abs(f - a) for f, a in pairs) / len(pairs), abs=1e-9)
         assert row["bias"] == pytest.approx(sum(f - a for f, a in pairs) / len(pairs), abs=1e-9)
     assert got["flat"]["mae"] == pytest.approx(0.0, abs=1e-9) and got["rising"]["mae"] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_hot_billing_line_is_split_and_exact(spark):
+    """A billing line with 90 % of the rows: the latest-export join is split by adaptive
+    execution under the cluster skew settings, and the totals equal a window-based count."""
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators import costs
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+                "spark.sql.shuffle.partitions": "16"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.col("id") % 10 != 0
+        # Made-up billing rows: one resource on one day holds 90 % of them, in two exports.
+        df = spark.range(400_000).select(
+            F.lit("sub").alias("subscription"), F.lit("ActualCost").alias("cost_type"),
+            F.when(hot, F.lit(dt.date(2026, 1, 1)))
+             .otherwise(F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 50).cast("int"))).alias("usage_date"),
+            F.lit("compute").alias("service"),
+            F.when(hot, F.lit("hot")).otherwise(F.concat(F.lit("r"), (F.col("id") % 997).cast("string")))
+             .alias("resource_id"),
+            F.create_map(F.lit("worker-pool-id"), F.lit("p")).alias("tags"),
+            (F.col("id") % 1000 / 7.0).alias("cost"), F.lit("USD").alias("currency"),
+            F.when(F.col("id") % 3 == 0, F.lit(dt.datetime(2026, 2, 1))).otherwise(F.lit(dt.datetime(2026, 2, 2)))
+             .cast("timestamp").alias("exported_at"))
+        out = costs.pool_days(costs.latest_exports(df, keep_tags=False))
+        got = {(r["pool"], r["usage_date"]): r["amount"] for r in out.collect()}
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+        line = Window.partitionBy(*costs.LINE_KEY)
+        ref = (df.withColumn("_m", F.max("exported_at").over(line)).where(F.col("exported_at") == F.col("_m"))
+               .select(*costs.LINE_KEY, "cost", "currency", "exported_at",
+                       F.col("tags")["worker-pool-id"].alias("pool")).distinct()
+               .groupBy("pool", "usage_date").agg(F.sum(F.col("cost").cast("decimal(38,12)")).alias("amount")))
+        assert got == {(r["pool"], r["usage_date"]): r["amount"] for r in ref.collect()}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
