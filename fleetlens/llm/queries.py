@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import languages, mixing, packing, secrets, simhash_dedup
+from fleetlens.llm import embedding_dedup, languages, licenses, mixing, packing, secrets, simhash_dedup
 from fleetlens.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,3 +55,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = languages.train_languages(docs.where(~held_out))
     return languages.identify_languages(docs, model).withColumn("held_out", held_out)
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors of one label."""
+    return embedding_dedup.near_vectors(read(spark, base_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence statements in every document."""
+    docs = read(spark, base_dir, "documents")
+    return licenses.find_licenses(docs, licenses.train_licenses(docs))
