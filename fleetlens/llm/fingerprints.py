@@ -76,12 +76,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * math.pi / BITS))
 
 
-def _blocks(fingerprint: Column, radius: int) -> list[Column]:
-    """The blocks of a fingerprint: bits ``i, i + radius + 1, ...`` of each word, blanked elsewhere."""
+def _keys(fingerprint: Column, radius: int) -> Column:
+    """One key per block; block k has the bits ``k, k + radius + 1, ...`` of each word."""
     masks = [sum(1 << b for b in range(k, 64, radius + 1)) for k in range(radius + 1)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return [F.struct(F.lit(k).alias("table"), F.array(*[fingerprint[i].bitwiseAND(F.lit(m)) for i in range(WORDS)])
-                     .alias("bits")) for k, m in enumerate(masks)]
+    return F.array(*[F.xxhash64(F.lit(k), *[fingerprint[i].bitwiseAND(F.lit(m)) for i in range(WORDS)])
+                     for k, m in enumerate(masks)])
 
 
 def near_counts(queries: DataFrame, prints: DataFrame, print_col: str = "print", radius: int = RADIUS) -> DataFrame:
@@ -94,19 +94,17 @@ def near_counts(queries: DataFrame, prints: DataFrame, print_col: str = "print",
     """
     fp = F.col("fp")
     known = prints.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").groupBy("fp").agg(F.count("*").alias("n"))
-    keyed = known.select("fp", "n", F.explode(F.array(*_blocks(fp, radius))).alias("key"))
     asked = queries.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").distinct()
-    probes = asked.select("fp", F.explode(F.array(*_blocks(fp, radius))).alias("key"))
-    sizes = (keyed.join(probes.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.count("*").alias("size"))
-             .select("key", F.ceil(F.col("size") / LIST_ROWS).cast("int").alias("lists")))
+    probes = asked.select("fp", F.explode(_keys(fp, radius)).alias("key"))
+    keyed = (known.select("fp", "n", F.explode(_keys(fp, radius)).alias("key"))
+             .join(probes.select("key").distinct(), "key", "left_semi"))
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("lists"))
     lists = (keyed.join(sizes, "key")
              .groupBy(F.struct("key", F.pmod(F.xxhash64("fp"), F.col("lists")).alias("list")).alias("place"))
              .agg(F.collect_list(F.struct("fp", "n")).alias("members"))
              .select(F.col("place.key").alias("key"), "members"))
-    earlier = lambda other: F.exists(F.filter(F.zip_with(F.array(*_blocks(fp, radius)), F.array(*_blocks(other, radius)),
-                                                         lambda a, b: F.when(a == b, a["table"])),
-                                              lambda t: t.isNotNull()), lambda t: t < F.col("key.table"))
-    near = F.filter("members", lambda m: (distance(fp, m["fp"]) <= radius) & ~earlier(m["fp"]))
+    first = lambda other: F.array_intersect(_keys(fp, radius), _keys(other, radius))[0]
+    near = F.filter("members", lambda m: (distance(fp, m["fp"]) <= radius) & (first(m["fp"]) == F.col("key")))
     found = probes.join(lists, "key").select("fp", F.aggregate(near, F.lit(0).cast("long"), lambda s, m: s + m["n"])
                                              .alias("near"))
     return found.groupBy("fp").agg(F.sum("near").alias("n_near")).withColumnRenamed("fp", print_col)
