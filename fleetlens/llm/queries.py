@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import embedding_dedup, languages, licenses, mixing, packing, secrets, simhash_dedup
+from fleetlens.llm import embedding_dedup, languages, licenses, mixing, packing, passages, secrets, simhash_dedup
 from fleetlens.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -66,3 +66,8 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence statements in every document."""
     docs = read(spark, base_dir, "documents")
     return licenses.find_licenses(docs, licenses.train_licenses(docs))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return passages.remove_repeated_passages(read(spark, base_dir, "documents")).drop("kept")
