@@ -153,3 +153,9 @@ def money_sum(c: str | Column) -> Column:
     Adding as DECIMAL makes the result independent of partitioning and row
     order, so reruns and repartitioned inputs agree to the last digit."""
     return F.sum(col(c).cast(MONEY)).cast("double")
+
+
+def json_object(text: str | Column) -> Column:
+    """Parsed JSON object of a text column; NULL when not a valid JSON object."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(c))

@@ -216,8 +216,8 @@ def month_over_month(rows: DataFrame) -> DataFrame:
     """Change per pool between each pair of consecutive observed months."""
     monthly = monthly_cost_by_pool(rows)
     pairs = monthly.agg(F.array_sort(F.collect_set("month")).alias("m")).select(
-        F.expr("transform(sequence(1, size(m) - 1), i -> named_struct('month', m[i], 'prev_month', m[i - 1]))")
-        .alias("pairs")).where(F.size("pairs") > 0)
+        F.expr("filter(transform(m, (x, i) -> named_struct('month', x, 'prev_month', get(m, i - 1))), "
+               "p -> p.prev_month IS NOT NULL)").alias("pairs")).where(F.size("pairs") > 0)
     pools = monthly.select("pool").distinct()
     grid = attach(pools, pairs).select("pool", F.inline("pairs"))
     cur = monthly.select("pool", "month", F.col("cost").alias("_cur"))
@@ -300,7 +300,12 @@ def merge_cost_exports(cost_usage: DataFrame) -> DataFrame:
     result is the same whatever order batches were merged in, and merging a
     batch again changes nothing.
     """
-    return (latest_exports(cost_usage).groupBy(*LINE_KEY)
+    return line_totals(latest_exports(cost_usage))
+
+
+def line_totals(latest: DataFrame) -> DataFrame:
+    """One row per billing line from rows that hold only its latest export."""
+    return (latest.groupBy(*LINE_KEY)
             .agg(F.min("pool").alias("pool"), money_sum("cost").alias("cost"),
                  F.min("currency").alias("currency"), F.max("exported_at").alias("exported_at")))
 
@@ -383,12 +388,3 @@ def pool_cost_forecast_accuracy(rows: DataFrame, holdout_days: int = 14) -> Data
             .agg(F.count(F.lit(1)).alias("days"), F.sum("actual_cost").alias("actual_cost"),
                  F.sum("forecast_cost").alias("forecast_cost"), F.avg(F.abs(err)).alias("mae"),
                  F.avg(err).alias("bias")))
-
-
-def days_between(start, end) -> int:
-    return (as_date(end) - as_date(start)).days + 1
-
-
-def snap_to_month(start) -> dt.date:
-    d = as_date(start)
-    return d.replace(day=1)

@@ -155,11 +155,10 @@ def search_catalog(catalog: DataFrame, platforms: DataFrame, term: str) -> DataF
     return suites.unionByName(plats).orderBy("revision", "kind", "name")
 
 
-def coverage_summary(catalog: DataFrame, platforms: DataFrame, tier1: DataFrame, crossref: DataFrame,
+def coverage_summary(files: DataFrame, catalog: DataFrame, platforms: DataFrame, tier1: DataFrame, crossref: DataFrame,
                      variants: DataFrame) -> DataFrame:
-    """One overview row per revision."""
-    revs = (catalog.select("revision").unionByName(platforms.select("revision"))
-            .unionByName(tier1.select("revision")).unionByName(crossref.select("revision")).distinct())
+    """One overview row per revision that has a file."""
+    revs = files.select("revision").distinct()
     n_suites = catalog.groupBy("revision").agg(F.count(F.lit(1)).alias("suites"))
     n_plats = platforms.groupBy("revision").agg(F.count(F.lit(1)).alias("platforms"))
     n_t1 = tier1.groupBy("revision").agg(F.count(F.lit(1)).alias("tier1_platforms"))

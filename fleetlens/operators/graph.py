@@ -148,6 +148,42 @@ def dependency_depth(task_defs: DataFrame) -> DataFrame:
                     F.col("known_deps").cast("int").alias("known_deps"), "missing_deps"))
 
 
+def paths_in_groups(nodes: DataFrame) -> DataFrame:
+    """``id, group, value, hops, group_deps``: longest paths along prerequisites in a task's own group.
+
+    ``nodes`` has ``id, group, w`` and ``dependencies``. A group is one push, at
+    most a few thousand tasks, and is solved in one task. A task without a group
+    stands alone; tasks on or above a cycle have NULL values.
+    """
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        weight = dict(zip(rows["id"], rows["w"]))
+        needs = {i: {d for d in (deps if deps is not None else ()) if d in weight and d != i}
+                 for i, deps in zip(rows["id"], rows["dependencies"])}
+        children: dict[str, list[str]] = {}
+        for i, deps in needs.items():
+            for d in deps:
+                children.setdefault(d, []).append(i)
+        left = {i: len(deps) for i, deps in needs.items()}
+        ready, best = [i for i, n in left.items() if not n], {}
+        while ready:
+            i = ready.pop()
+            value, hops = max((best[d] for d in needs[i]), default=(0.0, 0))
+            best[i] = (value + weight[i], hops + 1)
+            for child in children.get(i, ()):
+                left[child] -= 1
+                if not left[child]:
+                    ready.append(child)
+        found = [(i, rows["group"].iloc[0], *best.get(i, (None, None)), len(needs[i])) for i in weight]
+        return pd.DataFrame(found, columns=["id", "group", "value", "hops", "group_deps"]).astype({"hops": "Int32"})
+
+    rows = nodes.select("id", "group", F.col("w").cast("double").alias("w"), "dependencies")
+    alone = rows.where(F.col("group").isNull()).select("id", "group", F.col("w").alias("value"), F.lit(1).alias("hops"),
+                                                       F.lit(0).alias("group_deps"))
+    return (rows.where(F.col("group").isNotNull()).groupBy("group")
+            .applyInPandas(solve, "id string, group string, value double, hops int, group_deps int").unionByName(alone))
+
+
 def group_dependency_depth(task_defs: DataFrame) -> DataFrame:
     """Depth of each task counted only along prerequisites in its own task group.
 
@@ -157,19 +193,18 @@ def group_dependency_depth(task_defs: DataFrame) -> DataFrame:
     in the same group, ``outside_deps`` those in other groups (a task without
     a group has only outside prerequisites). NULL on or above a cycle.
     """
-    nodes, edges = dependency_edges(task_defs)
-    groups = nodes.select("id", "group")
-    tagged = (edges.join(groups, "id")
-              .join(groups.select(F.col("id").alias("dep"), F.col("group").alias("dep_group")), "dep"))
-    same = F.coalesce(F.col("group") == F.col("dep_group"), F.lit(False))
-    inside = tagged.where(same).select("id", "dep")
-    outside = tagged.where(~same).groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("outside_deps"))
-    paths = longest_paths(nodes.withColumn("one", F.lit(1)), inside, "one", "created")
-    return (nodes.join(paths, "id").join(outside, "id", "left")
+    _, edges = dependency_edges(task_defs)
+    known = edges.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("known"))
+    paths = paths_in_groups(_group_nodes(task_defs).withColumn("w", F.lit(1)))
+    return (paths.join(known, "id", "left")
             .select(F.col("id").alias("task_id"), F.col("group").alias("task_group_id"),
-                    (F.col("value") - 1).cast("int").alias("group_depth"),
-                    F.col("known_deps").cast("int").alias("group_deps"),
-                    F.coalesce("outside_deps", F.lit(0)).alias("outside_deps")))
+                    (F.col("value") - 1).cast("int").alias("group_depth"), "group_deps",
+                    (F.coalesce("known", F.lit(0)) - F.col("group_deps")).alias("outside_deps")))
+
+
+def _group_nodes(task_defs: DataFrame) -> DataFrame:
+    return distinct_rows(task_defs, "task_defs").select(F.col("taskId").alias("id"), F.col("taskGroupId").alias("group"),
+                                                        "dependencies")
 
 
 def task_run_time(runs: DataFrame) -> DataFrame:
@@ -181,16 +216,15 @@ def task_run_time(runs: DataFrame) -> DataFrame:
 
 
 def group_critical_path(task_defs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per task group, the longest chain of dependent run time.
+    """Per task group, the longest chain of dependent run time among its own tasks.
 
     A task's finish is its own run time (0 without runs) plus the latest
-    finish among its prerequisites. The group's critical path ends at its task
+    finish among its prerequisites in the group. The group's critical path ends at its task
     with the greatest finish; ``tasks_on_path`` counts the tasks on that chain.
     Tasks on or above a dependency cycle are left out (``cyclic_tasks``).
     """
-    nodes, edges = dependency_edges(task_defs)
-    weighted = nodes.join(task_run_time(runs), "id", "left").withColumn("run_ms", F.coalesce("run_ms", F.lit(0)))
-    paths = nodes.join(longest_paths(weighted, edges, "run_ms", "created"), "id")
+    nodes = _group_nodes(task_defs).join(task_run_time(runs), "id", "left")
+    paths = paths_in_groups(nodes.withColumn("w", F.coalesce("run_ms", F.lit(0))))
     return (paths.groupBy(F.col("group").alias("task_group_id"))
             .agg(F.count(F.lit(1)).alias("tasks"),
                  F.max("value").cast("bigint").alias("critical_path_ms"),

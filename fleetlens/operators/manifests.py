@@ -132,3 +132,28 @@ def manifest_suite_totals(source_files: DataFrame) -> DataFrame:
     name = F.regexp_extract("s", HEADER, 1)
     return (lines.where((name != "") & (name != "DEFAULT"))
             .groupBy("revision", "suite").agg(F.count(F.lit(1)).alias("tests")))
+
+
+def skip_changes(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Skipped tests that differ between checkouts and the later ones that follow them.
+
+    ``new_files`` names the ``parent`` revision of each of its own. One row per
+    section that is skipped on one side only, or for other systems: ``added``,
+    ``changed``, ``lifted`` (the section is still there) or ``removed``.
+    """
+    key = ["parent", "revision", "path", "section"]
+    pairs = (new_files.select("parent", "revision").distinct()
+             .join(old_files.select(F.col("revision").alias("parent")).distinct(), "parent", "left_semi"))
+    new_files = new_files.join(pairs, ["parent", "revision"], "left_semi").dropDuplicates(["revision", "path"])
+    old = (skip_sets(skip_conditions(old_files)).withColumnRenamed("revision", "parent").join(pairs, "parent")
+           .select(*key, F.col("suite").alias("old_suite"), F.col("os_set").alias("old_os")))
+    new = (skip_sets(skip_conditions(new_files)).join(pairs, "revision")
+           .select(*key, F.col("suite").alias("new_suite"), F.col("os_set").alias("new_os")))
+    default = new_files.select("revision", "path", F.lit("DEFAULT").alias("section"))
+    standing = (manifest_line_context(new_files).select("revision", "path", "section").unionByName(default).distinct()
+                .withColumn("stands", F.lit(True)))
+    change = (F.when(F.col("old_os").isNull(), "added").when(F.col("new_os").isNotNull(), "changed")
+              .when(F.col("stands"), "lifted").otherwise("removed"))
+    return (old.join(new, key, "full").where(~F.col("old_os").eqNullSafe(F.col("new_os")))
+            .join(standing, ["revision", "path", "section"], "left")
+            .select(*key, F.coalesce("new_suite", "old_suite").alias("suite"), "old_os", "new_os", change.alias("change")))

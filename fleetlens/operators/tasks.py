@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import money_sum, provisioner, whole_ms, worker_type
+from fleetlens.functions.labels import json_object, money_sum, provisioner, whole_ms, worker_type
 from fleetlens.sources.tables import distinct_rows
 
 # Outcomes reported by ``outcome_rates``: (reason_resolved value, column prefix).
@@ -146,7 +146,8 @@ def outcome_rates(runs: DataFrame, tasks: DataFrame, as_of, days: int = 30, limi
     """
     end = as_instant(as_of)
     begin = end - dt.timedelta(days=days)
-    r = distinct_runs(runs.where(F.col("scheduled").between(F.lit(begin), F.lit(end))), "task_id", "run_id",
+    r = distinct_runs(runs.where((F.col("submission_date") >= F.lit(begin.date()))  # a run is never filed before it is scheduled
+                                 & F.col("scheduled").between(F.lit(begin), F.lit(end))), "task_id", "run_id",
                       "reason_resolved")
     t = distinct_tasks(tasks, "task_id", "task_queue_id",
                                      F.col("tags.test_platform").alias("platform"))
@@ -187,12 +188,6 @@ def run_cost_detail(runs: DataFrame, run_costs: DataFrame, tasks: DataFrame) ->
             .select("task_id", "run_id", "pool", "state", "run_ms", "run_cost"))
 
 
-def _json_object(text: str | Column) -> Column:
-    """Parsed JSON object of a text column; NULL when not a valid JSON object."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(F.ltrim(c).startswith("{"), F.try_parse_json(c))
-
-
 def _array_size(c: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.size(c))
 
@@ -205,9 +200,9 @@ def task_details(tasks: DataFrame, task_defs: DataFrame) -> DataFrame:
         F.col("taskId").alias("task_id"), "priority", "retries",
         _array_size("dependencies").cast("int").alias("dependency_count"),
         _array_size("routes").cast("int").alias("route_count"),
-        F.try_variant_get(_json_object("payload"), "$.maxRunTime", "bigint").alias("max_run_time"),
-        F.try_variant_get(_json_object("tags"), "$['test-type']", "string").alias("test_type"),
-        F.try_variant_get(_json_object("metadata"), "$.owner", "string").alias("owner"),
+        F.try_variant_get(json_object("payload"), "$.maxRunTime", "bigint").alias("max_run_time"),
+        F.try_variant_get(json_object("tags"), "$['test-type']", "string").alias("test_type"),
+        F.try_variant_get(json_object("metadata"), "$.owner", "string").alias("owner"),
         "created", "deadline")
     return t.join(d, "task_id").select(
         "task_id", "pool", "label", "priority", "retries", "dependency_count", "route_count",
@@ -239,7 +234,8 @@ def pending_tasks(runs: DataFrame, tasks: DataFrame, as_of) -> DataFrame:
                    & (F.col("started").isNull() | (F.col("started") > at))
                    & (F.col("resolved").isNull() | (F.col("resolved") > at))),
         "task_id", "run_id")
-    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
+    known = tasks.join(pending.select("task_id").distinct(), "task_id", "left_semi")
+    t = distinct_tasks(known, "task_id", F.col("task_queue_id").alias("pool"))
     return pending.join(t, "task_id", "left").groupBy("pool").agg(F.count(F.lit(1)).alias("pending"))
 
 
@@ -248,7 +244,8 @@ def recent_tasks(task_defs: DataFrame, tasks: DataFrame, as_of, days: int = 7,
     """Task definitions created in ``[as_of - days, as_of]`` with their test platform."""
     end = as_instant(as_of)
     begin = end - dt.timedelta(days=days)
-    d = distinct_rows(task_defs.where(F.col("created").between(F.lit(begin), F.lit(end))), "task_defs")
+    d = distinct_rows(task_defs.where((F.col("submission_date") >= F.lit(begin.date()))  # nor a task before it is created
+                                      & F.col("created").between(F.lit(begin), F.lit(end))), "task_defs")
     t = distinct_tasks(tasks, "task_id", F.col("tags.test_platform").alias("test_platform"))
     out = d.select(F.col("taskId").alias("task_id"), F.col("taskGroupId").alias("task_group_id"),
                    F.col("taskQueueId").alias("task_queue_id"), F.col("schedulerId").alias("scheduler_id"),

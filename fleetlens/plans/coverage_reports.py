@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import coverage as cov
 from fleetlens.operators import manifests as man
 from fleetlens.operators import tiers
-from fleetlens.sources.tables import load
+from fleetlens.sources.tables import load, table_path
 
 
 class Checkouts:
@@ -224,7 +224,7 @@ def search_catalog(spark: SparkSession, base_dir: str, term: str = "chrome") ->
 def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One overview row per revision."""
     c = Checkouts.load(spark, base_dir)
-    return cov.coverage_summary(c.catalog, c.platforms, c.tier1, c.crossref, c.variants)
+    return cov.coverage_summary(c.files, c.catalog, c.platforms, c.tier1, c.crossref, c.variants)
 
 
 def suite_skip_profile(spark: SparkSession, base_dir: str, term: str = "mochitest") -> DataFrame:
@@ -247,6 +247,12 @@ def revision_tier_changes(spark: SparkSession, base_dir: str, old: str | None =
     return tiers.revision_tier_changes(c.matrix, old, new)
 
 
+def skip_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tests newly skipped, no longer skipped or skipped elsewhere in the checkout after each one."""
+    later = spark.read.parquet(table_path(base_dir, "next_source_files"))
+    return man.skip_changes(load(spark, base_dir, "source_files"), later)
+
+
 TIER1_PLATFORMS_SQL = r"""
 WITH f AS (SELECT DISTINCT revision, content FROM source_files WHERE path = 'ci/transforms/test/other.py'),
 b AS (SELECT revision,

@@ -25,7 +25,8 @@ from fleetlens.operators import costs, models
 from fleetlens.plans import cost_table, task_reports
 from fleetlens.plans.coverage_reports import Checkouts
 from fleetlens.session import output_dir
-from fleetlens.sources.tables import load
+from fleetlens.sources.tables import load, table_path
+from fleetlens.sources.documents import snapshot_dates
 from fleetlens.sources.writers import export_result, save_result, saved_result as read_saved, write_partitioned
 
 DOMAIN_TABLES = ("ci_tasks", "task_runs", "run_costs", "task_defs", "cost_usage", "client_days")
@@ -151,3 +152,8 @@ def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def stored_snapshot_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date of the tier data and of the skip data in each stored coverage snapshot."""
+    return snapshot_dates(spark.read.parquet(table_path(base_dir, "snapshot_documents")))

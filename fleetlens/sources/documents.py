@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from fleetlens.functions.labels import UNTAGGED, money_sum, pool_or_unknown
+from fleetlens.functions.labels import UNTAGGED, json_object, money_sum, pool_or_unknown
 
 COST_RESPONSE_SCHEMA = ("properties struct<columns: array<struct<name: string, type: string>>, "
                         "rows: array<array<string>>>")
@@ -140,3 +140,19 @@ def read_checkout(spark: SparkSession, root: str, revision: str,
     spark.dataSource.register(CheckoutFiles)
     return (spark.read.format("checkout_files").option("path", root).option("revision", revision)
             .option("suffixes", suffixes).load())
+
+
+def snapshot_dates(documents: DataFrame) -> DataFrame:
+    """``folder, tier_date, skip_date`` of stored coverage snapshots (``folder, name, content``).
+
+    Each date is the text of ``snapshot_date`` in the tier matrix or the skip
+    cross-reference: ``unknown`` if the document has no such field, NULL if the
+    document is missing or damaged or the field is null.
+    """
+    parsed = json_object("content")
+    field = F.try_variant_get(parsed, "$.snapshot_date", "variant")
+    date = F.when(parsed.isNull(), None).when(field.isNull(), "unknown").otherwise(
+        F.try_variant_get(parsed, "$.snapshot_date", "string"))
+    named = lambda name: F.max(F.when(F.col("name") == name, F.col("date")))
+    return (documents.select("folder", "name", date.alias("date")).groupBy("folder")
+            .agg(named("tier_matrix.json").alias("tier_date"), named("tier_skip_crossref.json").alias("skip_date")))

@@ -29,6 +29,30 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def new_version() -> str:
+    """A name for a table version; later ones sort after earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` as the whole new content of the table at ``path``.
+
+    Each call writes a version folder of its own. Readers keep the previous
+    version until the new one is complete; old versions stay in storage.
+    """
+    (df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+     .parquet(os.path.join(path, new_version())))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete version of a table written by ``replace_table``."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "v*", "_SUCCESS"))
+    found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(top)
+    if not found:
+        raise LookupError(f"no complete table at {path!r}")
+    return max(str(f.getPath().getParent()) for f in found)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
     """Read a table written by ``write_partitioned`` with an explicit schema, columns in order."""
     return spark.read.schema(schema).parquet(path).select(*columns)

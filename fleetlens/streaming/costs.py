@@ -40,5 +40,4 @@ def cost_stream_by_pool(spark: SparkSession, base_dir: str, source: str | None =
              .option("checkpointLocation", os.path.join(out, "checkpoint"))
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
-    from fleetlens.operators.costs import latest_exports
-    return daily_cost_per_subscription(latest_exports(cost_table.read_table(spark, table), keep_tags=False))
+    return daily_cost_per_subscription(cost_table.with_pool(cost_table.read_table(spark, table)))

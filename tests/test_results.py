@@ -94,3 +94,40 @@ def test_failure_model_learns_pool_effect(spark):
     assert len(rows) == 100
     accuracy = sum(r["predicted_failure"] == r["failed"] for r in rows) / len(rows)
     assert accuracy > 0.8
+
+
+def test_merge_after_a_stopped_replacement_keeps_newer_exports(spark, data_root, monkeypatch):
+    from fleetlens.plans import cost_table
+
+    usage = spark.read.parquet(os.path.join(data_root, "sf0.001", "cost_usage.parquet"))
+    table = os.path.join(tempfile.mkdtemp(prefix="cost-"), "table")
+    early = usage.where("usage_date < '2026-02-01'")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(cost_table, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            cost_table.apply_batch(spark, early, table, "full-export")
+    cost_table.apply_batch(spark, usage, table, "full-export")
+    from fleetlens.operators import costs
+    expected = sorted(map(str, costs.merge_cost_exports(usage).collect()))
+    assert sorted(map(str, cost_table.current_costs(spark, table).collect())) == expected
+
+
+def test_one_month_has_no_month_over_month_rows(spark, data_root):
+    from fleetlens.plans import cost_reports
+
+    base = os.path.join(data_root, "sf0.01")
+    assert cost_reports.month_over_month(spark, base, start="2026-01-01", end="2026-01-31").count() == 0
+
+
+def test_snapshot_dates(spark):
+    from fleetlens.sources.documents import snapshot_dates
+
+    tier, skip = "tier_matrix.json", "tier_skip_crossref.json"
+    rows = [("a", tier, '\n{"snapshot_date": "2026-01-02"}'), ("a", skip, "{}"), ("b", tier, '{"snapshot_date": null}'),
+            ("b", skip, '{"snapshot_'), ("c", "skip_totals.json", "{}"), ("a", skip, "{}")]
+    got = {tuple(r) for r in snapshot_dates(spark.createDataFrame(rows, "folder string, name string, content string")).collect()}
+    assert got == {("a", "2026-01-02", "unknown"), ("b", None, None), ("c", None, None)}
