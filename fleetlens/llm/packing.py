@@ -127,10 +127,14 @@ def _exchange(low: list[int], high: list[int], lengths: list[int], free: int) ->
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Move and swap documents between underfull bins until no step raises the squared fill."""
+    """Move and swap documents between underfull bins until no step raises the squared fill.
+
+    The search also ends once the documents couldn't fit into fewer bins.
+    """
     fill = [sum(lengths[i] for i in b) for b in bins]
+    fewest = -(-sum(fill) // capacity)
     changed = True
-    while changed:
+    while changed and sum(f > 0 for f in fill) > fewest:
         changed = False
         open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
         for k, low in enumerate(open_bins):

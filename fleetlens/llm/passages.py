@@ -3,7 +3,9 @@
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
 document with a smaller id. Every such string has an anchor: the part of
 ``PART`` bytes with the smallest hash in it. Equal strings have equal anchors, so
-only strings whose anchor occurs in several documents are looked up.
+only strings whose anchor occurs in several documents are looked up. Each of those
+is a row of the lookup, so a corpus with many repeats needs several times its own
+size as shuffle space.
 """
 
 from __future__ import annotations
