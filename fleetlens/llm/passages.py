@@ -1,29 +1,48 @@
 """Remove passages that an earlier document already has.
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
-document with a smaller id. Every such string has an anchor: the part of
-``PART`` bytes with the smallest hash in it. Equal strings have equal anchors, so
-only strings whose anchor occurs in several documents are looked up. Each of those
-is a row of the lookup, so a corpus with many repeats needs several times its own
-size as shuffle space.
+document with a smaller id. Every such string has an anchor: the part of ``PART``
+bytes with the smallest hash in it. Neighbouring strings with one anchor form a
+segment, about 18 of them. Where documents have a whole segment in common, one row
+per segment decides it. Only segments that share their anchor but differ, mostly
+those at the edges of a repeated passage, are compared string by string.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
 PART = 16
-STACK_ROWS = 200_000
+# A segment has at most as many strings as a string has parts, so its strings fit the bits of a long.
+SEGMENT = LENGTH - PART + 1
+ALL_STRINGS = (1 << SEGMENT) - 1
+# Texts of about this many bytes are judged among themselves before the shuffle.
+BATCH_BYTES = 32 << 20
 
-# One random number per byte value and word, so that hashes don't follow the alphabet's order.
-_BYTES = np.random.default_rng(50).integers(0, 1 << 64, (2, 256), np.uint64, endpoint=False)
+# What is known of a segment from the documents that were read together with it.
+ALONE, FIRST, DIFFERS, COPY = range(4)
+
+# One random number per byte value, so that hashes don't follow the alphabet's order.
+_BYTES = np.random.default_rng(50).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+
+
+class Segments(NamedTuple):
+    """The segments of one text: their anchor's hash and place, their own hash, first string and number of strings."""
+
+    anchor: np.ndarray
+    spot: np.ndarray
+    segment: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    context: np.ndarray  # hashes of all strings of 2 * PART bytes, by their start
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -31,57 +50,87 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (value ^ (value >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _hashes(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of PART and of LENGTH bytes, by their start."""
-    level = {1: table[data]}
-    for size in (1, 2, 4, 8, 16):
-        level[2 * size] = _join(level[size][:-size], level[size][size:])
-    n = len(data) - LENGTH + 1
-    return level[PART], _join(_join(level[32][:n], level[16][32:32 + n]), level[2][48:48 + n])
-
-
-def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each string of LENGTH bytes: the hash of its anchor, and two words that identify the string."""
+def segments(data: bytes) -> Segments:
+    """Cut the strings of LENGTH bytes in a text into segments."""
     codes = np.frombuffer(data, np.uint8)
     if len(codes) < LENGTH:
-        none = np.zeros(0, np.int64)
-        return none, none, none
-    parts, first = _hashes(codes, _BYTES[0])
-    _, second = _hashes(codes, _BYTES[1])
-    # The smallest hash, the leftmost on ties, over all LENGTH - PART + 1 = 35 parts of a string.
+        return Segments(*[np.zeros(0, np.int64)] * 6)
+    level = {1: _BYTES[codes]}
+    for size in (1, 2, 4, 8, 16):
+        level[2 * size] = _join(level[size][:-size], level[size][size:])
+    parts, n = level[PART], len(codes) - LENGTH + 1
+    # The smallest hash, the leftmost on ties, over all parts of a string.
     least = (parts & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(parts), dtype=np.uint64)
     for step in (1, 2, 4, 8, 16, 3):
         least = np.minimum(least[:-step], least[step:])
-    return tuple(x.view(np.int64) for x in (parts[(least & np.uint64(0xFFFFFFFF)).astype(np.int64)], first, second))
-
+    spots = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    start = np.flatnonzero(np.diff(spots, prepend=-1))
+    size, last = np.diff(start, append=n), np.append(start[1:], n) - 1
 
-def _spans(starts: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of ``size`` bytes is covered by a string that starts at one of ``starts``."""
-    edges = np.zeros(size + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + LENGTH, -1)
-    return np.cumsum(edges[:-1]) > 0
+    def string(at: np.ndarray) -> np.ndarray:
+        return _join(_join(level[32][at], level[16][at + 32]), level[2][at + 48])
 
+    # The first and the last string cover the segment.
+    whole = _join(_join(string(start), string(last)), size.astype(np.uint64))
+    return Segments(parts[spots[start]].view(np.int64), spots[start], whole.view(np.int64), start, size,
+                    level[2 * PART].view(np.int64))
 
-def _stacked(rows: Iterable[tuple[object, int, dict[str, np.ndarray]]], columns: list[str]) -> Iterator[pd.DataFrame]:
-    """One table for many documents at a time, of about STACK_ROWS rows: id, mark and the document's arrays."""
-    held: list[tuple[object, int, dict[str, np.ndarray]]] = []
-    size = 0
 
-    def table() -> pd.DataFrame:
-        sizes = [len(arrays[columns[0]]) for _, _, arrays in held]
-        return pd.DataFrame({"id": np.repeat(np.array([i for i, _, _ in held]), sizes),
-                             "mark": np.repeat(np.array([mark for _, mark, _ in held], np.int64), sizes),
-                             **{c: np.concatenate([arrays[c] for _, _, arrays in held]) for c in columns}})
+def _first_look(batch: pd.DataFrame) -> pd.DataFrame:
+    """Judge the segments of some documents among themselves.
 
-    for row in rows:
-        held.append(row)
-        size += len(row[2][columns[0]])
-        if size >= STACK_ROWS:
-            yield table()
-            held, size = [], 0
-    if held:
-        yield table()
+    One row per anchor stays open (ALONE or FIRST) and meets the other batches under
+    ``place``, its anchor. The rest is decided, and its ``place`` spreads it.
+    """
+    found = [segments(text) for text in batch["data"]]
+    rows = pd.DataFrame({"anchor": np.concatenate([s.anchor for s in found]),
+                         "segment": np.concatenate([s.segment for s in found]),
+                         "id": np.repeat(batch["id"].to_numpy(), [len(s.anchor) for s in found])})
+    rows = rows.sort_values(["anchor", "segment", "id"], ignore_index=True)
+    anchor, segment, ids = (rows[c].to_numpy() for c in ("anchor", "segment", "id"))
+    same_anchor = np.append(False, anchor[1:] == anchor[:-1])[:len(rows)]
+    same_segment = same_anchor & np.append(False, segment[1:] == segment[:-1])[:len(rows)]
+    repeated = same_segment & np.append(False, ids[1:] == ids[:-1])[:len(rows)]
+    group = np.cumsum(~same_anchor) - 1
+    varied = np.bincount(group, same_anchor & ~same_segment) > 0
+    state = np.select([same_segment, same_anchor, varied[group]], [COPY, DIFFERS, FIRST], ALONE)
+    # In one document twice: a copy only if an earlier document has it too.
+    keep = ~repeated
+    place = np.where(state >= DIFFERS, segment + np.arange(len(rows)), anchor)
+    return pd.DataFrame({"id": ids, "segment": segment, "place": place, "state": state.astype(np.int8)})[keep]
+
+
+def _pieces(i: object, text: bytes, wanted: np.ndarray) -> Iterator[tuple[object, int, int, int, bytes]]:
+    """The wanted segments in two pieces, each under the hash of 2 * PART bytes that all its strings have."""
+    found = segments(text)
+    _, at = np.unique(found.segment, return_index=True)
+    at = at[np.isin(found.segment[at], wanted)]
+    start, spot, end = found.start[at], found.spot[at], found.start[at] + found.size[at]
+    middle = np.clip(spot - PART - 1, start, end)
+    for low, high, key in ((start, middle, np.maximum(spot - PART, 0)), (middle, end, spot)):
+        some = low < high
+        for segment, shift, context, first, last in zip(found.segment[at][some].tolist(), (low - start)[some].tolist(),
+                                                        found.context[key[some]].tolist(), low[some].tolist(),
+                                                        high[some].tolist()):
+            yield i, segment, shift, context, text[first:last + LENGTH - 1]
+
+
+def _covered(text: bytes, shared: np.ndarray | None, strings: np.ndarray | None) -> np.ndarray:
+    """Whether each byte is in a repeated string, from the shared segments and the bits of their repeated strings."""
+    edges = np.zeros(len(text) + 1, np.int64)
+    if shared is not None:
+        known, at = np.unique(shared, return_inverse=True)
+        bits = np.zeros(len(known), np.int64)
+        np.bitwise_or.at(bits, at, strings)
+        found = segments(text)
+        here = np.isin(found.segment, known)
+        bits = bits[np.searchsorted(known, found.segment[here])]
+        steps = np.arange(SEGMENT)
+        gone = ((bits[:, None] >> steps) & 1 == 1) & (steps < found.size[here][:, None])
+        starts = (found.start[here][:, None] + steps)[gone]
+        edges[starts] += 1
+        edges[starts + LENGTH] -= 1
+    return np.cumsum(edges[:-1]) > 0
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,47 +141,59 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     document, or in rows with the same id, stay. A row with a NULL id keeps all
     and removes nothing elsewhere. Other columns are ignored.
     """
-    data = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
-    # Rows with the same id and different texts are told apart by a hash of the text.
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), data.alias("data"))
-    id_type, key = dict(texts.dtypes)["id"], ["id", "mark"]
+    texts = docs.select(F.col(id_col).alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("data"))
+    id_type = dict(texts.dtypes)["id"]
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from _stacked(((i, mark, {"anchor": np.unique(anchored(text)[0])})
-                                 for i, mark, text in zip(batch["id"], batch["mark"], batch["data"])), ["anchor"])
-
-    spots = texts.where("id IS NOT NULL").mapInPandas(anchors, f"id {id_type}, mark long, anchor long")
-    shared = spots.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    lists = spots.join(shared, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
-
-    def looked_up(text: bytes, anchors: np.ndarray) -> dict[str, np.ndarray]:
-        anchor, first, second = anchored(text)
-        at = np.flatnonzero(np.isin(anchor, anchors))
-        return {"start": at, "first": first[at], "second": second[at]}
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, part in batch.groupby(batch["data"].map(len).cumsum() // BATCH_BYTES):
+                yield _first_look(part)
+
+    open_rows, anchor, segment = F.col("state") <= FIRST, Window.partitionBy("place"), Window.partitionBy("place", "segment")
+    judged = (texts.where("id IS NOT NULL")
+              .mapInPandas(first_look, f"id {id_type}, segment long, place long, state byte")
+              .withColumn("earliest", F.min(F.when(open_rows, F.col("id"))).over(segment))
+              .withColumn("varied", (F.max(F.when(open_rows, F.col("state"))).over(anchor) == FIRST)
+                          | (F.min(F.when(open_rows, F.col("segment"))).over(anchor)
+                             < F.max(F.when(open_rows, F.col("segment"))).over(anchor)))
+              .withColumn("copy", F.when(open_rows, F.col("earliest") < F.col("id")).otherwise(F.col("state") == COPY))
+              .where(F.col("copy") | ~open_rows | F.col("varied")).select("id", "segment", "copy").checkpoint())
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from _stacked(((i, mark, looked_up(text, anchors)) for i, mark, text, anchors in
-                                 zip(batch["id"], batch["mark"], batch["data"], batch["anchors"])),
-                                ["start", "first", "second"])
-
-    found = texts.join(lists, key).mapInPandas(strings, f"id {id_type}, mark long, start long, first long, second long")
-    earliest = found.groupBy("first", "second").agg(F.min("id").alias("earliest"))
-    repeated = (found.join(earliest, ["first", "second"]).where("earliest < id")
-                .groupBy(*key).agg(F.collect_set("start").alias("starts")))
+            rows = [row for i, text, wanted in zip(batch["id"], batch["data"], batch["wanted"])
+                    for row in _pieces(i, text, wanted)]
+            yield pd.DataFrame(rows, columns=["id", "segment", "shift", "context", "piece"])
+
+    wanted = judged.where("NOT copy").groupBy("id").agg(F.collect_set("segment").alias("wanted"))
+    # A fixed number of partitions: each piece becomes up to 18 rows, which its size doesn't tell.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = (texts.join(wanted, "id")
+               .mapInPandas(pieces, f"id {id_type}, segment long, shift int, context long, piece binary")
+               .repartition(partitions, "context")
+               .select("id", "segment", "shift", "context", "piece",
+                       F.explode(F.sequence(F.lit(1), F.octet_length("piece") - (LENGTH - 1))).alias("at"))
+               .select("id", "segment", "context", (F.col("shift") + F.col("at") - 1).alias("number"),
+                       F.xxhash64(F.substring("piece", F.col("at"), F.lit(LENGTH))).alias("string")))
+    earliest = F.min("id").over(Window.partitionBy("context", "string").orderBy("id"))
+    repeated = (compared.withColumn("earliest", earliest).where("earliest < id").groupBy("id", "segment")
+                .agg(F.bit_or(F.expr("shiftleft(1L, number)")).alias("strings")))
+    flags = (judged.where("copy").select("id", "segment", F.lit(ALL_STRINGS).alias("strings")).union(repeated)
+             .groupBy("id").agg(F.collect_list(F.struct("segment", "strings")).alias("found"))
+             .select("id", F.col("found.segment").alias("shared"), "found.strings"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for i, text, starts in zip(batch["id"], batch["data"], batch["starts"]):
-                gone = _spans(np.asarray([] if starts is None else starts, np.int64), len(text))
+            for text, shared, strings in zip(batch["data"], batch["shared"], batch["strings"]):
+                gone = _covered(text, shared, strings)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((i, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-            result = pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-            yield result.assign(id=batch["id"].to_numpy())
+                rows.append((len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
+            result = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            result.insert(0, "id", batch["id"].to_numpy())
+            yield result
 
-    return (texts.join(repeated, key, "left").mapInPandas(
+    return (texts.join(flags, "id", "left").mapInPandas(
         remove, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
         .withColumnRenamed("id", id_col))

@@ -3,6 +3,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from fleetlens.llm import passages
 
 
@@ -20,7 +22,9 @@ def plain_removal(texts):
     return result
 
 
-def test_matches_a_plain_lookup(documents):
+@pytest.mark.parametrize("rows_at_once", ["3", "10000"])
+def test_matches_a_plain_lookup(spark, documents, rows_at_once):
+    """Documents judged together, and documents that only meet after the shuffle."""
     rng = random.Random(8)
     prose = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     shared = [prose(n) for n in (49, 50, 51, 80, 400)]
@@ -28,8 +32,14 @@ def test_matches_a_plain_lookup(documents):
     for _ in range(60):
         texts.append("".join(rng.choice([*shared, prose(rng.choice([3, 60]))]) for _ in range(rng.choice([1, 4]))))
     texts = {200 - 3 * i: t for i, t in enumerate(texts)}
-    got = {r["doc_id"]: tuple(r)[1:5] for r in passages.remove_repeated_passages(
-        documents([(i, t, None, None) for i, t in texts.items()])).collect()}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_at_once)
+    try:
+        got = {r["doc_id"]: tuple(r)[1:5] for r in passages.remove_repeated_passages(
+            documents([(i, t, None, None) for i, t in texts.items()])).collect()}
+    finally:
+        spark.conf.set(setting, before)
     assert got == plain_removal(texts)
 
 
