@@ -169,3 +169,28 @@ def cost_volume_review(movers: DataFrame, changes: DataFrame, top_suites: int =
                     F.coalesce("new_pool", F.lit(False)).alias("new_pool"),
                     F.coalesce("top_suites", F.array().cast("array<string>")).alias("top_suites"))
             .orderBy("rank"))
+
+
+def regression_ranges(push_index: DataFrame, tasks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each series of failing pushes of a task label, with the passing pushes around it.
+
+    A label passes in a push if any of its runs completed, and fails if none did and
+    one failed; pushes without either are passed over. A task group counts at its first push.
+    """
+    first = (push_task_groups(push_index, tasks).where("task_group_id IS NOT NULL")
+             .groupBy("task_group_id").agg(F.min(F.struct("push_date", "push_time")).alias("push")))
+    labelled = distinct_tasks(tasks, "task_id", "task_group_id", F.col("tags.project").alias("project"),
+                              F.col("tags.label").alias("label")).where("label IS NOT NULL")
+    verdicts = (runs.where(F.col("state").isin("completed", "failed")).select("task_id", "state")
+                .join(labelled.join(first, "task_group_id"), "task_id")
+                .groupBy("project", "label", "push").agg(F.bool_or(F.col("state") == "completed").alias("passed")))
+    order = Window.partitionBy("project", "label").orderBy("push")
+    passed = F.when(F.col("passed"), F.col("push.push_time"))
+    around = (verdicts.withColumn("series", F.count_if("passed").over(order))
+              .withColumn("last_pass", F.last(passed, ignorenulls=True).over(order))
+              .withColumn("next_pass", F.first(passed, ignorenulls=True).over(
+                  order.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    return (around.where("NOT passed").groupBy("project", "label", "series", "last_pass", "next_pass")
+            .agg(F.min("push").alias("first"), F.max("push").alias("last"), F.count(F.lit(1)).alias("failed_pushes"))
+            .select("project", "label", "last_pass", F.col("first.push_time").alias("first_fail"),
+                    F.col("last.push_time").alias("last_fail"), "next_pass", "failed_pushes"))

@@ -86,6 +86,13 @@ tl AS (SELECT DISTINCT task_id, task_group_id, coalesce(task_queue_id, 'unknown'
               coalesce(tags.test_suite, tags.kind, 'other') AS suite FROM ci_tasks)
 """
 
+
+def regression_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series of failing pushes per task label with the last pass before and the next one after."""
+    return ops.regression_ranges(load(spark, base_dir, "push_index"), load(spark, base_dir, "ci_tasks"),
+                                 load(spark, base_dir, "task_runs"))
+
+
 SELECT_PUSH_SQL = """
 WITH p AS (SELECT DISTINCT push_date, push_time FROM push_index WHERE push_time <> 'latest')
 SELECT push_date, push_time FROM p
@@ -135,3 +142,21 @@ SELECT pool, suite, tasks_a, tasks_b, tasks_b - tasks_a AS delta,
        sum(tasks_a) OVER (PARTITION BY pool) = 0 AND sum(tasks_b) OVER (PARTITION BY pool) > 0 AS new_pool
 FROM j
 """
+
+REGRESSION_RANGES_SQL = """
+WITH t AS (SELECT DISTINCT task_id, task_group_id, tags.project AS project, tags.label AS label FROM ci_tasks),
+g AS (SELECT task_group_id, min(push_date::VARCHAR || ' ' || push_time) AS push
+      FROM push_index JOIN t USING (task_id)
+      WHERE index_name = 'linux64-opt' AND push_time <> 'latest' GROUP BY task_group_id),
+v AS (SELECT project, label, push, bool_or(state = 'completed') AS passed
+      FROM task_runs JOIN t USING (task_id) JOIN g USING (task_group_id)
+      WHERE label IS NOT NULL AND state IN ('completed', 'failed') GROUP BY ALL),
+s AS (SELECT f.project, f.label, f.push,
+             max(p.push) FILTER (p.push < f.push) AS last_pass, min(p.push) FILTER (p.push > f.push) AS next_pass
+      FROM v f LEFT JOIN v p ON p.passed AND p.label = f.label AND p.project IS NOT DISTINCT FROM f.project
+      WHERE NOT f.passed GROUP BY ALL)
+SELECT project, label, split_part(last_pass, ' ', 2) AS last_pass, split_part(min(push), ' ', 2) AS first_fail,
+       split_part(max(push), ' ', 2) AS last_fail, split_part(next_pass, ' ', 2) AS next_pass,
+       count(*) AS failed_pushes
+FROM s GROUP BY project, label, s.last_pass, s.next_pass
+"""

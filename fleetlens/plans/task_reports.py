@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import capacity
 from fleetlens.operators import tasks as ops
 from fleetlens.sources.tables import load
 
@@ -148,6 +149,17 @@ base AS (
   FROM r JOIN t ON r.task_id = t.task_id)
 """
 
+
+def failing_workers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workers' share of bad runs beside their pool's, to find broken machines."""
+    return capacity.failing_workers(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"))
+
+
+def pool_hourly_load(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Runs running and waiting at the peak of each hour, and running time, per pool."""
+    return capacity.pool_hourly_load(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"), as_of)
+
+
 POOL_RUNS_SQL = _POOL_RUNS_BASE + "SELECT * FROM base"
 
 QUEUE_TIME_SUMMARY_SQL = _POOL_RUNS_BASE + """
@@ -351,3 +363,17 @@ def group_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest chain of dependent run time per task group."""
     from fleetlens.operators import graph
     return graph.group_critical_path(load(spark, base_dir, "task_defs"), load(spark, base_dir, "task_runs"))
+
+FAILING_WORKERS_SQL = """
+WITH t AS (SELECT DISTINCT task_id, task_queue_id AS pool FROM ci_tasks),
+r AS (SELECT DISTINCT task_id, run_id, state, worker_group, worker_id FROM task_runs
+      WHERE worker_id IS NOT NULL AND reason_resolved IS NOT NULL),
+w AS (SELECT pool, worker_group, worker_id, count(*) AS runs,
+             count(*) FILTER (state IN ('failed', 'exception')) AS bad_runs
+      FROM r JOIN t USING (task_id) GROUP BY ALL),
+p AS (SELECT pool, sum(bad_runs) / sum(runs) AS pool_rate FROM w GROUP BY pool)
+SELECT w.*, bad_runs / runs AS bad_rate, pool_rate,
+       CASE WHEN pool_rate > 0 AND pool_rate < 1
+            THEN (bad_runs - runs * pool_rate) / sqrt(runs * pool_rate * (1 - pool_rate)) END AS excess
+FROM w JOIN p ON w.pool IS NOT DISTINCT FROM p.pool
+"""

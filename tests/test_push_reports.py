@@ -15,6 +15,7 @@ CASES = [
     (jobs.push_windows_pools, jobs.PUSH_WINDOWS_POOLS_SQL),
     (jobs.push_task_totals, jobs.PUSH_TASK_TOTALS_SQL),
     (jobs.compare_pushes, jobs.COMPARE_PUSHES_SQL),
+    (jobs.regression_ranges, jobs.REGRESSION_RANGES_SQL),
 ]
 
 

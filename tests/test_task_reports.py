@@ -25,6 +25,7 @@ CASES = [
     (jobs.approx_pool_workers, jobs.APPROX_POOL_WORKERS_SQL),
     (jobs.frequent_failing_labels, jobs.FREQUENT_FAILING_LABELS_SQL),
     (jobs.daily_queue_percentiles, jobs.DAILY_QUEUE_PERCENTILES_SQL),
+    (jobs.failing_workers, jobs.FAILING_WORKERS_SQL),
 ]
 
 
