@@ -150,12 +150,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 yield _first_look(part)
 
     open_rows, anchor, segment = F.col("state") <= FIRST, Window.partitionBy("place"), Window.partitionBy("place", "segment")
+    # Anchors come first: rows dealt by anchor stay where they are for the segments.
     judged = (texts.where("id IS NOT NULL")
               .mapInPandas(first_look, f"id {id_type}, segment long, place long, state byte")
-              .withColumn("earliest", F.min(F.when(open_rows, F.col("id"))).over(segment))
               .withColumn("varied", (F.max(F.when(open_rows, F.col("state"))).over(anchor) == FIRST)
                           | (F.min(F.when(open_rows, F.col("segment"))).over(anchor)
                              < F.max(F.when(open_rows, F.col("segment"))).over(anchor)))
+              .withColumn("earliest", F.min(F.when(open_rows, F.col("id"))).over(segment))
               .withColumn("copy", F.when(open_rows, F.col("earliest") < F.col("id")).otherwise(F.col("state") == COPY))
               .where(F.col("copy") | ~open_rows | F.col("varied")).select("id", "segment", "copy").checkpoint())
 
