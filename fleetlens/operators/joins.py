@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def attach(df: DataFrame, single_row: DataFrame, required: bool = True) -> DataFrame:
     """Attach the columns of a one-row frame (an aggregate) to every row of ``df``.
 
@@ -21,32 +22,22 @@ def attach(df: DataFrame, single_row: DataFrame, required: bool = True) -> DataF
     return out
 
 
-# Largest range table that is broadcast to every task.
-RANGE_BROADCAST_MAX_ROWS = 100_000
-
-
 def range_join(points: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
-               max_broadcast_rows: int = RANGE_BROADCAST_MAX_ROWS, bucket_width: int = 1024) -> DataFrame:
+               bucket_width: int = 1024) -> DataFrame:
     """Inner join of each point to every range holding it: ``lo <= value <= hi``.
 
-    A NULL ``hi`` is open-ended. A range table of at most
-    ``max_broadcast_rows`` rows (checked with a count) is broadcast, so the
-    points are never shuffled. A larger one is joined by value bucket: each
-    range is repeated for every bucket of width ``bucket_width`` it overlaps
-    (open ends stop at the largest point), the points are keyed by their own
-    bucket, and the range test is applied after the equi-join.
+    A NULL ``hi`` is open-ended. Each range is repeated for every bucket of
+    ``bucket_width`` values it overlaps, and points join the ranges of their own
+    bucket. The last bucket holds the largest bound of any range and everything
+    above it, so open ends stop there. This is a plain equi-join: Spark
+    broadcasts the ranges if they measure small enough and splits hot buckets.
     """
-    cond_value = F.col(f"__p.{value}")
-    in_range = (cond_value >= F.col(f"__r.{lo}")) & (F.col(f"__r.{hi}").isNull() | (cond_value <= F.col(f"__r.{hi}")))
-    p = points.alias("__p")
-    if ranges.count() <= max_broadcast_rows:
-        joined = p.join(F.broadcast(ranges.alias("__r")), in_range)
-        return joined.select("__p.*", *[F.col(f"__r.{c}") for c in ranges.columns])
-    top = points.agg(F.max(value).alias("__top"))
-    w = F.lit(bucket_width)
-    r = attach(ranges, top).withColumn("__b", F.explode(F.sequence(F.floor(F.col(lo) / w),
-                                                 F.floor(F.coalesce(F.col(hi), F.col("__top")) / w))))
-    r = r.drop("__top").alias("__r")
-    p = points.withColumn("__b", F.floor(F.col(value) / w)).alias("__p")
+    bucket = lambda c: F.floor(F.col(c) / F.lit(bucket_width))
+    last = ranges.agg(F.max(F.greatest(bucket(lo), bucket(hi))).alias("__last"))
+    r = (attach(ranges, last).withColumn("__b", F.explode(F.sequence(bucket(lo), F.coalesce(bucket(hi), "__last"))))
+         .drop("__last").alias("__r"))
+    p = attach(points, last, required=False).withColumn("__b", F.least(bucket(value), "__last")).alias("__p")
+    point = F.col(f"__p.{value}")
+    in_range = (point >= F.col(f"__r.{lo}")) & (F.col(f"__r.{hi}").isNull() | (point <= F.col(f"__r.{hi}")))
     joined = p.join(r, (F.col("__p.__b") == F.col("__r.__b")) & in_range)
     return joined.select(*[F.col(f"__p.{c}") for c in points.columns], *[F.col(f"__r.{c}") for c in ranges.columns])

@@ -76,42 +76,37 @@ def read_cost_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class _Folder(InputPartition):
-    def __init__(self, folder: str):
-        self.folder = folder
+    """A top-level folder of a checkout, or with an empty ``folder`` the files beside those folders."""
+
+    def __init__(self, revision: str, root: str, folder: str):
+        self.revision, self.root, self.folder = revision, root, folder
 
 
 class CheckoutFilesReader(DataSourceReader):
-    """Reads the files of one checkout, one partition per top-level folder."""
+    """Reads the files of checkouts, one partition per top-level folder of each."""
 
     def __init__(self, options):
         self.root = options["path"]
-        self.revision = options.get("revision", "")
+        self.revision = options.get("revision")
         self.suffixes = tuple(options.get("suffixes", ".toml,.yml,.yaml,.py").split(","))
 
     def partitions(self):
-        entries = sorted(os.listdir(self.root))
-        parts = [_Folder(e) for e in entries if os.path.isdir(os.path.join(self.root, e))]
-        return parts + [_Folder("")]
+        checkouts = ([(self.revision, self.root)] if self.revision is not None
+                     else [(e.name, e.path) for e in os.scandir(self.root) if e.is_dir()])
+        return [_Folder(revision, root, folder) for revision, root in sorted(checkouts)
+                for folder in ["", *sorted(e.name for e in os.scandir(root) if e.is_dir())]]
 
     def read(self, partition):
-        top = os.path.join(self.root, partition.folder) if partition.folder else self.root
-        if not partition.folder:
-            walk = [(self.root, [], [f for f in os.listdir(self.root)
-                                     if os.path.isfile(os.path.join(self.root, f))])]
-        else:
-            walk = os.walk(top)
+        root = partition.root
+        walk = (os.walk(os.path.join(root, partition.folder)) if partition.folder
+                else [(root, [], [e.name for e in os.scandir(root) if e.is_file()])])
         for folder, _, names in walk:
             for name in sorted(names):
-                if not name.endswith(self.suffixes):
-                    continue
                 full = os.path.join(folder, name)
-                try:
+                if name.endswith(self.suffixes) and os.path.isfile(full):
                     with open(full, "rb") as handle:
-                        data = handle.read()
-                except OSError:
-                    continue
-                rel = os.path.relpath(full, self.root).replace(os.sep, "/")
-                yield (self.revision, rel, data.decode("utf-8", errors="replace"))
+                        text = handle.read().decode("utf-8", errors="replace")
+                    yield partition.revision, os.path.relpath(full, root).replace(os.sep, "/"), text
 
 
 class CheckoutFiles(DataSource):
@@ -134,12 +129,22 @@ class CheckoutFiles(DataSource):
         return CheckoutFilesReader(self.options)
 
 
-def read_checkout(spark: SparkSession, root: str, revision: str,
+def read_checkout(spark: SparkSession, root: str, revision: str | None = None,
                   suffixes: str = ".toml,.yml,.yaml,.py") -> DataFrame:
-    """The files of a checkout folder as a ``source_files`` table for one revision."""
+    """The files of a checkout folder as a ``source_files`` table for one revision.
+
+    Without ``revision``, ``root`` holds one checkout per revision, each in a
+    folder named for it.
+    """
     spark.dataSource.register(CheckoutFiles)
-    return (spark.read.format("checkout_files").option("path", root).option("revision", revision)
-            .option("suffixes", suffixes).load())
+    reader = spark.read.format("checkout_files").option("path", root).option("suffixes", suffixes)
+    return (reader if revision is None else reader.option("revision", revision)).load()
+
+
+def read_manifests(spark: SparkSession, root: str, revision: str | None = None) -> DataFrame:
+    """The test manifests (``.toml``) of checkouts, without installed packages and version-control folders."""
+    files = read_checkout(spark, root, revision, ".toml")
+    return files.where(~F.contains("path", F.lit("node_modules")) & ~F.contains("path", F.lit(".git")))
 
 
 def snapshot_dates(documents: DataFrame) -> DataFrame:

@@ -78,6 +78,16 @@ def test_checkout_reader_keeps_hidden_files(spark):
     assert totals == {"mochitest-browser-chrome": 1, "_x": 2, "top": 1, "bad": 1}
 
 
+def test_manifests_of_several_checkouts(spark):
+    root = tempfile.mkdtemp()
+    for name in ("r1/a/_x/.b.toml", "r1/top.toml", "r2/top.toml", "r1/.github/y.toml", "r1/a/node_modules/m.toml",
+                 "r2/old.gitless/z.toml", "r2/a/upper.TOML", "r2/a/empty.toml"):
+        _write(os.path.join(root, name), ("" if "empty" in name else f"# é {name}\r\n[t]\n\n").encode(), mode="wb")
+    found = {(r["revision"], r["path"]): r["content"] for r in documents.read_manifests(spark, root).collect()}
+    assert found == {("r1", "a/_x/.b.toml"): "# é r1/a/_x/.b.toml\r\n[t]\n\n", ("r1", "top.toml"): "# é r1/top.toml\r\n[t]\n\n",
+                     ("r2", "top.toml"): "# é r2/top.toml\r\n[t]\n\n", ("r2", "a/empty.toml"): ""}
+
+
 def test_scan_partitioned_and_preview(spark, data_root):
     from fleetlens.sources.tables import scan_partitioned
     from fleetlens.sources.writers import preview

@@ -46,16 +46,17 @@ def test_approx_daily_clients_within_error(spark, data_root):
             assert abs(r["clients"] - r["exact"]) <= 5
 
 
-def test_range_join_large_table_path_matches_broadcast(spark):
-    points = spark.createDataFrame([(1, 5), (2, 9599), (3, 9600), (4, 26201), (5, 99999), (6, -1)],
+def test_range_join_finds_every_range_of_a_point(spark):
+    points = spark.createDataFrame([(1, 5), (2, 9599), (3, 9600), (4, 26201), (5, 99999), (6, -1), (7, None)],
                                    "id int, build int")
-    ranges = spark.createDataFrame([(0, 9599, "a"), (9600, 10239, "b"), (26201, None, "c"), (5, 5, "d")],
-                                   "lo int, hi int, name string")
-    small = telemetry.range_join(points, "build", ranges, "lo", "hi")
-    large = telemetry.range_join(points, "build", ranges, "lo", "hi", max_broadcast_rows=0, bucket_width=100)
-    expected = {(1, "a"), (1, "d"), (2, "a"), (3, "b"), (4, "c"), (5, "c")}
-    assert {(r["id"], r["name"]) for r in small.collect()} == expected
-    assert {(r["id"], r["name"]) for r in large.collect()} == expected
+    ranges = spark.createDataFrame([(0, 9599, "a"), (9600, 10239, "b"), (26201, None, "c"), (5, 5, "d"),
+                                    (None, 9, "no start"), (20, 10, "backwards")], "lo int, hi int, name string")
+    for width in (1, 100, 1_000_000):
+        found = telemetry.range_join(points, "build", ranges, "lo", "hi", bucket_width=width)
+        assert sorted((r["id"], r["name"]) for r in found.collect()) == [
+            (1, "a"), (1, "d"), (2, "a"), (3, "b"), (4, "c"), (5, "c")]
+        assert found.columns == ["id", "build", "lo", "hi", "name"]
+    assert telemetry.range_join(points, "build", ranges.limit(0), "lo", "hi").isEmpty()
 
 
 def test_windows_active_users_matches_brute_force(spark):
