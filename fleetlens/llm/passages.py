@@ -163,13 +163,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for i, text, wanted in zip(batch["id"], batch["data"], batch["wanted"])
-                    for row in _pieces(i, text, wanted)]
+                    if wanted is not None for row in _pieces(i, text, wanted)]
             yield pd.DataFrame(rows, columns=["id", "segment", "shift", "context", "piece"])
 
     wanted = judged.where("NOT copy").groupBy("id").agg(F.collect_set("segment").alias("wanted"))
     # A fixed number of partitions: each piece becomes up to 18 rows, which its size doesn't tell.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = (texts.join(wanted, "id")
+    # Both joins keep every text, so that Spark shuffles the texts once for the two.
+    compared = (texts.join(wanted, "id", "left")
                .mapInPandas(pieces, f"id {id_type}, segment long, shift int, context long, piece binary")
                .repartition(partitions, "context")
                .select("id", "segment", "shift", "context", "piece",
