@@ -82,10 +82,10 @@ def _first_look(batch: pd.DataFrame) -> pd.DataFrame:
     One row per anchor stays open (ALONE or FIRST) and meets the other batches under
     ``place``, its anchor. The rest is decided, and its ``place`` spreads it.
     """
-    found = [segments(text) for text in batch["data"]]
-    rows = pd.DataFrame({"anchor": np.concatenate([s.anchor for s in found]),
-                         "segment": np.concatenate([s.segment for s in found]),
-                         "id": np.repeat(batch["id"].to_numpy(), [len(s.anchor) for s in found])})
+    found = [(s.anchor, s.segment) for s in map(segments, batch["data"])]  # the other arrays are far larger
+    rows = pd.DataFrame({"anchor": np.concatenate([a for a, _ in found]),
+                         "segment": np.concatenate([s for _, s in found]),
+                         "id": np.repeat(batch["id"].to_numpy(), [len(a) for a, _ in found])})
     rows = rows.sort_values(["anchor", "segment", "id"], ignore_index=True)
     anchor, segment, ids = (rows[c].to_numpy() for c in ("anchor", "segment", "id"))
     same_anchor = np.append(False, anchor[1:] == anchor[:-1])[:len(rows)]
