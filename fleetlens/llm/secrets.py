@@ -3,7 +3,7 @@
 Some parts of a credential say little alone: a user or client identifier, a long
 random string, the address of a service. They are reported only where they
 complete each other: an identifier and a secret whose scopes overlap, and then
-also the addresses in that scope.
+also the addresses in that scope. One value can't be both parts.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def linked_spans(text: str, single: list[Span]) -> list[Span]:
     starts, longest = [s[1] for s in identifiers], max((s[2] - s[1] for s in identifiers), default=0)
     found: set[Span] = set()
     for secret in secrets:
-        partners = _near(secret, starts, longest, identifiers)
+        partners = [x for x in _near(secret, starts, longest, identifiers) if x[2] <= secret[1] or x[1] >= secret[2]]
         if partners:
             found.update((secret, *partners))
     if found and "://" in text:
