@@ -15,8 +15,13 @@ from fleetlens.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language (no text or no letters)."""
-    model = languages.train_languages(docs)
+    """Drop documents without a recognisable language (no text or no letters).
+
+    Where no document has a usable language label, all texts with a letter stay.
+    """
+    model = languages.train_languages(docs.where(F.col("lang") != languages.UNKNOWN))
+    if not model.languages:
+        return docs.where(languages.has_letter(F.col("text")))
     found = languages.language_column(F.col("text"), model)
     return docs.withColumn("found", found).where(F.col("found.lang_pred") != languages.UNKNOWN).select(docs.columns)
 

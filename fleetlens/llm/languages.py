@@ -69,6 +69,16 @@ def letter_profile(text: str | None) -> np.ndarray | None:
     return counts / np.linalg.norm(counts)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, as ``letter_profile`` understands it; false for NULL."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 @dataclass(frozen=True)
 class Choice:
     """One-versus-one machines that pick one of ``names``; row i of ``weights`` compares ``pairs[i]``."""
