@@ -4,12 +4,15 @@ A sparse multinomial logistic regression over words and word pairs names the
 licence family of a paragraph. It learns from varied copies of template texts,
 and what no licence looks like from a bounded sample of the corpus. A share of
 that sample sets how sure a prediction must be, and a prediction counts only if
-the paragraph also holds most of a template of that family. Everything runs as
-DataFrame expressions and Spark ML.
+the paragraph also holds most of a template of that family. A paragraph is a
+line, or neighbouring lines over which a statement is wrapped. Everything runs
+as DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,6 +23,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 COPIES = 12  # varied copies of each template for training
+LEAST_OVERLAP = 0.6  # share of a template's terms that a statement holds
+WRAPPED = 12  # lines before and after a line that can belong to its statement
+PARTS = "array<struct<first:int,last:int,words:array<string>,stated:string>>"
 
 # Usual wordings by licence family: short notices and the opening clauses of the full texts.
 TEMPLATES = {
@@ -110,19 +116,96 @@ class LicenseModel:
                 .withColumn("probability", F.array_max(vector_to_array("probability"))).drop("prediction"))
 
 
-def paragraphs_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, paragraph_no, words`` of every line that has a word."""
-    return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, r"\r\n|\r|\n"))
-                        .alias("paragraph_no", "paragraph"))
-            .select("id", "paragraph_no", _words(F.col("paragraph")).alias("words")).where("size(words) > 0"))
+def _template_terms() -> list[tuple[str, list[str]]]:
+    """Family and different terms of each template."""
+    found = []
+    for family, texts in TEMPLATES.items():
+        for text in texts:
+            words = re.findall(r"[^\W_]+", text.lower())
+            found.append((family, list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:])]))))
+    return found
+
+
+def _telling_words(least_overlap: float) -> list[str]:
+    """Words of which every text has one that holds ``least_overlap`` of any template: the longest of each."""
+    telling: set[str] = set()
+    for _, terms in _template_terms():
+        left = terms
+        for word in sorted((t for t in terms if " " not in t), key=len, reverse=True):
+            if len(left) < least_overlap * len(terms):
+                break
+            telling.add(word)
+            left = [t for t in left if word not in t.split()]
+    return sorted(telling)
+
+
+def paragraphs_of(docs: DataFrame, id_col: str, text_col: str, telling: list[str] | None = None) -> DataFrame:
+    """``row, id, paragraph_no, words, at, around`` of every line that has a word.
+
+    ``around`` has the words of the lines near it, and ``at`` is its own place
+    there; with ``telling`` only lines with one of these words have them.
+    """
+    lines = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.transform(F.split(text_col, r"\r\n|\r|\n"), _words).alias("lines"))
+
+    def line(words: Column, i: Column) -> Column:
+        at = F.least(i, F.lit(WRAPPED))
+        around = F.slice("lines", i - at + 1, at + WRAPPED + 1)
+        if telling is not None:
+            around = F.when(F.arrays_overlap(words, F.array(*[F.lit(w) for w in telling])), around)
+        return F.struct(i.alias("paragraph_no"), words.alias("words"), at.alias("at"), around.alias("around"))
+
+    return (lines.select("row", "id", F.explode(F.filter(F.transform("lines", line), lambda x: F.size(x["words"]) > 0))
+                         .alias("line")).select("row", "id", "line.*"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def wrapped_statements(least_overlap: float) -> Column:
+    """``first, last, words, stated`` of the neighbouring lines that hold a template together with the line ``at``.
+
+    Lines without a word end a paragraph. Each template counts with the lines
+    that bring the most of its terms, less one for each line, so that lines beside
+    a statement stay out. ``stated`` is the template's family.
+    """
+    at, around = F.col("at"), F.col("around")
+    joined = lambda a, b: F.flatten(F.slice(around, a + 1, b - a + 1))
+    empty = lambda start, end: F.filter(F.sequence(start, end), lambda i: F.size(F.get(around, i)) == 0)
+    low = F.coalesce(F.array_max(empty(F.lit(0), at)) + 1, F.lit(0))
+    high = F.coalesce(F.array_min(empty(at, F.size(around) - 1)) - 1, F.size(around) - 1)
+    templates = F.array(*[F.struct(F.lit(family).alias("family"), F.array(*[F.lit(t) for t in terms]).alias("terms"))
+                          for family, terms in _template_terms()])
+
+    def within(ends: Column) -> Column:
+        low, high = ends["low"], ends["high"]
+
+        def statement(template: Column) -> Column:
+            gain = lambda a, b: F.size(F.array_intersect(_terms(joined(a, b)), template["terms"])) - (b - a + 1)
+            last = F.array_max(F.transform(F.sequence(at, high), lambda b: F.struct(gain(low, b), (-b).alias("b"))))["b"]
+            return _let(-last, lambda b: _let(
+                F.array_max(F.transform(F.sequence(low, at), lambda a: F.struct(gain(a, b), a.alias("a"))))["a"],
+                lambda a: F.when(
+                    (a < b) & (gain(a, b) > F.greatest(gain(a + 1, b), gain(a, b - 1)))
+                    & (_overlap(_terms(joined(a, b)), template["terms"]) >= least_overlap),
+                    F.struct((F.col("paragraph_no") - at + a).alias("first"), (F.col("paragraph_no") - at + b).alias("last"),
+                             joined(a, b).alias("words"), template["family"].alias("stated")))))
+
+        held = _let(_terms(joined(low, high)), lambda terms: F.filter(
+            templates, lambda t: _overlap(terms, t["terms"]) >= least_overlap))
+        return F.filter(F.transform(held, statement), lambda x: x.isNotNull())
+
+    return F.when(around.isNotNull(), _let(F.struct(low.alias("low"), high.alias("high")), within))
 
 
 def train_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 4000,
                    false_share: float = 0.001) -> LicenseModel:
     """Train on the templates and at most about ``sample_rows`` documents as examples of other text.
 
-    Sampled paragraphs that hold half of a template aren't examples of other
-    text. A third of the rest isn't trained on: at most ``false_share`` of it may
+    Sampled lines that hold half of a template, alone or with their neighbours,
+    aren't examples of other text. A third of the rest isn't trained on: at most ``false_share`` of it may
     be as sure as a prediction must be.
     """
     spark = docs.sparkSession
@@ -139,8 +222,9 @@ def train_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     holds = F.exists(F.array(*[F.array(*[F.lit(t) for t in r["terms"]]) for r in templates.collect()]),
                      lambda t: _overlap(_terms(F.col("words")), t) >= 0.5)
     # One paragraph of each sampled document is enough: the one whose hash is smallest.
-    others = (paragraphs_of(sampled, id_col, text_col).groupBy("id").agg(F.min_by("words", F.xxhash64("words")).alias("words"))
-              .where(~holds).select(F.lit(UNKNOWN).alias("family"), "words").checkpoint())
+    line = F.struct("paragraph_no", "words", "at", "around")
+    others = (paragraphs_of(sampled, id_col, text_col).groupBy("id").agg(F.min_by(line, F.xxhash64("words")).alias("line"))
+              .select("line.*").where(~holds & (F.size(wrapped_statements(0.5)) == 0)).select(F.lit(UNKNOWN).alias("family"), "words").checkpoint())
     held_back = F.pmod(F.xxhash64("words"), F.lit(3)) == 0
     families = (UNKNOWN, *TEMPLATES)
     label = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")).cast("double") - 1
@@ -154,18 +238,35 @@ def train_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return LicenseModel(vocabulary, classifier, families, max(0.5, sure[allowed] if len(sure) > allowed else 0.0))
 
 
+def _different(found: Column) -> Column:
+    """All single lines, and the wrapped statements that aren't about the same lines as these or better ones."""
+    same = lambda a, b: (F.least(a["last"], b["last"]) - F.greatest(a["first"], b["first"])
+                         >= F.least(F.lit(1), a["last"] - a["first"], b["last"] - b["first"]))
+    wrapped = F.sort_array(F.filter(found, lambda x: x["last"] > x["first"]), False)
+    return F.aggregate(wrapped, F.filter(found, lambda x: x["last"] == x["first"]), lambda kept, x: F.when(
+        F.exists(kept, lambda k: same(k, x)), kept).otherwise(F.concat(kept, F.array(x))))
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text",
-                  least_overlap: float = 0.6) -> DataFrame:
+                  least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """One row per licence statement: ``<id_col>, paragraph_no, family, probability, overlap``.
 
-    Paragraphs are lines, counted from 0. ``overlap`` is the largest share of a
-    template's terms that the paragraph holds. NULL and empty texts have no
+    ``paragraph_no`` is the statement's first line, counted from 0; a statement
+    can be wrapped over lines up to one without a word. ``overlap`` is the largest
+    share of a template's terms that it holds. NULL and empty texts have no
     statement; repeated rows give repeated results; other columns are ignored.
     """
-    found = model.scored(paragraphs_of(docs, id_col, text_col)).where(
-        (F.col("family") != UNKNOWN) & (F.col("probability") >= model.least_sure))
+    number = F.col("paragraph_no")
+    alone = F.struct(number.alias("first"), number.alias("last"), "words", F.lit(None).cast("string").alias("stated"))
+    lines = paragraphs_of(docs, id_col, text_col, _telling_words(least_overlap))
+    parts = lines.select("row", "id", F.explode(F.concat(F.array(alone), F.coalesce(
+        wrapped_statements(least_overlap), F.array().cast(PARTS)))).alias("part")).select("row", "id", "part.*")
+    found = model.scored(parts).where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.least_sure)
+                                      & F.coalesce(F.col("stated") == F.col("family"), F.lit(True)))
     texts = (_templates(docs.sparkSession).groupBy("family").agg(F.collect_list(_terms(F.col("words"))).alias("templates")))
     overlap = F.array_max(F.transform("templates", lambda t: _overlap(F.col("terms"), t)))
-    return (found.join(F.broadcast(texts), "family").withColumn("overlap", overlap)
-            .where(F.col("overlap") >= least_overlap)
-            .select(F.col("id").alias(id_col), "paragraph_no", "family", "probability", "overlap"))
+    statements = (found.join(F.broadcast(texts), "family").withColumn("overlap", overlap)
+                  .where(F.col("overlap") >= least_overlap).groupBy("row", "family")
+                  .agg(F.first("id").alias("id"), F.collect_list(F.struct("overlap", "probability", "first", "last")).alias("found")))
+    return (statements.select("id", "family", F.explode(_different(F.col("found"))).alias("s"))
+            .select(F.col("id").alias(id_col), F.col("s.first").alias("paragraph_no"), "family", "s.probability", "s.overlap"))

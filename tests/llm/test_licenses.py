@@ -23,6 +23,27 @@ def test_statements_are_found_and_other_text_is_left_alone(documents):
     assert licenses.find_licenses(documents([]), train).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+GPL = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or"""
+
+
+def test_wrapped_notices_are_found_once(documents):
+    prose = "the house of permission is under a free version"
+    rows = [(i, f"{prose} number {i}\nthat any person may use with software and work", None, None) for i in range(300)]
+    train = licenses.train_licenses(documents(rows))
+    odd = [(1, MIT, None, None), (2, f"{prose}\n{BSD}\n{prose}", None, None), (3, f"/*\n{GPL}\n */\n{prose}", None, None),
+           (4, f"{MIT}\n\n{BSD}", None, None), (5, BSD.replace("\n", "\n\n"), None, None),
+           (6, f"{prose}\nReleased under the MIT License.\n{prose}", None, None)]
+    got = sorted(tuple(r)[:3] for r in licenses.find_licenses(documents(odd), train).collect())
+    assert got == [(1, 0, "mit"), (2, 1, "bsd"), (3, 1, "gpl"), (4, 0, "mit"), (4, 4, "bsd"), (6, 1, "mit")]
+
+
 def test_training_needs_no_documents(documents):
     model = licenses.train_licenses(documents([]))
     assert model.least_sure == 0.5
