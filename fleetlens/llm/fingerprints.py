@@ -4,9 +4,10 @@ Every pair of neighbouring words is a term; its hash votes on each bit with the
 term's weight, which grows with the logarithm of its frequency. The share of
 equal bits estimates the angle between the weighted term vectors of two texts.
 
-The search cuts fingerprints into one block more than the radius has bits, so
-two fingerprints within the radius agree on at least one whole block. Each block
-keys a table of its own; what shares a key is compared in full.
+The search cuts fingerprints into more blocks than half the radius has bits, so
+two fingerprints within the radius differ by at most one bit in some block. Each
+block keys a table of its own, which is asked for the block and for all its
+variants with one other bit; what is found there is compared in full.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from fleetlens.llm.bits import count_bits, pack_bits
 
 WORDS = 4  # 64-bit words of a fingerprint
 BITS = 64 * WORDS
-RADIUS = 7
+RADIUS = 31  # texts that share four fifths of their 5-word runs differ by up to about 30 bits, others by far more
 LIST_ROWS = 1024  # fingerprints of one block value that are kept in one list
 
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -76,12 +77,43 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * math.pi / BITS))
 
 
+def _signed(word: int) -> int:
+    return word - (1 << 64) if word >> 63 else word
+
+
+def _masks(radius: int) -> list[int]:
+    """Bits of each block, the same ones in each word."""
+    blocks = radius // 2 + 1
+    return [_signed(sum(1 << b for b in range(k, 64, blocks))) for k in range(blocks)]
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(v).cast("long") for v in values])
+
+
 def _keys(fingerprint: Column, radius: int) -> Column:
-    """One key per block; block k has the bits ``k, k + radius + 1, ...`` of each word."""
-    masks = [sum(1 << b for b in range(k, 64, radius + 1)) for k in range(radius + 1)]
-    masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*[F.xxhash64(F.lit(k), *[fingerprint[i].bitwiseAND(F.lit(m)) for i in range(WORDS)])
-                     for k, m in enumerate(masks)])
+    """``block, key`` for each block."""
+    return F.transform(_longs(_masks(radius)), lambda mask, k: F.struct(k.alias("block"), F.xxhash64(
+        k, *[fingerprint[i].bitwiseAND(mask) for i in range(WORDS)]).alias("key")))
+
+
+def _close_keys(fingerprint: Column, radius: int) -> Column:
+    """``block, key`` for each block and for each variant of a block with one other bit."""
+    masks, bits = _masks(radius), _longs([_signed(1 << b) for b in range(64)])
+
+    def other(bit: Column) -> Column:
+        k, word = (bit % 64 % len(masks)).cast("int"), F.floor(bit / 64)
+        changed = [fingerprint[i].bitwiseXOR(F.when(word == i, bits[bit % 64]).otherwise(F.lit(0).cast("long")))
+                   .bitwiseAND(_longs(masks)[k]) for i in range(WORDS)]
+        return F.struct(k.alias("block"), F.xxhash64(k, *changed).alias("key"))
+
+    return F.concat(_keys(fingerprint, radius), F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), other))
+
+
+def _first_close_block(a: Column, b: Column, radius: int) -> Column:
+    """The first block in which two fingerprints differ by at most one bit."""
+    differs = lambda mask: sum((F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseAND(mask)) for i in range(WORDS)), F.lit(0))
+    return F.array_position(F.transform(_longs(_masks(radius)), lambda mask: differs(mask) <= 1), True) - 1
 
 
 def near_counts(queries: DataFrame, prints: DataFrame, print_col: str = "print", radius: int = RADIUS) -> DataFrame:
@@ -89,22 +121,24 @@ def near_counts(queries: DataFrame, prints: DataFrame, print_col: str = "print",
 
     ``n_near`` counts the rows of ``prints`` at most ``radius`` bits away, equal
     ones included. Equal fingerprints are searched once, with their number, and a
-    frequent block value is spread over lists of bounded length. A pair that
-    shares several blocks counts in the first. NULL fingerprints match nothing.
+    frequent block value is spread over lists of bounded length. A pair that is
+    close in several blocks counts in the first. NULL fingerprints match nothing.
     """
     fp = F.col("fp")
     known = prints.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").groupBy("fp").agg(F.count("*").alias("n"))
     asked = queries.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").distinct()
-    probes = asked.select("fp", F.explode(_keys(fp, radius)).alias("key"))
-    keyed = (known.select("fp", "n", F.explode(_keys(fp, radius)).alias("key"))
-             .join(probes.select("key").distinct(), "key", "left_semi"))
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("lists"))
-    lists = (keyed.join(sizes, "key")
-             .groupBy(F.struct("key", F.pmod(F.xxhash64("fp"), F.col("lists")).alias("list")).alias("place"))
-             .agg(F.collect_list(F.struct("fp", "n")).alias("members"))
-             .select(F.col("place.key").alias("key"), "members"))
-    first = lambda other: F.array_intersect(_keys(fp, radius), _keys(other, radius))[0]
-    near = F.filter("members", lambda m: (distance(fp, m["fp"]) <= radius) & (first(m["fp"]) == F.col("key")))
-    found = probes.join(lists, "key").select("fp", F.aggregate(near, F.lit(0).cast("long"), lambda s, m: s + m["n"])
-                                             .alias("near"))
+    keyed = known.select("fp", "n", F.explode(_keys(fp, radius)).alias("k")).select("fp", "n", "k.key")
+    frequent = F.broadcast(keyed.groupBy("key").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("lists"))
+                           .where("lists > 1"))
+    lists = F.coalesce("lists", F.lit(1))
+    place = lambda number: F.struct("key", number.cast("int").alias("list")).alias("place")
+    members = (keyed.join(frequent, "key", "left").groupBy(place(F.pmod(F.xxhash64("fp"), lists)))
+               .agg(F.collect_list(F.struct("fp", "n")).alias("members")))
+    probes = (asked.select("fp", F.explode(_close_keys(fp, radius)).alias("k")).select("fp", "k.*")
+              .join(frequent, "key", "left").withColumn("list", F.explode(F.sequence(F.lit(0), lists - 1)))
+              .select("fp", "block", place(F.col("list"))))
+    near = F.filter("members", lambda m: (distance(fp, m["fp"]) <= radius)
+                    & (_first_close_block(fp, m["fp"], radius) == F.col("block")))
+    found = probes.join(members, "place").select("fp", F.aggregate(near, F.lit(0).cast("long"), lambda s, m: s + m["n"])
+                                                 .alias("near")).where("near > 0")
     return found.groupBy("fp").agg(F.sum("near").alias("n_near")).withColumnRenamed("fp", print_col)

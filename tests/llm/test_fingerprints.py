@@ -30,21 +30,31 @@ def test_equal_texts_have_equal_fingerprints(documents):
     assert all(len(p) == 64 for p in prints)
 
 
-@pytest.mark.parametrize("list_rows", [1024, 4])
-def test_search_finds_all_within_the_radius(spark, monkeypatch, list_rows):
+@pytest.mark.parametrize("list_rows, radius", [(1024, 7), (4, 7), (1024, 31), (4, 31)])
+def test_search_finds_all_within_the_radius(spark, monkeypatch, list_rows, radius):
     monkeypatch.setattr(fingerprints, "LIST_ROWS", list_rows)
     rng = random.Random(list_rows)
     prints = []
     for _ in range(12):
         base = rng.getrandbits(256)
         for _ in range(12):
-            prints.append(base ^ sum(1 << b for b in rng.sample(range(256), rng.randint(0, 7))))
+            prints.append(base ^ sum(1 << b for b in rng.sample(range(256), rng.randint(0, radius))))
     prints += [prints[0]] * 3
     signed = lambda w: w - (1 << 64) if w >> 63 else w
     split = lambda p: [signed(p >> 64 * k & (1 << 64) - 1) for k in range(4)]
     table = spark.createDataFrame([(split(p), 1) for p in prints] + [(None, 1)], "print array<long>, n_near int")
-    got = {tuple(r[0]): r[1] for r in fingerprints.near_counts(table, table).collect()}
-    assert got == {tuple(split(p)): sum((p ^ q).bit_count() <= 7 for q in prints) for p in prints}
+    got = {tuple(r[0]): r[1] for r in fingerprints.near_counts(table, table, radius=radius).collect()}
+    assert got == {tuple(split(p)): sum((p ^ q).bit_count() <= radius for q in prints) for p in prints}
+
+
+def test_lightly_edited_copies_are_near(documents):
+    rng = random.Random(2)
+    words = [rng.choice([f"w{i}" for i in range(3000)]) for _ in range(400)]
+    edited = [*words[:100], "new", *words[101:300], "other", *words[301:]]
+    texts = [" ".join(words), " ".join(edited), " ".join(rng.sample(words, 400))]
+    prints = documents([(i, t, None, None) for i, t in enumerate(texts)]).select(
+        fingerprints.print_column(F.col("text")).alias("print")).checkpoint()
+    assert sorted(r["n_near"] for r in fingerprints.near_counts(prints, prints).collect()) == [1, 2, 2]
 
 
 def test_empty_table(spark):
