@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import embedding_dedup, languages, licenses, mixing, packing, passages, secrets, simhash_dedup
+from fleetlens.llm import (embedding_dedup, languages, licenses, middle_filling, mixing, packing, passages, ranked_search,
+                           secrets, sharding, simhash_dedup)
 from fleetlens.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -71,3 +72,23 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return passages.remove_repeated_passages(read(spark, base_dir, "documents")).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def middle_filling_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in the middle, with digests of the result and of the text rebuilt."""
+    made = middle_filling.fill_in_middle(read(spark, base_dir, "documents"))
+    restored = middle_filling.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal size; no shard number depends on a document's id alone."""
+    placed = sharding.shard_documents(read(spark, base_dir, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
