@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 BUNDLES = 65_536  # texts are placed in so many bundles at most, so the packing doesn't grow with the table
 LOADS = ["size", "tokens", "rows"]
+WEIGHTS = np.array([4.0, 1, 1])  # of the measures in the product: bytes come nearest to equal
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def place(loads: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row of ``loads`` (one column per measure), in order of falling load."""
+def place(loads: np.ndarray, shards: int, weights: np.ndarray = WEIGHTS) -> np.ndarray:
+    """The shard of each row of ``loads`` (one column per measure), placed in order of falling load."""
     total = loads.sum(axis=0)
     shares = loads * shards / np.where(total > 0, total, 1)
     free = np.ones((shards, loads.shape[1]))
     placed = np.zeros(len(loads), np.int32)
     for at in np.argsort(-shares.max(axis=1, initial=0), kind="stable"):
-        placed[at] = best = int((free @ shares[at]).argmax())
+        placed[at] = best = int((free @ (weights * shares[at])).argmax())
         free[best] -= shares[at]
     return placed
 
