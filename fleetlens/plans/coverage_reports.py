@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import coverage as cov
 from fleetlens.operators import manifests as man
-from fleetlens.operators import tiers
+from fleetlens.operators import skip_logic, tiers
 from fleetlens.sources.tables import load, table_path
 
 
@@ -253,6 +253,12 @@ def skip_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return man.skip_changes(load(spark, base_dir, "source_files"), later)
 
 
+def platform_skips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Platforms on which each test is skipped or may be, its conditions evaluated as logic."""
+    c = Checkouts.load(spark, base_dir)
+    return skip_logic.platform_skips(c.conditions, c.platforms)
+
+
 TIER1_PLATFORMS_SQL = r"""
 WITH f AS (SELECT DISTINCT revision, content FROM source_files WHERE path = 'ci/transforms/test/other.py'),
 b AS (SELECT revision,
