@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import client_summaries
 from fleetlens.operators import telemetry as ops
+from fleetlens.session import output_dir
 from fleetlens.sources.tables import load
+from fleetlens.sources.writers import write_partitioned
 
 AS_OF = "2026-03-31"
 START = "2026-03-01"
@@ -21,6 +24,24 @@ def _clients(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "client_days")
 
 
+def store_client_summaries(spark: SparkSession, client_days: DataFrame, path: str) -> None:
+    """Summarise the days in ``client_days`` below ``path``; a day's new summaries replace its old ones."""
+    write_partitioned(client_summaries.summarise_days(client_days), path, ["submission_date"])
+
+
+def stored_range_clients(spark: SparkSession, path: str, start: str = START, end: str = END) -> DataFrame:
+    """Estimated distinct clients per operating-system version in a range, from the summaries at ``path`` alone."""
+    return client_summaries.clients_in_range(spark.read.parquet(path), start, end)
+
+
+def range_clients(spark: SparkSession, base_dir: str, start: str = START, end: str = END,
+                  out_dir: str | None = None) -> DataFrame:
+    """Summarise all days, then answer the range from the summaries; ``stored_range_clients`` answers further ones."""
+    path = out_dir or output_dir(spark, "client_summaries", base_dir)
+    store_client_summaries(spark, _clients(spark, base_dir), path)
+    return stored_range_clients(spark, path, start, end)
+
+
 def linux_distribution_users(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct Linux clients per distribution on the day before ``as_of``."""
     return ops.linux_distribution_users(_clients(spark, base_dir), as_of)
