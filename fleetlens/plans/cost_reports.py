@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import cost_levels
 from fleetlens.operators import costs as ops
 from fleetlens.session import work_dir
 from fleetlens.sources.tables import load
@@ -36,6 +37,17 @@ def daily_cost_by_pool(spark: SparkSession, base_dir: str, subscription: str = S
     return ops.daily_cost_by_pool(_rows(spark, base_dir, subscription, start, end))
 
 
+def daily_cost_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual cost per subscription, pool and day over the whole export."""
+    rows = load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'")
+    return ops.daily_cost_per_subscription(ops.latest_exports(rows, keep_tags=False))
+
+
+def pool_cost_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting levels in each pool's daily cost, to show when it shifted for good."""
+    return cost_levels.pool_cost_levels(daily_cost_by_subscription(spark, base_dir))
+
+
 def monthly_cost_by_pool(spark: SparkSession, base_dir: str, subscription: str = SUBSCRIPTION,
                          start: str = START, end: str = END) -> DataFrame:
     """Actual cost per pool and calendar month of one subscription."""

@@ -12,20 +12,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import money_sum
+from fleetlens.operators.costs import daily_cost_per_subscription
 from fleetlens.plans import cost_table
 from fleetlens.sources.tables import table_path
 from fleetlens.streaming.runs import stream_dir, stream_source
 
 
-def daily_cost_per_subscription(rows: DataFrame) -> DataFrame:
-    """Actual cost per (subscription, pool, usage_date) of current cost rows."""
-    return (rows.where(F.col("cost_type") == "ActualCost")
-            .groupBy("subscription", "pool", "usage_date").agg(money_sum("cost").alias("cost")))
-
-
 def cost_stream_by_pool(spark: SparkSession, base_dir: str, source: str | None = None,
                         out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily actual cost per subscription and pool from the billing export stream."""
