@@ -9,10 +9,12 @@ parameters; the test suite compares both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import capacity
+from fleetlens.operators import capacity, failures, waits
 from fleetlens.operators import tasks as ops
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import load
 
 POOL = "ci-t/win11-64-hw"
@@ -364,6 +366,27 @@ def group_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
     from fleetlens.operators import graph
     return graph.group_critical_path(load(spark, base_dir, "task_defs"), load(spark, base_dir, "task_runs"))
 
+
+def full_queue_waits(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Typical queue wait per pool with the runs counted in that never started."""
+    return waits.full_queue_waits(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"), as_of)
+
+
+def _verdicts(spark: SparkSession, base_dir: str, *by: Column) -> DataFrame:
+    work_dir(spark)
+    return failures.label_verdicts(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"), *by).checkpoint()
+
+
+def failing_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of labels that fail in the same pushes, and how much more often than by chance."""
+    return failures.failing_together(_verdicts(spark, base_dir))
+
+
+def failure_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per project, a short list of labels that would have caught every broken push."""
+    return failures.failure_screen(_verdicts(spark, base_dir, F.col("tags.project").alias("project")))
+
+
 FAILING_WORKERS_SQL = """
 WITH t AS (SELECT DISTINCT task_id, task_queue_id AS pool FROM ci_tasks),
 r AS (SELECT DISTINCT task_id, run_id, state, worker_group, worker_id FROM task_runs
@@ -377,3 +400,31 @@ SELECT w.*, bad_runs / runs AS bad_rate, pool_rate,
             THEN (bad_runs - runs * pool_rate) / sqrt(runs * pool_rate * (1 - pool_rate)) END AS excess
 FROM w JOIN p ON w.pool IS NOT DISTINCT FROM p.pool
 """
+
+FULL_QUEUE_WAITS_SQL = """
+WITH now AS (SELECT TIMESTAMPTZ '2026-03-31 00:00:00+00' AS now),
+t AS (SELECT DISTINCT task_id, task_queue_id AS pool FROM ci_tasks),
+r AS (SELECT DISTINCT task_id, run_id, scheduled, started, resolved FROM task_runs, now WHERE scheduled <= now),
+w AS (SELECT pool, coalesce(started <= now, false) AS started,
+             greatest(0, (epoch_us(CASE WHEN started <= now THEN started WHEN resolved <= now THEN resolved ELSE now END)
+                          - epoch_us(scheduled)) // 1000) AS wait
+      FROM r JOIN t USING (task_id), now),
+steps AS (SELECT pool, wait, count(*) AS runs, count(*) FILTER (started) AS started FROM w GROUP BY ALL),
+risk AS (SELECT *, sum(runs) OVER (PARTITION BY pool ORDER BY wait DESC) AS at_risk FROM steps),
+s AS (SELECT *, product(1 - started / at_risk) OVER (PARTITION BY pool ORDER BY wait) AS waiting FROM risk)
+SELECT pool, sum(runs)::BIGINT AS runs, sum(started)::BIGINT AS started_runs,
+       min(wait) FILTER (waiting <= 0.5 + 1e-9) AS median_wait_ms, min(wait) FILTER (waiting <= 0.1 + 1e-9) AS p90_wait_ms
+FROM s GROUP BY pool
+"""
+
+FAILING_TOGETHER_SQL = """
+WITH t AS (SELECT DISTINCT task_id, task_group_id AS g, tags.label AS label FROM ci_tasks WHERE tags.label IS NOT NULL),
+v AS (SELECT g, label, NOT bool_or(state = 'completed') AS failed FROM t JOIN task_runs USING (task_id)
+      WHERE state IN ('completed', 'failed') GROUP BY ALL),
+both_failed AS (SELECT a.label AS label_a, b.label AS label_b FROM v a JOIN v b ON a.g = b.g AND a.label < b.label
+                WHERE a.failed AND b.failed GROUP BY ALL HAVING count(*) >= 2),
+c AS (SELECT label_a, label_b, count(*) AS both_ran, count(*) FILTER (a.failed) AS a_failed,
+             count(*) FILTER (b.failed) AS b_failed, count(*) FILTER (a.failed AND b.failed) AS both_failed
+      FROM both_failed JOIN v a ON a.label = label_a JOIN v b ON b.label = label_b AND a.g = b.g GROUP BY ALL)
+SELECT *, both_failed * both_ran / (a_failed * b_failed) AS lift FROM c
+"""

@@ -26,6 +26,8 @@ CASES = [
     (jobs.frequent_failing_labels, jobs.FREQUENT_FAILING_LABELS_SQL),
     (jobs.daily_queue_percentiles, jobs.DAILY_QUEUE_PERCENTILES_SQL),
     (jobs.failing_workers, jobs.FAILING_WORKERS_SQL),
+    (jobs.full_queue_waits, jobs.FULL_QUEUE_WAITS_SQL),
+    (jobs.failing_together, jobs.FAILING_TOGETHER_SQL),
 ]
 
 
