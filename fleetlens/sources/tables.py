@@ -57,6 +57,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "build_groups": "min_build int, max_build int, build_group string",
     "source_files": "revision string, path string, content string",
+    "saved_documents": "document_id string, kind string, subject string, fetched_at timestamp, content string",
 }
 
 # Columns whose equal values mark rows as exact copies of each other. A projection
