@@ -4,10 +4,10 @@ Every pair of neighbouring words is a term; its hash votes on each bit with the
 term's weight, which grows with the logarithm of its frequency. The share of
 equal bits estimates the angle between the weighted term vectors of two texts.
 
-The search cuts fingerprints into more blocks than half the radius has bits, so
-two fingerprints within the radius differ by at most one bit in some block. Each
-block keys a table of its own, which is asked for the block and for all its
-variants with one other bit; what is found there is compared in full.
+The search deals the bits to more blocks than half the radius has bits, so two
+fingerprints within the radius differ by at most one bit in some block. Each block
+has a table of its own with the fingerprints asked for; what the others find there
+is compared in full.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from fleetlens.llm.bits import count_bits, pack_bits
 WORDS = 4  # 64-bit words of a fingerprint
 BITS = 64 * WORDS
 RADIUS = 31  # texts that share four fifths of their 5-word runs differ by up to about 30 bits, others by far more
-LIST_ROWS = 1024  # fingerprints of one block value that are kept in one list
+QUERY_PRINTS = 8192  # fingerprints searched for at once
+PAIRS = 1 << 18  # pairs of fingerprints compared at once
 
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -77,68 +78,79 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * math.pi / BITS))
 
 
-def _signed(word: int) -> int:
-    return word - (1 << 64) if word >> 63 else word
-
-
-def _masks(radius: int) -> list[int]:
-    """Bits of each block, the same ones in each word."""
-    blocks = radius // 2 + 1
-    return [_signed(sum(1 << b for b in range(k, 64, blocks))) for k in range(blocks)]
-
-
-def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
-
-
-def _keys(fingerprint: Column, radius: int) -> Column:
-    """``block, key`` for each block."""
-    return F.transform(_longs(_masks(radius)), lambda mask, k: F.struct(k.alias("block"), F.xxhash64(
-        k, *[fingerprint[i].bitwiseAND(mask) for i in range(WORDS)]).alias("key")))
-
-
-def _close_keys(fingerprint: Column, radius: int) -> Column:
-    """``block, key`` for each block and for each variant of a block with one other bit."""
-    masks, bits = _masks(radius), _longs([_signed(1 << b) for b in range(64)])
-
-    def other(bit: Column) -> Column:
-        k, word = (bit % 64 % len(masks)).cast("int"), F.floor(bit / 64)
-        changed = [fingerprint[i].bitwiseXOR(F.when(word == i, bits[bit % 64]).otherwise(F.lit(0).cast("long")))
-                   .bitwiseAND(_longs(masks)[k]) for i in range(WORDS)]
-        return F.struct(k.alias("block"), F.xxhash64(k, *changed).alias("key"))
-
-    return F.concat(_keys(fingerprint, radius), F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), other))
+class BlockTables:
+    """The fingerprints asked for, found by blocks of their bits.
 
+    Each block has a table of its own, sorted by the value of its bits, with every
+    fingerprint under its value and all values with one other bit.
+    """
 
-def _first_close_block(a: Column, b: Column, radius: int) -> Column:
-    """The first block in which two fingerprints differ by at most one bit."""
-    differs = lambda mask: sum((F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseAND(mask)) for i in range(WORDS)), F.lit(0))
-    return F.array_position(F.transform(_longs(_masks(radius)), lambda mask: differs(mask) <= 1), True) - 1
+    def __init__(self, prints: np.ndarray, radius: int) -> None:
+        self.prints, self.radius, self.blocks = prints, radius, max(WORDS, radius // 2 + 1)
+        self.tables = []
+        for k, values in enumerate(self._values(prints)):
+            flips = np.append(0, 1 << np.arange(len(range(k, BITS, self.blocks)), dtype=np.uint64)).astype(np.uint64)
+            variants = (values[:, None] ^ flips).ravel()
+            order = np.argsort(variants, kind="stable")
+            self.tables.append((variants[order], order // len(flips)))
+
+    def _values(self, prints: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits of each block as a number; neighbouring bits go to different blocks."""
+        bits = np.unpackbits(np.ascontiguousarray(prints, "<u8").view(np.uint8).reshape(len(prints), -1), axis=1)
+        for k in range(self.blocks):
+            packed = np.packbits(bits[:, k::self.blocks], axis=1, bitorder="little")
+            yield np.pad(packed, ((0, 0), (0, 8 - packed.shape[1]))).view("<u8").ravel()
+
+    def count_near(self, prints: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """How many of ``prints``, each counted ``copies`` times, lie within the radius of each one asked for."""
+        near = np.zeros(len(self.prints), np.int64)
+        if not len(prints):
+            return near
+        found = []
+        for values, (table, owners) in zip(self._values(prints), self.tables):
+            low, high = np.searchsorted(table, values, "left"), np.searchsorted(table, values, "right")
+            sums = np.cumsum(high - low)
+            cuts = np.searchsorted(sums, np.arange(PAIRS, sums[-1], PAIRS))  # so many pairs are compared at once
+            for rows in np.split(np.arange(len(prints)), np.unique(cuts)):
+                sizes = (high - low)[rows]
+                row = np.repeat(rows, sizes)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low[rows], sizes)
+                owner = owners[at]
+                close = np.bitwise_count(prints[row] ^ self.prints[owner]).sum(axis=1) <= self.radius
+                found.append(row[close] * len(self.prints) + owner[close])
+        pairs = np.unique(np.concatenate(found))  # once, in however many blocks they are close
+        np.add.at(near, pairs % len(self.prints), copies[pairs // len(self.prints)])
+        return near
 
 
 def near_counts(queries: DataFrame, prints: DataFrame, print_col: str = "print", radius: int = RADIUS) -> DataFrame:
     """``<print_col>, n_near`` for each different fingerprint of ``queries``.
 
     ``n_near`` counts the rows of ``prints`` at most ``radius`` bits away, equal
-    ones included. Equal fingerprints are searched once, with their number, and a
-    frequent block value is spread over lists of bounded length. A pair that is
-    close in several blocks counts in the first. NULL fingerprints match nothing.
+    ones included; NULL fingerprints match nothing. Every task gets the same group
+    of at most about ``QUERY_PRINTS`` fingerprints and compares its rows with them,
+    so no row of ``prints`` is shuffled and frequent fingerprints gather nowhere.
+    ``prints`` is read once per group and should be stored.
     """
-    fp = F.col("fp")
-    known = prints.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").groupBy("fp").agg(F.count("*").alias("n"))
-    asked = queries.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").distinct()
-    keyed = known.select("fp", "n", F.explode(_keys(fp, radius)).alias("k")).select("fp", "n", "k.key")
-    frequent = F.broadcast(keyed.groupBy("key").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("lists"))
-                           .where("lists > 1"))
-    lists = F.coalesce("lists", F.lit(1))
-    place = lambda number: F.struct("key", number.cast("int").alias("list")).alias("place")
-    members = (keyed.join(frequent, "key", "left").groupBy(place(F.pmod(F.xxhash64("fp"), lists)))
-               .agg(F.collect_list(F.struct("fp", "n")).alias("members")))
-    probes = (asked.select("fp", F.explode(_close_keys(fp, radius)).alias("k")).select("fp", "k.*")
-              .join(frequent, "key", "left").withColumn("list", F.explode(F.sequence(F.lit(0), lists - 1)))
-              .select("fp", "block", place(F.col("list"))))
-    near = F.filter("members", lambda m: (distance(fp, m["fp"]) <= radius)
-                    & (_first_close_block(fp, m["fp"], radius) == F.col("block")))
-    found = probes.join(members, "place").select("fp", F.aggregate(near, F.lit(0).cast("long"), lambda s, m: s + m["n"])
-                                                 .alias("near")).where("near > 0")
+    asked = queries.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL").distinct().checkpoint()
+    rows = prints.select(F.col(print_col).alias("fp")).where("fp IS NOT NULL")
+    groups = -(-asked.count() // QUERY_PRINTS)
+    found = asked.sparkSession.createDataFrame([], "fp array<long>, near long")
+    for group in range(groups):
+        chosen = asked.where(F.pmod(F.xxhash64("fp"), F.lit(groups)) == group).toPandas()["fp"]
+        wanted = _as_words(chosen)
+
+        def count(batches: Iterator[pd.DataFrame], wanted: np.ndarray = wanted) -> Iterator[pd.DataFrame]:
+            tables = BlockTables(wanted, radius)
+            near = np.zeros(len(wanted), np.int64)
+            for batch in batches:
+                near += tables.count_near(*np.unique(_as_words(batch["fp"]), axis=0, return_counts=True))
+            some = near > 0
+            yield pd.DataFrame({"fp": pd.Series(wanted[some].view(np.int64).tolist(), dtype=object), "near": near[some]})
+
+        found = found.unionByName(rows.mapInPandas(count, "fp array<long>, near long"))
     return found.groupBy("fp").agg(F.sum("near").alias("n_near")).withColumnRenamed("fp", print_col)
+
+
+def _as_words(prints: pd.Series) -> np.ndarray:
+    return np.array(prints.tolist(), np.int64).reshape(-1, WORDS).view(np.uint64)

@@ -30,10 +30,11 @@ def test_equal_texts_have_equal_fingerprints(documents):
     assert all(len(p) == 64 for p in prints)
 
 
-@pytest.mark.parametrize("list_rows, radius", [(1024, 7), (4, 7), (1024, 31), (4, 31)])
-def test_search_finds_all_within_the_radius(spark, monkeypatch, list_rows, radius):
-    monkeypatch.setattr(fingerprints, "LIST_ROWS", list_rows)
-    rng = random.Random(list_rows)
+@pytest.mark.parametrize("at_once, pairs, radius", [(8192, 1 << 18, 7), (50, 5, 7), (8192, 1 << 18, 31), (50, 5, 31), (9, 99, 0)])
+def test_search_finds_all_within_the_radius(spark, monkeypatch, at_once, pairs, radius):
+    monkeypatch.setattr(fingerprints, "QUERY_PRINTS", at_once)
+    monkeypatch.setattr(fingerprints, "PAIRS", pairs)
+    rng = random.Random(at_once)
     prints = []
     for _ in range(12):
         base = rng.getrandbits(256)
