@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -50,45 +51,46 @@ def _looks_random(value: str) -> bool:
     return bool(re.search("[0-9]", value) and re.search("[a-z]", value) and re.search("[A-Z]", value))
 
 
-def _near(part: Span, starts: list[int], longest: int, others: list[Span]) -> list[Span]:
-    """The ``others`` (sorted by start, ``starts`` are theirs) at most SCOPE_CHARS from ``part``."""
-    low = bisect_left(starts, part[1] - SCOPE_CHARS - longest)
-    high = bisect_right(starts, part[2] + SCOPE_CHARS)
-    return [x for x in others[low:high] if x[2] >= part[1] - SCOPE_CHARS]
+class _Spans:
+    """Spans by their starts and ends, for questions about their surroundings in logarithmic time."""
+
+    def __init__(self, spans: Iterable[Span]) -> None:
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.ends = sorted(end for _, end in ordered)
+        self.reach = list(accumulate((end for _, end in ordered), max))  # the last end of the spans so far
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether some span has a character in ``start:end``."""
+        at = bisect_left(self.starts, end)
+        return at > 0 and self.reach[at - 1] > start
+
+    def beside(self, start: int, end: int) -> bool:
+        """Whether some span ends shortly before ``start`` or begins shortly after ``end``."""
+        before, after = bisect_left(self.ends, start - SCOPE_CHARS), bisect_left(self.starts, end)
+        return (before < len(self.ends) and self.ends[before] <= start
+                or after < len(self.starts) and self.starts[after] <= end + SCOPE_CHARS)
 
 
 def linked_spans(text: str, single: list[Span]) -> list[Span]:
     """Weak parts that complete a credential; parts inside a ``single`` span aren't repeated."""
-    taken = sorted((start, end) for _, start, end in single)
-    longest_taken = max((end - start for start, end in taken), default=0)
+    taken = _Spans(single)
 
-    def free(m: re.Match[str]) -> bool:
-        at = bisect_left(taken, (m.start() - longest_taken,))
-        while at < len(taken) and taken[at][0] < m.end():
-            if taken[at][1] > m.start():
-                return False
-            at += 1
-        return True
+    def free(kind: str, pattern: re.Pattern[str]) -> list[Span]:
+        return [(kind, m.start(), m.end()) for m in pattern.finditer(text) if not taken.touch(m.start(), m.end())]
 
     secrets = [s for s in single if s[0] != "access"]
-    secrets += [("random", m.start(), m.end()) for m in _RANDOM.finditer(text) if _looks_random(m[0]) and free(m)]
+    secrets += [s for s in free("random", _RANDOM) if _looks_random(text[s[1]:s[2]])]
     if not secrets:
         return []
     identifiers = [s for s in single if s[0] == "access"]
     if ":" in text or "=" in text:
-        identifiers += [("identifier", m.start(), m.end()) for m in _IDENTIFIER.finditer(text) if free(m)]
-    identifiers.sort(key=lambda s: s[1:])
-    starts, longest = [s[1] for s in identifiers], max((s[2] - s[1] for s in identifiers), default=0)
-    found: set[Span] = set()
-    for secret in secrets:
-        partners = [x for x in _near(secret, starts, longest, identifiers) if x[2] <= secret[1] or x[1] >= secret[2]]
-        if partners:
-            found.update((secret, *partners))
+        identifiers += free("identifier", _IDENTIFIER)
+    to_secrets, to_identifiers = _Spans(secrets), _Spans(identifiers)
+    found = [s for s in secrets if to_identifiers.beside(*s[1:])] + [s for s in identifiers if to_secrets.beside(*s[1:])]
     if found and "://" in text:
-        parts = sorted(found, key=lambda s: s[1:])
-        starts, longest = [s[1] for s in parts], max(s[2] - s[1] for s in parts)
-        found.update(e for m in _ENDPOINT.finditer(text) if free(m)
-                     if _near(e := ("endpoint", m.start(), m.end()), starts, longest, parts))
+        parts = _Spans(found)
+        found += [e for e in free("endpoint", _ENDPOINT) if parts.touch(e[1] - SCOPE_CHARS - 1, e[2] + SCOPE_CHARS + 1)]
     return [s for s in found if s[0] in ("identifier", "random", "endpoint")]
 
 
