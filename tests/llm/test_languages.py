@@ -43,3 +43,14 @@ def test_nothing_to_learn_from(documents):
     model = languages.train_languages(documents([(1, "words", None, None)]))
     assert languages.identify_languages(documents([(1, "words", None, None)]), model).first()["lang_pred"] == "und"
     assert languages.identify_languages(documents([]), model).count() == 0
+
+
+def test_copies_of_one_text_do_not_crowd_out_a_language(documents):
+    """Nearly all German rows are copies of one text; more English texts than the sample takes."""
+    some = [(lang, t) for lang, t in texts(3, 400) if lang in ("en", "de")]
+    copies = [("de", "der die und nicht " * 5)] * 3000
+    rows = [(i, t, lang, None) for i, (lang, t) in enumerate(some + copies)]
+    model = languages.train_languages(documents(rows), rows_per_language=50)
+    held = [(i, t, lang, None) for i, (lang, t) in enumerate(texts(4, 200)) if lang in ("en", "de")]
+    got = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(documents(held), model).collect()}
+    assert sum(got[i] == lang for i, _, lang, _ in held) >= 0.97 * len(held)
