@@ -1,22 +1,16 @@
-"""Longest paths through the task dependency graph, computed round by round.
-
-Tasks list their prerequisites (``dependencies`` of the task definitions).
-A task is settled once all its known prerequisites are settled; its value is
-its own weight plus the largest value among them. Chains can be as long as
-the history (each push building on earlier ones), so settling one level per
-Spark round would take as many rounds as the longest chain. Instead tasks are
-cut into buckets of consecutive creation time with a bounded number of tasks,
-each bucket is settled in dependency order inside one task, and settled values
-cross buckets between rounds. Tasks on a cycle, or depending on one, never
-settle and keep a NULL value.
-
-The settled set is checkpointed every round (to the session's checkpoint
-folder), which keeps the plan short and lets a job survive lost executors
-without recomputing earlier rounds.
+"""Longest paths through the task dependency graph.
+
+Tasks list their prerequisites (``dependencies`` of the task definitions). Chains
+can be as long as the history, each push building on earlier ones, so neither one
+Spark round per step nor one task for everything would do. Instead each task group
+is solved by itself, in terms of the few tasks of other groups that it builds on;
+these are then solved in stretches of time, level by level.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,112 +34,94 @@ def dependency_edges(task_defs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-# Most tasks whose longest chains are settled together in one Python task.
-MAX_BUCKET_TASKS = 1_000_000
+# Link tasks that are folded together in one task, about.
+LINKS_AT_ONCE = 10_000
+# From one level to the next, blocks get at least so many times fewer.
+FOLD = 32
 
-_SETTLED = "id string, value double, hops int"
+_FOLDED = "id string, when double, base double, deps array<string>, adds array<double>"
 
 
-def _settle_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Settle what can be settled of one bucket (a small per-bucket helper).
+def fold_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Express the depths of a block's tasks by the depths of tasks outside it.
 
-    Rows are edges ``(id, w, dep, dep_local, dep_value, dep_hops)`` of the
-    bucket's unsettled tasks. A dependency is either settled (value known),
-    unsettled in this bucket (``dep_local``), or unsettled elsewhere (blocks).
-    Tasks are settled in dependency order (Kahn's algorithm); what stays
-    blocked, including local cycles, waits for a later round.
+    A row says that the depth of ``id`` is at least ``base`` and at least ``adds[k]``
+    more than that of ``deps[k]``; in the result, no ``deps`` are in the block. Tasks
+    on or above a cycle in the block get an infinite ``base``.
     """
-    weight, waiting, parents, known = {}, {}, {}, {}
-    blocked = set()
-    for r in pdf.itertuples(index=False):
-        weight[r.id] = r.w
-        known.setdefault(r.id, (None, None))
-        if r.dep_value == r.dep_value and r.dep_value is not None:
-            best, bh = known[r.id]
-            if best is None or r.dep_value > best or (r.dep_value == best and r.dep_hops > bh):
-                known[r.id] = (r.dep_value, int(r.dep_hops))
-        elif r.dep_local:
-            waiting[r.id] = waiting.get(r.id, 0) + 1
-            parents.setdefault(r.dep, []).append(r.id)
-        else:
-            blocked.add(r.id)
-    ready = [t for t in weight if waiting.get(t, 0) == 0 and t not in blocked]
-    out = []
+    base = dict(zip(rows["id"], rows["base"]))
+    links = {i: dict(zip(deps, adds)) for i, deps, adds in zip(rows["id"], rows["deps"], rows["adds"])}
+    children: dict[str, list[str]] = {}
+    for i, found in links.items():
+        for dep in found.keys() & base.keys():
+            children.setdefault(dep, []).append(i)
+    left = {i: len(found.keys() & base.keys()) for i, found in links.items()}
+    ready, done = [i for i, n in left.items() if not n], {}
     while ready:
-        t = ready.pop()
-        best, bh = known[t]
-        value, hops = weight[t] + best, bh + 1
-        out.append((t, value, hops))
-        for child in parents.get(t, ()):
-            cb, ch = known[child]
-            if cb is None or value > cb or (value == cb and hops > ch):
-                known[child] = (value, hops)
-            waiting[child] -= 1
-            if waiting[child] == 0 and child not in blocked:
+        i = ready.pop()
+        least, outside = base[i], {}
+        for dep, add in links[i].items():
+            below, reached = done.get(dep, (-math.inf, {dep: 0.0}))
+            least = max(least, below + add)
+            for other, more in reached.items():
+                outside[other] = max(outside.get(other, 0.0), more + add)
+        done[i] = least, outside
+        for child in children.get(i, ()):
+            left[child] -= 1
+            if not left[child]:
                 ready.append(child)
-    return pd.DataFrame(out, columns=["id", "value", "hops"])
-
-
-def _buckets(nodes: DataFrame, order: str, max_bucket: int) -> DataFrame:
-    """Assign each node a bucket of consecutive ``order`` values, at most about ``max_bucket`` per bucket."""
-    n = nodes.count()
-    parts = max(1, -(-n // max_bucket))
-    if parts == 1:
-        return nodes.withColumn("bucket", F.lit(0))
-    key = F.col(order).cast("double")
-    cuts = nodes.select(key.alias("k")).approxQuantile("k", [i / parts for i in range(1, parts)], 0.001)
-    bucket = sum((F.when(key >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
-    return nodes.withColumn("bucket", bucket)
-
-
-def longest_paths(nodes: DataFrame, edges: DataFrame, weight: str, order: str,
-                  max_bucket: int = MAX_BUCKET_TASKS) -> DataFrame:
-    """Per node: ``value`` (its weight plus the largest value among its prerequisites),
-    ``hops`` (tasks on that best chain) and ``known_deps``; NULL on or above a cycle.
-
-    ``nodes`` has ``id``, the ``weight`` column and an ``order`` column
-    (dependencies usually point to earlier values, e.g. creation time);
-    ``edges`` has ``id, dep``. Nodes are cut into buckets of consecutive
-    ``order`` values, at most ``max_bucket`` each. Every round settles, per
-    bucket in one task, all nodes whose prerequisites are settled or settle in
-    the same bucket; values cross buckets between rounds. When prerequisites
-    point to earlier buckets the rounds are at most the number of buckets,
-    whatever the chain length. The settled set is checkpointed every round.
+    folded = [done.get(i, (math.inf, {})) for i in rows["id"]]
+    return pd.DataFrame({"id": rows["id"], "when": rows["when"], "base": [least for least, _ in folded],
+                         "deps": [list(outside) for _, outside in folded],
+                         "adds": [list(outside.values()) for _, outside in folded]})
+
+
+def depths(tasks: DataFrame) -> DataFrame:
+    """``id, depth`` of tasks with ``id, block, when`` and their known prerequisites ``deps``; infinite on or above a cycle.
+
+    Each block is folded on its own first. Only tasks that other blocks build on go
+    to the next level, where blocks are stretches of time ``when``, longer from level
+    to level, until one is left and its depths are known. These settle the level
+    below, and so on down to all tasks. The levels grow with the logarithm of the
+    history, however long its chains are, and each is checkpointed.
     """
-    work_dir(nodes.sparkSession)
-    n_known = edges.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("known_deps"))
-    state = (_buckets(nodes.select("id", F.col(weight).cast("double").alias("w"), order), order, max_bucket)
-             .join(n_known, "id", "left").withColumn("known_deps", F.coalesce("known_deps", F.lit(0))))
-    state = state.checkpoint()
-    settled = state.where(F.col("known_deps") == 0).select(
-        "id", F.col("w").alias("value"), F.lit(1).alias("hops")).checkpoint()
-    info = state.select("id", "w", "bucket")
-    dep_bucket = state.select(F.col("id").alias("dep"), F.col("bucket").alias("dep_bucket"))
+    level = tasks.select("id", "when", "block", F.lit(0.0).alias("base"), "deps",
+                         F.transform("deps", lambda _: F.lit(1.0)).alias("adds"))
+    levels, blocks = [], None
     while True:
-        waiting = info.join(settled.select("id"), "id", "left_anti")
-        rows = (edges.join(waiting, "id")
-                .join(dep_bucket, "dep")
-                .join(settled.select(F.col("id").alias("dep"), F.col("value").alias("dep_value"),
-                                     F.col("hops").alias("dep_hops")), "dep", "left")
-                .select("id", "w", "bucket", "dep", (F.col("dep_bucket") == F.col("bucket")).alias("dep_local"),
-                        "dep_value", "dep_hops"))
-        new = rows.groupBy("bucket").applyInPandas(
-            lambda pdf: _settle_bucket(pdf.drop(columns=["bucket"])), _SETTLED).checkpoint()
-        if new.isEmpty():
+        levels.append(level.groupBy("block").applyInPandas(fold_block, _FOLDED).checkpoint())
+        if blocks == 1:
+            break
+        asked = levels[-1].select(F.explode("deps").alias("id")).distinct()
+        links = levels[-1].join(asked, "id", "left_semi")
+        count, first, last = links.agg(F.count(F.lit(1)), F.min("when"), F.max("when")).first()
+        if not count:
             break
-        settled = settled.unionByName(new).checkpoint()
-    return (state.select("id", "known_deps").join(settled, "id", "left")
-            .select("id", "value", "hops", "known_deps"))
+        blocks = min(-(-count // LINKS_AT_ONCE), -(-blocks // FOLD) if blocks else count)
+        stretch = (last - first) / blocks or 1.0
+        level = links.withColumn("block", F.least(F.floor((F.col("when") - first) / stretch), F.lit(blocks - 1)))
+    known = levels.pop().select("id", F.col("base").alias("depth"))
+    for folded in reversed(levels):
+        link = F.explode(F.arrays_zip("deps", "adds")).alias("link")
+        reached = (folded.select("id", link).join(known.select(F.col("id").alias("dep"), "depth"), F.col("link.deps") == F.col("dep"))
+                   .groupBy("id").agg(F.max(F.col("depth") + F.col("link.adds")).alias("reached")))
+        known = folded.join(reached, "id", "left").select("id", F.greatest("base", "reached").alias("depth"))
+    return known
 
 
 def dependency_depth(task_defs: DataFrame) -> DataFrame:
-    """Depth of each task: 0 without known prerequisites, else 1 + the deepest prerequisite."""
+    """Depth of each task: 0 without known prerequisites, else 1 + the deepest prerequisite; NULL on or above a cycle."""
+    work_dir(task_defs.sparkSession)
     nodes, edges = dependency_edges(task_defs)
-    paths = longest_paths(nodes.withColumn("one", F.lit(1)), edges, "one", "created")
-    return (nodes.join(paths, "id")
+    tasks = (nodes.join(edges.groupBy("id").agg(F.collect_list("dep").alias("deps")), "id", "left")
+             .withColumn("deps", F.coalesce("deps", F.array().cast("array<string>")))).checkpoint()
+    block = F.coalesce(F.concat(F.lit("group "), "group"), F.concat(F.lit("task "), "id"))
+    found = depths(tasks.select("id", block.alias("block"), F.coalesce(F.col("created").cast("double"), F.lit(0.0)).alias("when"),
+                                "deps"))
+    return (tasks.join(found, "id")
             .select(F.col("id").alias("task_id"), F.col("group").alias("task_group_id"),
-                    (F.col("value") - 1).cast("int").alias("depth"),
-                    F.col("known_deps").cast("int").alias("known_deps"), "missing_deps"))
+                    F.when(F.col("depth") < math.inf, F.col("depth")).cast("int").alias("depth"),
+                    F.size("deps").alias("known_deps"), "missing_deps"))
 
 
 def paths_in_groups(nodes: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import datetime as dt
 import os
+import random
 import sys
 import threading
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.operators import graph
 
@@ -41,16 +41,31 @@ def _brute_depths(rows):
     return result
 
 
-@pytest.mark.parametrize("folder,max_bucket", [("sf0.01", 1_000_000), ("odd", 1_000_000), ("sf0.01", 150)])
-def test_depth_matches_brute_force(spark, data_root, folder, max_bucket, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_BUCKET_TASKS", max_bucket)
+@pytest.mark.parametrize("folder,at_once", [("sf0.01", 10_000), ("odd", 10_000), ("sf0.01", 3), ("sf0.1", 20)])
+def test_depth_matches_brute_force(spark, data_root, folder, at_once, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_AT_ONCE", at_once)
+    monkeypatch.setattr(graph, "FOLD", 2)
     path = os.path.join(data_root, folder, "task_defs.parquet")
     defs = spark.read.parquet(path)
     want = _brute_depths([r.asDict() for r in defs.select("taskId", "dependencies").collect()])
-    nodes, edges = graph.dependency_edges(defs)
-    paths = graph.longest_paths(nodes.withColumn("one", F.lit(1)), edges, "one", "created", max_bucket)
-    got = {r["id"]: (None if r["value"] is None else int(r["value"]) - 1) for r in paths.collect()}
-    assert got == want
+    assert {r["task_id"]: r["depth"] for r in graph.dependency_depth(defs).collect()} == want
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_links_in_any_direction(spark, seed, monkeypatch):
+    """Made-up tasks whose prerequisites may be newer and in any group, with cycles across groups."""
+    monkeypatch.setattr(graph, "LINKS_AT_ONCE", 5)
+    monkeypatch.setattr(graph, "FOLD", 3)
+    rng, t0 = random.Random(seed), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    order = rng.sample(range(200), 200)
+    rows = [(f"t{i}", rng.choice([None, *(f"g{k}" for k in range(30))]), t0 + dt.timedelta(minutes=i // 2),
+             [f"t{order[rng.randrange(place)]}" for _ in range(rng.randrange(4))] if place else None)
+            for place, i in enumerate(order)]
+    rows += [("x", "g1", t0, ["y", "t5"]), ("y", "g2", None, ["x"]), ("z", "g3", t0, ["y"]), ("w", "g4", t0, ["t7"])]
+    defs = spark.createDataFrame(rows, "taskId string, taskGroupId string, created timestamp, dependencies array<string>")
+    want = _brute_depths([{"taskId": r[0], "dependencies": r[3]} for r in rows])
+    assert {r["task_id"]: r["depth"] for r in graph.dependency_depth(defs).collect()} == want
+    assert want["x"] is want["z"] is None and max(d for d in want.values() if d is not None) > 5
 
 
 def test_cycles_and_missing_deps(spark):
@@ -80,9 +95,8 @@ def test_critical_path_small_graph(spark):
     assert (row["critical_path_ms"], row["tasks_on_path"], row["end_task_id"]) == (17000, 3, "w")
 
 
-@pytest.mark.parametrize("folder,max_bucket", [("sf0.01", 1_000_000), ("odd", 1_000_000), ("sf0.01", 150)])
-def test_group_depth_matches_brute_force(spark, data_root, folder, max_bucket, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_BUCKET_TASKS", max_bucket)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_group_depth_matches_brute_force(spark, data_root, folder):
     defs = spark.read.parquet(os.path.join(data_root, folder, "task_defs.parquet"))
     rows = [r.asDict() for r in defs.select("taskId", "taskGroupId", "dependencies").collect()]
     group = {r["taskId"]: r["taskGroupId"] for r in rows}
