@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.covers import greedy_cover
+
 LEAST_PUSHES = 2
 _NUMBERING_PARTS = 64  # pushes are numbered within so many parts, each sorted by a task of its own
 
@@ -63,34 +63,6 @@ def failing_together(verdicts: DataFrame) -> DataFrame:
 
 
 def failure_screen(verdicts: DataFrame) -> DataFrame:
-    """Per ``project``, labels picked one by one: always the one that fails in most broken task groups not yet caught.
-
-    A label goes before another if it fails in more groups that are still open, or
-    in as many and comes first by name. One that goes before all labels it shares an
-    open group with will be picked with just these groups, whatever else is picked
-    meanwhile. So each round picks all such labels at once, closes their groups and
-    checkpoints the rest; sorting the picks gives the order of picking one by one.
-    """
-    key = F.struct("project", "label").alias("pick")
-    group = F.struct("project", "task_group_id").alias("group")
-    open_fails = verdicts.where("failed").select(key, group).checkpoint()
-    picked = []
-    while not open_fails.isEmpty():
-        gains = open_fails.groupBy("pick").agg(F.count(F.lit(1)).alias("gain"))
-        ranked = open_fails.join(gains, "pick").select("group", F.struct((-F.col("gain")).alias("less"), "pick").alias("rank"))
-        first = ranked.groupBy("group").agg(F.min("rank").alias("first"))
-        # A label is picked if it is first in all its open groups.
-        chosen = (first.groupBy("first").agg(F.count(F.lit(1)).alias("groups")).where("groups = -first.less")
-                  .select("first.pick", F.col("groups").alias("newly_caught"))).checkpoint()
-        closed = open_fails.join(chosen, "pick", "left_semi").select("group").distinct()
-        open_fails = open_fails.join(closed, "group", "left_anti").checkpoint()
-        picked.append(chosen)
-    if not picked:
-        return verdicts.sparkSession.createDataFrame(
-            [], "project string, rank int, label string, newly_caught long, caught_share double")
-    project = Window.partitionBy("project")
-    order = project.orderBy(F.desc("newly_caught"), "label")
-    return (reduce(DataFrame.unionByName, picked).select("pick.project", "pick.label", "newly_caught")
-            .select("project", F.row_number().over(order).alias("rank"), "label", "newly_caught",
-                    (F.sum("newly_caught").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                     / F.sum("newly_caught").over(project)).alias("caught_share")))
+    """Per ``project``, labels picked one by one: always the one that fails in most broken task groups not yet caught."""
+    picks = greedy_cover(verdicts.where("failed"), "project", "label", "task_group_id")
+    return picks.withColumnsRenamed({"newly_covered": "newly_caught", "covered_share": "caught_share"})

@@ -37,28 +37,32 @@ def failure_examples(runs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def failure_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in FEATURES]
+    idx = StringIndexer(inputCols=list(FEATURES), outputCols=[f"{c}_idx" for c in FEATURES], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in FEATURES], outputCols=[f"{c}_vec" for c in FEATURES],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
-def run_failure_model(runs: DataFrame, tasks: DataFrame, cutoff) -> tuple[DataFrame, float]:
+def run_failure_model(runs: DataFrame, tasks: DataFrame, cutoff) -> DataFrame:
     """Fit on runs scheduled before ``cutoff``; score later runs.
 
-    Returns the scored runs (``task_id, run_id, failed, failure_probability,
-    predicted_failure``) and the area under the ROC curve on them.
+    Returns ``task_id, run_id, failed, failure_probability, predicted_failure``. The
+    examples are stored once, since fitting reads them many times.
     """
-    examples = failure_examples(runs, tasks)
+    examples = failure_examples(runs, tasks).checkpoint()
     at = F.lit(as_instant(cutoff))
     train = examples.where(F.col("scheduled") < at)
     test = examples.where(F.col("scheduled") >= at)
     model = failure_pipeline().fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    out = scored.select("task_id", "run_id", F.col("label").cast("boolean").alias("failed"),
-                        vector_to_array("probability")[1].alias("failure_probability"),
-                        (F.col("prediction") == 1.0).alias("predicted_failure"))
-    return out, auc
+    return scored.select("task_id", "run_id", F.col("label").cast("boolean").alias("failed"),
+                         vector_to_array("probability")[1].alias("failure_probability"),
+                         (F.col("prediction") == 1.0).alias("predicted_failure"))
+
+
+def ranking_quality(scored: DataFrame) -> float:
+    """Area under the ROC curve of runs scored by ``run_failure_model``."""
+    rows = scored.select("failure_probability", F.col("failed").cast("double").alias("label"))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="failure_probability").evaluate(rows)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import pool_or_unknown, task_suite
-from fleetlens.operators.tasks import as_date, distinct_tasks
+from fleetlens.functions.labels import MONEY, money_sum, pool_or_unknown, task_suite, whole_ms
+from fleetlens.operators.tasks import as_date, by_task, distinct_tasks
 
 RESOLVING_INDEX = "linux64-opt"
 OTHER_POOLS = "(all other pools)"
@@ -194,3 +194,35 @@ def regression_ranges(push_index: DataFrame, tasks: DataFrame, runs: DataFrame)
             .agg(F.min("push").alias("first"), F.max("push").alias("last"), F.count(F.lit(1)).alias("failed_pushes"))
             .select("project", "label", "last_pass", F.col("first.push_time").alias("first_fail"),
                     F.col("last.push_time").alias("last_fail"), "next_pass", "failed_pushes"))
+
+
+def push_report(push_index: DataFrame, tasks: DataFrame, runs: DataFrame, run_costs: DataFrame) -> DataFrame:
+    """One row per resolved push over all tasks of its group, their runs and run costs.
+
+    Runs and costs are first gathered per task, so the three tables are each
+    shuffled once, by ``task_id``. ``turnaround_ms`` is NULL while runs are open.
+    """
+    queue = whole_ms("scheduled", "started").alias("queue_ms")
+    count = lambda condition: F.size(F.filter("runs", condition))
+    has = lambda state: F.coalesce(F.exists("runs", lambda r: r["state"] == state), F.lit(False))
+    per_task = (by_task(tasks, "task", "task_group_id")
+                .join(by_task(runs, "runs", "run_id", "state", "scheduled", "resolved", queue), "task_id", "left")
+                .join(by_task(run_costs, "costs", "run_id", "run_cost"), "task_id", "left")
+                .select(F.get("task", F.lit(0))["task_group_id"].alias("task_group_id"),
+                        F.coalesce(F.array_size("runs"), F.lit(0)).alias("runs"), has("completed").alias("passed"),
+                        has("failed").alias("failed"),
+                        F.when(F.col("runs").isNull(), 0).otherwise(count(lambda r: r["state"].isin("running", "pending")))
+                        .alias("open_runs"),
+                        F.array_min("runs.scheduled").alias("first"), F.array_max("runs.resolved").alias("last"),
+                        F.aggregate("runs", F.lit(0).cast("long"), lambda s, r: s + F.coalesce(r["queue_ms"], F.lit(0)))
+                        .alias("queue_ms"),
+                        F.aggregate(F.filter("costs", lambda c: c["run_cost"].isNotNull()), F.lit(0).cast(MONEY),
+                                    lambda s, c: (s + c["run_cost"].cast(MONEY)).cast(MONEY),
+                                    lambda s: F.when(F.exists("costs", lambda c: c["run_cost"].isNotNull()), s)).alias("cost")))
+    groups = (per_task.groupBy("task_group_id")
+              .agg(F.count(F.lit(1)).alias("tasks"), F.sum("runs").alias("runs"), F.count_if("passed").alias("passed_tasks"),
+                   F.count_if(F.col("failed") & ~F.col("passed")).alias("failed_tasks"), F.sum("open_runs").alias("open_runs"),
+                   F.when(F.sum("open_runs") == 0, whole_ms(F.min("first"), F.max("last"))).alias("turnaround_ms"),
+                   F.coalesce(F.sum("queue_ms"), F.lit(0)).alias("queue_ms"), money_sum("cost").alias("run_cost")))
+    return (push_task_groups(push_index, tasks).select("push_date", "push_time", "task_group_id").join(groups, "task_group_id")
+            .select("push_date", "push_time", *groups.columns))

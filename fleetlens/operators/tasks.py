@@ -66,6 +66,15 @@ def distinct_runs(runs: DataFrame, *cols) -> DataFrame:
     return distinct_rows(runs.select(*cols) if cols else runs, "task_runs")
 
 
+def by_task(rows: DataFrame, name: str, *cols) -> DataFrame:
+    """One row per task with the distinct values of ``cols`` as an array ``name`` of structs.
+
+    Copies combine before the shuffle, and rows dealt by ``task_id`` alone stay
+    where they are for joins on it. A task has few runs, so the arrays are short.
+    """
+    return rows.groupBy("task_id").agg(F.collect_set(F.struct(*cols)).alias(name))
+
+
 def pool_runs(runs: DataFrame, tasks: DataFrame, pool: str | None, start, end,
               margin_days: int = 1) -> DataFrame:
     """Runs of one worker pool scheduled in ``[start 00:00, end 00:00)`` UTC.
@@ -181,11 +190,13 @@ def task_group_cost(tasks: DataFrame, run_costs: DataFrame, start_date, user_ema
 
 def run_cost_detail(runs: DataFrame, run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every distinct run with its pool, state, run time and cost (NULL when unknown)."""
-    r = distinct_runs(runs, "task_id", "run_id", "state", whole_ms("started", "resolved").alias("run_ms"))
-    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
-    c = distinct_rows(run_costs, "run_costs").select("task_id", "run_id", "run_cost")
-    return (r.join(t, "task_id", "left").join(c, ["task_id", "run_id"], "left")
-            .select("task_id", "run_id", "pool", "state", "run_ms", "run_cost"))
+    r = by_task(runs, "runs", "run_id", "state", whole_ms("started", "resolved").alias("run_ms"))
+    t = by_task(tasks, "task", F.col("task_queue_id").alias("pool"))
+    c = by_task(run_costs, "costs", "run_id", "run_cost")
+    cost = F.get(F.filter("costs", lambda c: c["run_id"] == F.col("run.run_id")), F.lit(0))["run_cost"]
+    return (r.join(t, "task_id", "left").join(c, "task_id", "left")
+            .select("task_id", F.get("task", F.lit(0))["pool"].alias("pool"), "costs", F.explode("runs").alias("run"))
+            .select("task_id", "run.run_id", "pool", "run.state", "run.run_ms", cost.alias("run_cost")))
 
 
 def _array_size(c: str) -> Column:
@@ -260,23 +271,24 @@ def recent_tasks(task_defs: DataFrame, tasks: DataFrame, as_of, days: int = 7,
 def retry_summary(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per pool and task day: tasks, tasks with more than one run, runs, and
     the ``reason_created`` counts of reruns (``run_id > 0``)."""
-    t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"),
-                                     F.col("submission_date").alias("day"))
-    r = distinct_runs(runs, "task_id", "run_id", "reason_created").join(t, "task_id")
-    per_task = (r.groupBy("pool", "day", "task_id").agg(F.count(F.lit(1)).alias("n_runs"))
-                .groupBy("pool", "day")
-                .agg(F.count(F.lit(1)).alias("tasks"),
-                     F.count_if(F.col("n_runs") > 1).alias("tasks_retried"),
-                     F.sum("n_runs").alias("runs")))
-    reasons = (r.where(F.col("run_id") > 0).groupBy("pool", "day", "reason_created")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("pool", "day")
-               .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("reason_created", "n"))))
-                    .alias("retry_reasons")))
-    return (join_null_safe(per_task, reasons, ["pool", "day"], "left")
-            .select("pool", "day", "tasks", "tasks_retried", "runs",
-                    F.coalesce("retry_reasons", F.create_map().cast("map<string,bigint>"))
-                    .alias("retry_reasons")))
+    t = by_task(tasks, "task", F.col("task_queue_id").alias("pool"), F.col("submission_date").alias("day"))
+    r = by_task(runs, "runs", "run_id", "reason_created").join(t, "task_id")
+    # One row for the task itself, without a reason, and one for each rerun.
+    n_runs = F.size("runs")
+    task = F.struct(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("tasks"),
+                    (n_runs > 1).cast("int").alias("retried"), n_runs.alias("runs"))
+    rerun = lambda run: F.struct(run["reason_created"].alias("reason"), F.lit(0).alias("tasks"), F.lit(0).alias("retried"),
+                                 F.lit(0).alias("runs"))
+    reruns = F.transform(F.filter("runs", lambda run: run["run_id"] > 0), rerun)
+    kind = "array<struct<reason string, tasks int, retried int, runs int>>"
+    per_reason = (r.select(F.inline("task"), F.concat(F.array(task).cast(kind), reruns.cast(kind)).alias("rows")).select("pool", "day", F.inline("rows"))
+                  .groupBy("pool", "day", "reason")
+                  .agg(F.sum("tasks").alias("tasks"), F.sum("retried").alias("retried"), F.sum("runs").alias("runs"),
+                       F.count(F.lit(1)).alias("n")))
+    reason = F.when(F.col("reason").isNotNull(), F.struct("reason", "n"))
+    return (per_reason.groupBy("pool", "day")
+            .agg(F.sum("tasks").alias("tasks"), F.sum("retried").alias("tasks_retried"), F.sum("runs").alias("runs"),
+                 F.map_from_entries(F.array_sort(F.collect_list(reason))).alias("retry_reasons")))
 
 
 def intermittent_by_suite(runs: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -307,20 +319,15 @@ def suite_run_cost(run_costs: DataFrame, tasks: DataFrame) -> DataFrame:
 def pool_workers(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Runs and distinct workers per (pool, run filing day).
 
-    Distinct workers are counted in two aggregation steps (distinct
-    ``(pool, day, worker)`` first, then a count), each with map-side
-    combining, so the count is exact and no group is ever held whole in one
-    task; the exact count satisfies any approximate-count error bound.
+    Runs are counted per worker first, then runs and workers per pool and day,
+    each with map-side combining, so the count is exact and no group is ever held
+    whole in one task; the exact count satisfies any approximate-count error bound.
     """
     t = distinct_tasks(tasks, "task_id", F.col("task_queue_id").alias("pool"))
     r = distinct_runs(runs, "task_id", "run_id", F.col("submission_date").alias("day"),
                                    "worker_group", "worker_id").join(t, "task_id")
-    run_counts = r.groupBy("pool", "day").agg(F.count(F.lit(1)).alias("runs"))
-    workers = (r.where(F.col("worker_id").isNotNull())
-               .select("pool", "day", "worker_group", "worker_id").distinct()
-               .groupBy("pool", "day").agg(F.count(F.lit(1)).alias("approx_workers")))
-    return (join_null_safe(run_counts, workers, ["pool", "day"], "left")
-            .select("pool", "day", "runs", F.coalesce("approx_workers", F.lit(0)).alias("approx_workers")))
+    return (r.groupBy("pool", "day", "worker_group", "worker_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("pool", "day").agg(F.sum("n").alias("runs"), F.count("worker_id").alias("approx_workers")))
 
 
 def frequent_failing_labels(runs: DataFrame, tasks: DataFrame, k: int = 100) -> DataFrame:

@@ -79,12 +79,16 @@ def windows_sample(client_days: DataFrame, build_groups: DataFrame) -> DataFrame
     return range_join(rows, "build_number", build_groups, "min_build", "max_build")
 
 
-def windows_version_distribution(client_days: DataFrame, build_groups: DataFrame, as_of) -> DataFrame:
-    """Estimated Windows clients per build group over the 28 days before ``as_of``."""
+def recent_windows_sample(client_days: DataFrame, build_groups: DataFrame, as_of) -> DataFrame:
+    """The sampled Windows clients of the 28 days before ``as_of`` in their build groups."""
     end = as_date(as_of) - dt.timedelta(days=1)
     start = as_date(as_of) - dt.timedelta(days=MAU_DAYS)
-    grouped = windows_sample(_between(client_days, start, end), build_groups)
-    return (_distinct_clients(grouped, ["build_group"], "clients")
+    return windows_sample(_between(client_days, start, end), build_groups)
+
+
+def windows_version_distribution(client_days: DataFrame, build_groups: DataFrame, as_of) -> DataFrame:
+    """Estimated Windows clients per build group over the 28 days before ``as_of``."""
+    return (_distinct_clients(recent_windows_sample(client_days, build_groups, as_of), ["build_group"], "clients")
             .withColumn("estimated_clients", F.col("clients") * SAMPLE_SCALE))
 
 

@@ -109,6 +109,7 @@ def _parse_batches(batches):
 def config_files(source_files: DataFrame, root: str = CONFIG_ROOT) -> DataFrame:
     """The YAML configuration files of each revision, labelled by document kind."""
     p = F.col("path")
+    source_files = source_files.where(p.startswith(f"{root}/") & p.endswith(".yml"))  # plain conditions reach the scan
     doc = (F.when(p == f"{root}/test-platforms.yml", "platforms")
            .when(p == f"{root}/test-sets.yml", "sets")
            .when(p == f"{root}/variants.yml", "variants")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import cost_levels
+from fleetlens.operators import cost_levels, cost_shares
 from fleetlens.operators import costs as ops
 from fleetlens.session import work_dir
 from fleetlens.sources.tables import load
@@ -43,6 +43,13 @@ def daily_cost_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_cost_per_subscription(ops.latest_exports(rows, keep_tags=False))
 
 
+def project_cost_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pool's daily bill shared among the projects by the running time of their runs."""
+    rows = ops.latest_exports(load(spark, base_dir, "cost_usage").where("cost_type = 'ActualCost'"), keep_tags=False)
+    usage = cost_shares.running_time(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"))
+    return cost_shares.project_cost_share(ops.daily_cost_by_pool(rows), usage)
+
+
 def pool_cost_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lasting levels in each pool's daily cost, to show when it shifted for good."""
     return cost_levels.pool_cost_levels(daily_cost_by_subscription(spark, base_dir))
@@ -257,3 +264,17 @@ SELECT coalesce(c.pool, t.pool) AS pool, coalesce(c.day, t.day) AS day, coalesce
        CASE WHEN coalesce(t.tasks, 0) > 0 THEN coalesce(c.cost, 0.0) / t.tasks END AS cost_per_task
 FROM c FULL JOIN t ON c.pool = t.pool AND c.day = t.day
 """
+
+PROJECT_COST_SHARE_SQL = _rows_sql("ActualCost", None, None, None) + f""",
+b AS (SELECT pool, usage_date AS day, {_money('cost')} AS cost FROM rows GROUP BY ALL),
+t AS (SELECT DISTINCT task_id, task_queue_id AS pool, tags.project AS project FROM ci_tasks),
+r AS (SELECT DISTINCT task_id, run_id, epoch_us(started) AS started, epoch_us(resolved) AS resolved FROM task_runs
+      WHERE started < resolved),
+d AS (SELECT *, unnest(range(started // 86400000000, resolved // 86400000000 + 1)) AS n FROM r JOIN t USING (task_id)),
+u AS (SELECT pool, DATE '1970-01-01' + n::INTEGER AS day, project,
+             sum(least(resolved, (n + 1) * 86400000000) - greatest(started, n * 86400000000)) AS micros
+      FROM d GROUP BY ALL HAVING micros > 0)
+SELECT pool, day, project, coalesce(micros / 1e6, 0) AS running_seconds,
+       cost * coalesce(micros / sum(micros) OVER (PARTITION BY pool, day), 1) AS cost
+FROM b LEFT JOIN u USING (pool, day)
+"""

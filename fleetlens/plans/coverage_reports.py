@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import coverage as cov
 from fleetlens.operators import manifests as man
 from fleetlens.operators import skip_logic, tiers
+from fleetlens.operators.covers import greedy_cover
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import load, table_path
 
 
@@ -259,6 +261,14 @@ def platform_skips(spark: SparkSession, base_dir: str) -> DataFrame:
     return skip_logic.platform_skips(c.conditions, c.platforms)
 
 
+def tier1_platform_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Few platforms on which every suite that is tier 1 anywhere is tier 1, each adding most of the suites still missing."""
+    work_dir(spark)
+    cells = Checkouts.load(spark, base_dir).matrix.where("tier = 1")
+    picks = greedy_cover(cells, "revision", "platform", "suite")
+    return picks.withColumnsRenamed({"newly_covered": "suites_added", "covered_share": "suite_share"})
+
+
 TIER1_PLATFORMS_SQL = r"""
 WITH f AS (SELECT DISTINCT revision, content FROM source_files WHERE path = 'ci/transforms/test/other.py'),
 b AS (SELECT revision,

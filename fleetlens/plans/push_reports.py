@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import costs
 from fleetlens.operators import pushes as ops
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import load
 
 
@@ -66,12 +67,19 @@ def cost_volume_review(spark: SparkSession, base_dir: str, subscription: str | N
                        start: str = "2026-01-01", end: str = "2026-03-31", n: int = 25,
                        task_group_a: str | None = None, task_group_b: str | None = None) -> DataFrame:
     """Monthly review: top cost movers beside the change in their task counts between two pushes."""
+    work_dir(spark)
     rows = costs.cost_rows(load(spark, base_dir, "cost_usage"), subscription, start, end)
-    movers = costs.top_cost_movers(rows, n)
+    movers = costs.top_cost_movers(costs.pool_days(rows).checkpoint(), n)
     changes = compare_pushes(spark, base_dir, task_group_a, task_group_b)
     return ops.cost_volume_review(movers, changes)
 
 
+def push_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every resolved push on one line: when its results were in, what failed, how long runs queued, what they cost."""
+    return ops.push_report(load(spark, base_dir, "push_index"), load(spark, base_dir, "ci_tasks"),
+                           load(spark, base_dir, "task_runs"), load(spark, base_dir, "run_costs"))
+
+
 _PUSHES = """
 WITH p AS (SELECT DISTINCT push_date, push_time FROM push_index WHERE push_time <> 'latest'),
 ix AS (SELECT DISTINCT push_date, push_time, task_id FROM push_index
@@ -160,3 +168,21 @@ SELECT project, label, split_part(last_pass, ' ', 2) AS last_pass, split_part(mi
        count(*) AS failed_pushes
 FROM s GROUP BY project, label, s.last_pass, s.next_pass
 """
+
+PUSH_REPORT_SQL = _PUSHES + """,
+r AS (SELECT DISTINCT task_id, run_id, state, scheduled, started, resolved FROM task_runs),
+rt AS (SELECT task_id, count(*) AS runs, bool_or(state = 'completed') AS passed, bool_or(state = 'failed') AS failed,
+              count(*) FILTER (state IN ('running', 'pending')) AS open_runs, min(scheduled) AS first, max(resolved) AS last,
+              coalesce(sum((epoch_us(started) - epoch_us(scheduled)) // 1000), 0) AS queue_ms
+       FROM r GROUP BY task_id),
+c AS (SELECT task_id, sum(CAST(run_cost AS DECIMAL(38,12))) AS cost
+      FROM (SELECT DISTINCT task_id, run_id, run_cost FROM run_costs) GROUP BY task_id),
+gr AS (SELECT task_group_id, count(*) AS tasks, coalesce(sum(runs), 0)::BIGINT AS runs,
+              count(*) FILTER (passed) AS passed_tasks, count(*) FILTER (failed AND NOT passed) AS failed_tasks,
+              coalesce(sum(open_runs), 0)::BIGINT AS open_runs,
+              CASE WHEN coalesce(sum(open_runs), 0) = 0 THEN (epoch_us(max(last)) - epoch_us(min(first))) // 1000 END
+                AS turnaround_ms,
+              coalesce(sum(queue_ms), 0)::BIGINT AS queue_ms, CAST(sum(cost) AS DOUBLE) AS run_cost
+       FROM g LEFT JOIN rt USING (task_id) LEFT JOIN c USING (task_id) GROUP BY task_group_id)
+SELECT push_date, push_time, gr.* FROM ptg JOIN gr USING (task_group_id)
+"""

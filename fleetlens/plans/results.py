@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import costs, models
 from fleetlens.plans import cost_table, task_reports
 from fleetlens.plans.coverage_reports import Checkouts
-from fleetlens.session import output_dir
+from fleetlens.session import output_dir, work_dir
 from fleetlens.sources.tables import load, table_path
 from fleetlens.sources.documents import snapshot_dates
 from fleetlens.sources.writers import export_result, save_result, saved_result as read_saved, write_partitioned
@@ -101,9 +101,8 @@ def merge_cost_exports(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def run_failure_model(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-10T00:00:00+00:00") -> DataFrame:
     """Failure probability of every run scheduled from ``cutoff`` on, from a model fitted on earlier runs."""
-    scored, _ = models.run_failure_model(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"),
-                                         cutoff)
-    return scored
+    work_dir(spark)
+    return models.run_failure_model(load(spark, base_dir, "task_runs"), load(spark, base_dir, "ci_tasks"), cutoff)
 
 
 SNAPSHOT_TABLES = ("tier_matrix", "skip_crossref", "suite_totals")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import client_summaries
+from fleetlens.operators import client_summaries, sample_errors
 from fleetlens.operators import telemetry as ops
 from fleetlens.session import output_dir
 from fleetlens.sources.tables import load
@@ -24,6 +24,12 @@ def _clients(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "client_days")
 
 
+def windows_version_intervals(spark: SparkSession, base_dir: str, as_of: str = AS_OF, level: float = 0.95) -> DataFrame:
+    """Share of Windows clients per build group in the 1% sample, with the interval the whole population lies in."""
+    sample = ops.recent_windows_sample(_clients(spark, base_dir), load(spark, base_dir, "build_groups"), as_of)
+    return sample_errors.share_intervals(sample, "build_group", level=level)
+
+
 def store_client_summaries(spark: SparkSession, client_days: DataFrame, path: str) -> None:
     """Summarise the days in ``client_days`` below ``path``; a day's new summaries replace its old ones."""
     write_partitioned(client_summaries.summarise_days(client_days), path, ["submission_date"])

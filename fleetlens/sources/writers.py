@@ -63,9 +63,7 @@ def export_result(df: DataFrame, path: str, fmt: str = "json", limit: int | None
 
     ``limit`` must be positive when given; 0 or ``None`` means all rows.
     """
-    if limit is not None and limit < 0:
-        raise ValueError("limit must not be negative")
-    out = df.limit(limit) if limit else df
+    out = preview(df, limit or 0)
     if fmt == "json":
         out.write.mode("overwrite").json(path)
     elif fmt == "csv":

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows
 
 CASES = [
     (jobs.daily_cost_by_pool, jobs.DAILY_COST_BY_POOL_SQL),
+    (jobs.project_cost_share, jobs.PROJECT_COST_SHARE_SQL),
     (jobs.monthly_cost_by_pool, jobs.MONTHLY_COST_BY_POOL_SQL),
     (jobs.cost_by_dimension, jobs.COST_BY_DIMENSION_SQL),
     (jobs.monthly_cost_totals, jobs.MONTHLY_COST_TOTALS_SQL),

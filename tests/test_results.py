@@ -8,6 +8,7 @@ import pytest
 
 from fleetlens.operators import models
 from fleetlens.plans import results
+from fleetlens.session import work_dir
 from fleetlens.sources.writers import save_result, saved_result
 
 
@@ -87,9 +88,10 @@ def test_failure_model_learns_pool_effect(spark):
                                        "string, trust_domain:string, worker_implementation:string, test_suite:"
                                        "string, test_platform:string, test_variant:string>")
     rdf = spark.createDataFrame(runs, "task_id string, run_id bigint, state string, scheduled timestamp")
-    scored, auc = models.run_failure_model(rdf, tdf, t0 + dt.timedelta(hours=300))
+    work_dir(spark)
+    scored = models.run_failure_model(rdf, tdf, t0 + dt.timedelta(hours=300))
     # The best possible ranking of these made-up runs scores about 0.86 (the pools overlap).
-    assert auc > 0.8
+    assert models.ranking_quality(scored) > 0.8
     rows = scored.collect()
     assert len(rows) == 100
     accuracy = sum(r["predicted_failure"] == r["failed"] for r in rows) / len(rows)
