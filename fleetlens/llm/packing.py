@@ -4,7 +4,8 @@ Documents become token pieces no longer than a sequence. The pieces are dealt to
 groups of bounded size, and each group is packed by best fit, longest first. Then
 a local search empties sequences: documents move from a less filled sequence to
 a fuller one, one for none, one for one or two for one. Every step raises the sum
-of squared fills, so the search ends.
+of squared fills, so the search ends. What the groups leave in sequences that aren't
+nearly full is dealt and packed again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 4096  # pieces packed together in one task
+NEARLY_FULL = 0.95  # fuller sequences of a group are finished
 CACHED_WORDS = 400_000  # words whose tokens one Python worker remembers
-_WIDE = 24  # sequences with more documents than this exchange their longest and shortest ones only pairwise
 
 
 # A word without an apostrophe whose letters and closing punctuation become tokens separately.
@@ -106,23 +108,38 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _best_pair(sizes: list[int], most: int) -> tuple[int, int, int]:
+    """The largest sum up to ``most`` of two of the ascending ``sizes``, and their places; 0 without one."""
+    best, a, b = (0, 0, 0), 0, len(sizes) - 1
+    while a < b:
+        total = sizes[a] + sizes[b]
+        if total > most:
+            b -= 1
+            continue
+        if total > best[0]:
+            best = (total, a, b)
+        a += 1
+    return best
+
+
 def _exchange(low: list[int], high: list[int], lengths: list[int], free: int) -> tuple[int, list[int], list[int]]:
     """The exchange that moves most tokens, at most ``free``, from ``low`` to ``high``: gain, given, returned."""
     best: tuple[int, list[int], list[int]] = (0, [], [])
-    singles = sorted((lengths[i], [i]) for i in low)
-    few = low if len(low) <= _WIDE else [i for _, (i,) in singles[:_WIDE // 2] + singles[-_WIDE // 2:]]
-    pairs = [(lengths[a] + lengths[b], [a, b]) for k, a in enumerate(few) for b in few[:k]]
-    for offers in (singles, sorted(pairs)):
-        sizes = [size for size, _ in offers]
-        for back in [None, *high]:
-            if back is None and offers is not singles:
-                continue
-            returned = 0 if back is None else lengths[back]
-            k = bisect_right(sizes, free + returned) - 1
-            if k >= 0 and sizes[k] - returned > best[0]:
-                best = (sizes[k] - returned, offers[k][1], [] if back is None else [back])
-                if best[0] == free:
-                    return best
+    low = sorted(low, key=lengths.__getitem__)
+    sizes = [lengths[i] for i in low]
+    backs = {lengths[i]: [i] for i in high}  # one document of each length
+    for returned, back in ({0: []} | backs).items():
+        k = bisect_right(sizes, free + returned) - 1
+        if k >= 0 and sizes[k] - returned > best[0]:
+            best = (sizes[k] - returned, [low[k]], back)
+            if best[0] == free:
+                return best
+    for returned, back in backs.items():
+        total, a, b = _best_pair(sizes, free + returned)
+        if total - returned > best[0]:
+            best = (total - returned, [low[a], low[b]], back)
+            if best[0] == free:
+                return best
     return best
 
 
@@ -159,8 +176,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     documents of their own. An empty table gives no rows; other columns are
     ignored.
     """
-    pieces = token_pieces(docs, tokenizer_path, id_col, text_col, length, end_id).checkpoint()
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    rest = token_pieces(docs, tokenizer_path, id_col, text_col, length, end_id).checkpoint()
+    left, finished = rest.count(), []
+    while True:
+        groups = max(1, -(-left // GROUP_PIECES))
+        packed = _pack_groups(rest, groups, length, len(finished)).checkpoint()
+        underfull = packed.groupBy("sequence_id").agg(F.sum("length").alias("fill")).where(F.col("fill") < NEARLY_FULL * length)
+        again = packed.join(underfull, "sequence_id", "left_semi").select(rest.columns).checkpoint()
+        before, left = left, again.count()
+        # Where nearly all pieces are left over, they are too long to share sequences, in whatever groups.
+        if groups == 1 or not left or left > 0.9 * before:
+            finished.append(packed)
+            return reduce(DataFrame.unionByName, finished).withColumnRenamed("id", id_col)
+        finished.append(packed.join(underfull, "sequence_id", "left_anti").select(packed.columns))
+        rest = again
+
+
+def _pack_groups(pieces: DataFrame, groups: int, length: int, turn: int) -> DataFrame:
+    """The pieces with ``sequence_id`` and ``offset``, dealt to ``groups`` and packed within each."""
 
     def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "id", "piece", "ids_crc32"], ignore_index=True)
@@ -168,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         bins = empty_bins(best_fit(lengths, length), lengths, length)
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for k, members in enumerate(bins):
-            sequence[members] = key[0] * GROUP_PIECES * 16 + k
+            sequence[members] = ((turn << 36) + key[0]) * GROUP_PIECES * 16 + k
             offset[members] = np.cumsum([0] + [lengths[i] for i in members[:-1]])
         return rows.drop(columns="group").assign(sequence_id=sequence, offset=offset)
 
@@ -176,4 +209,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     id_type = dict(pieces.dtypes)["id"]
     return (pieces.withColumn("group", group).groupBy("group")
             .applyInPandas(pack, f"id {id_type}, piece int, start long, length long, ids_crc32 long, "
-                                 "sequence_id long, offset long").withColumnRenamed("id", id_col))
+                                 "sequence_id long, offset long"))

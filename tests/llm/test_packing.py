@@ -43,6 +43,29 @@ def test_empty_table(documents):
     assert packing.pack_documents(documents([]), PATH).count() == 0
 
 
+@needs_tokenizer
+def test_groups_share_their_underfull_sequences(documents, monkeypatch):
+    """Packed in groups of about 20, all but the last sequences are nearly full."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    rng = random.Random(6)
+    rows = [(i, "a " * rng.randint(50, 700), None, None) for i in range(600)]
+    got = packing.pack_documents(documents(rows), PATH).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(600))
+    fills: dict[int, int] = {}
+    for r in got:
+        fills[r["sequence_id"]] = fills.get(r["sequence_id"], 0) + r["length"]
+    assert max(fills.values()) <= 2048 and sum(f < packing.NEARLY_FULL * 2048 for f in fills.values()) <= 2
+
+
+def test_two_for_one_considers_every_pair():
+    """Among 61 documents only two middle ones fill the other sequence when they take the place of its long one."""
+    low = [100 * k for k in range(1, 62)]
+    low[29], low[30] = 3003, 3104
+    lengths = [*low, 6000]
+    gain, given, back = packing._exchange(list(range(61)), [61], lengths, 107)
+    assert (gain, sorted(given), back) == (107, [29, 30], [61])
+
+
 def test_swaps_empty_a_bin_that_best_fit_leaves():
     lengths = [6, 5, 5, 4, 4, 4, 2]  # best fit needs four bins of ten: 6+4, 5+5, 4+4+2; force a worse start
     start = [[0, 6], [1, 3], [2, 4], [5]]
