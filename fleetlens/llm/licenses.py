@@ -24,20 +24,30 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 COPIES = 12  # varied copies of each template for training
 LEAST_OVERLAP = 0.6  # share of a template's terms that a statement holds
-WRAPPED = 12  # lines before and after a line that can belong to its statement
 PARTS = "array<struct<first:int,last:int,words:array<string>,stated:string>>"
 
 # Usual wordings by licence family: short notices and the opening clauses of the full texts.
 TEMPLATES = {
     "mit": (
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License.",
         "Licensed under the MIT license. See LICENSE in the project root for license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
         "of the Software.",
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to "
+        "the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+    ),
+    "isc": (
+        "ISC License",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "apache": (
+        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
@@ -45,6 +55,7 @@ TEMPLATES = {
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
     ),
     "gpl": (
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
@@ -53,12 +64,14 @@ TEMPLATES = {
         "You should have received a copy of the GNU Affero General Public License along with this program.",
     ),
     "bsd": (
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
     "mpl": (
+        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "creative-commons": (
@@ -78,6 +91,10 @@ TEMPLATES = {
 }
 
 
+# Lines before and after a line that can belong to its statement: each has a word of the template.
+WRAPPED = max(len(text.split()) for texts in TEMPLATES.values() for text in texts)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}0-9]+"), F.lit(0))
 

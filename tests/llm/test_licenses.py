@@ -44,6 +44,20 @@ def test_wrapped_notices_are_found_once(documents):
     assert got == [(1, 0, "mit"), (2, 1, "bsd"), (3, 1, "gpl"), (4, 0, "mit"), (4, 4, "bsd"), (6, 1, "mit")]
 
 
+def test_short_and_long_wordings(documents):
+    prose = "the house of permission is under a free version"
+    rows = [(i, f"{prose} number {i}\nthat any person may use with software and work", None, None) for i in range(300)]
+    train = licenses.train_licenses(documents(rows))
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO'
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {"// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: Apache-2.0": "apache", "MIT License": "mit",
+             f"{warranty} THE WARRANTIES OF MERCHANTABILITY": "mit", isc: "isc", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+             "\n".join(BSD.split()): "bsd", "the license of a driver": None, "a permission for any person": None}
+    odd = documents([(i, t, None, None) for i, t in enumerate(texts)])
+    got = {r["doc_id"]: r["family"] for r in licenses.find_licenses(odd, train).collect()}
+    assert got == {i: family for i, family in enumerate(texts.values()) if family}
+
+
 def test_training_needs_no_documents(documents):
     model = licenses.train_licenses(documents([]))
     assert model.least_sure == 0.5
