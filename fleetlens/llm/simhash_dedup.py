@@ -203,9 +203,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows equal in id and text one.
     """
     key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumn("near_key", key)
-    kept = (simhash_groups(keyed, "near_key", text_col, words_per_shingle, radius)
+    # The row travels as one struct, so that no column of it can clash with those made here.
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("near_key"), F.col(text_col).alias("text"))
+    kept = (simhash_groups(keyed, "near_key", "text", words_per_shingle, radius)
             .where("near_key = component_id").select("near_key").distinct())
     return (keyed.join(kept, "near_key", "left_semi")
             .withColumn("near_copy", F.row_number().over(Window.partitionBy("near_key").orderBy("near_key")))
-            .where("near_copy = 1").select(docs.columns))
+            .where("near_copy = 1").select("row.*"))
