@@ -23,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     if not model.languages:
         return docs.where(languages.has_letter(F.col("text")))
     found = languages.language_column(F.col("text"), model)
-    return docs.withColumn("found", found).where(F.col("found.lang_pred") != languages.UNKNOWN).select(docs.columns)
+    return (docs.select(F.struct("*").alias("doc"), found.alias("found"))
+            .where(F.col("found.lang_pred") != languages.UNKNOWN).select("doc.*"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,12 +44,12 @@ def _row_key() -> Column:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that the sources reach their target weights."""
-    keyed = docs.withColumn("mix_key", _row_key())
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("mix_key"), "doc_id", "text", "source")
     quality = keyed.select("mix_key", "doc_id").join(queries.quality_weights(spark, base_dir), "doc_id")
     copies = (mixing.mix_sources(keyed, "mix_key", quality=quality.select("mix_key", "weight"))
               .groupBy("mix_key").agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0"))
     return (keyed.join(copies, "mix_key").withColumn("mix_copy", F.explode(F.expr("sequence(1, mix_copies)")))
-            .select(docs.columns))
+            .select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
