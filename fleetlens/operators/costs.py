@@ -285,20 +285,6 @@ def cost_map(rows: DataFrame, granularity: str = "month") -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("period", "cost")))).alias("costs"))
 
 
-def merge_cost_batches(batches: DataFrame, batch: str = "batch") -> DataFrame:
-    """Merge cost responses fetched in several batches: per (pool, period) the
-    cost of the latest batch holding it wins.
-
-    ``batches`` has ``pool, period, cost`` and an orderable ``batch`` column
-    (for example the fetch instant, or the number of a daily window fetched
-    month by month). Rows of one batch add. Both steps are aggregations
-    combined map-side, so a pool present in every batch is never gathered in
-    one task.
-    """
-    per_batch = batches.groupBy("pool", "period", batch).agg(F.sum("cost").alias("cost"))
-    return per_batch.groupBy("pool", "period").agg(F.max_by("cost", batch).alias("cost"))
-
-
 def merge_cost_exports(cost_usage: DataFrame) -> DataFrame:
     """Current cost table: one row per billing line from its latest export.
 

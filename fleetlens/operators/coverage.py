@@ -22,19 +22,22 @@ def four_os() -> Column:
 
 def skip_crossref(catalog: DataFrame, skip_sets: DataFrame, never_tier1: DataFrame) -> DataFrame:
     """Per suite (catalogued or with skips): skip counts, everywhere-skips, tier-1 exposure, per-OS counts."""
-    suites = (catalog.select("revision", "suite")
-              .unionByName(skip_sets.select("revision", "suite")).distinct())
     t2 = never_tier1.select("revision", "suite", F.lit(True).alias("suite_always_tier2"))
-    counts = (skip_sets.groupBy("revision", "suite")
-              .agg(F.count(F.lit(1)).alias("total_skipped"),
-                   F.count_if(F.forall(four_os(), lambda o: F.array_contains("os_set", o))).alias("skipped_all_platforms"),
-                   F.count_if(F.arrays_overlap("os_set", four_os())).alias("_known_os")))
-    by_os = (skip_sets.select("revision", "suite", F.explode("os_set").alias("os"))
-             .groupBy("revision", "suite", "os").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("revision", "suite")
-             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("os", "n")))).alias("skips_by_os")))
-    out = (suites.join(t2, ["revision", "suite"], "left").join(counts, ["revision", "suite"], "left")
-           .join(by_os, ["revision", "suite"], "left"))
+    # One row for the section itself, without an OS, and one for each OS: the manifests are read once.
+    kind = "array<struct<os string, everywhere int, known int>>"
+    everywhere = F.forall(four_os(), lambda o: F.array_contains("os_set", o)).cast("int")
+    section = F.array(F.struct(F.lit(None).cast("string"), everywhere, F.arrays_overlap("os_set", four_os()).cast("int")))
+    systems = F.transform("os_set", lambda o: F.struct(o, F.lit(0), F.lit(0)))
+    per_os = (skip_sets.select("revision", "suite", F.inline(F.concat(section.cast(kind), systems.cast(kind))))
+              .groupBy("revision", "suite", "os")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("everywhere").alias("everywhere"), F.sum("known").alias("known")))
+    whole = F.col("os").isNull()
+    counts = per_os.groupBy("revision", "suite").agg(
+        F.sum(F.when(whole, F.col("n"))).alias("total_skipped"), F.sum("everywhere").alias("skipped_all_platforms"),
+        F.sum("known").alias("_known_os"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(~whole, F.struct("os", "n"))))).alias("skips_by_os"))
+    out = (catalog.select("revision", "suite").distinct().join(counts, ["revision", "suite"], "full")
+           .join(t2, ["revision", "suite"], "left"))
     always = F.coalesce("suite_always_tier2", F.lit(False))
     return out.select(
         "revision", "suite",

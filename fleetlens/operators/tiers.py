@@ -274,12 +274,16 @@ def effective_tiers(matrix: DataFrame, variants: DataFrame, applicability: DataF
                          applied.alias("variant_applied"))
 
 
-def revision_tier_changes(matrix: DataFrame, old: str, new: str) -> DataFrame:
-    """Cells added, removed or changed in tier from revision ``old`` to ``new``."""
-    a = matrix.where(F.col("revision") == old).select("suite", "platform", F.col("tier").alias("old_tier"))
-    b = matrix.where(F.col("revision") == new).select("suite", "platform", F.col("tier").alias("new_tier"))
-    j = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["suite", "platform"], "full")
-    change = (F.when(F.col("_a").isNull(), "added").when(F.col("_b").isNull(), "removed")
+def revision_tier_changes(old_matrix: DataFrame, new_matrix: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cells added, removed or changed in tier between the tier matrices of earlier and later checkouts.
+
+    ``pairs`` names the ``parent`` that each later ``revision`` is compared with.
+    """
+    key = ["parent", "revision", "suite", "platform"]
+    old = (old_matrix.withColumnRenamed("revision", "parent").join(pairs, "parent")
+           .select(*key, F.col("tier").alias("old_tier"), F.lit(True).alias("in_old")))
+    new = new_matrix.join(pairs, "revision").select(*key, F.col("tier").alias("new_tier"), F.lit(True).alias("in_new"))
+    change = (F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed")
               .when(~F.col("old_tier").eqNullSafe(F.col("new_tier")), "changed"))
-    return (j.select("suite", "platform", "old_tier", "new_tier", change.alias("change"))
-            .where(F.col("change").isNotNull()))
+    return (old.join(new, key, "full").select(*key, "old_tier", "new_tier", change.alias("change"))
+            .where("change IS NOT NULL"))

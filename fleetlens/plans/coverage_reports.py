@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import coverage as cov
 from fleetlens.operators import manifests as man
@@ -39,7 +40,7 @@ class Checkouts:
 
     @cached_property
     def tier1(self) -> DataFrame:
-        return tiers.tier1_platforms(self.files, self.root)
+        return tiers.tier1_platforms(self.files, self.root).cache()  # a few rows as well
 
     @cached_property
     def platforms(self) -> DataFrame:
@@ -234,19 +235,13 @@ def suite_skip_profile(spark: SparkSession, base_dir: str, term: str = "mochites
     return cov.suite_skip_profile(Checkouts.load(spark, base_dir).crossref, term)
 
 
-def revision_tier_changes(spark: SparkSession, base_dir: str, old: str | None = None,
-                          new: str | None = None) -> DataFrame:
-    """Tier-matrix cells added, removed or changed between two revisions.
-
-    Without names, compares the two greatest revision ids (none with a single revision).
-    """
-    c = Checkouts.load(spark, base_dir)
-    if old is None or new is None:
-        revs = [r["revision"] for r in c.files.select("revision").distinct()
-                .orderBy("revision", ascending=False).limit(2).collect()]
-        new = new or (revs[0] if revs else "")
-        old = old or (revs[1] if len(revs) > 1 else new)
-    return tiers.revision_tier_changes(c.matrix, old, new)
+def revision_tier_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier-matrix cells added, removed or changed between each checkout and the later one that follows it."""
+    files, later = load(spark, base_dir, "source_files"), spark.read.parquet(table_path(base_dir, "next_source_files"))
+    pairs = (later.select("parent", "revision").distinct()
+             .join(files.select(F.col("revision").alias("parent")).distinct(), "parent", "left_semi"))
+    new = Checkouts(later.select("revision", "path", "content").distinct())
+    return tiers.revision_tier_changes(Checkouts(files).matrix, new.matrix, pairs)
 
 
 def skip_changes(spark: SparkSession, base_dir: str) -> DataFrame:

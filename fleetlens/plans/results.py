@@ -138,21 +138,6 @@ def read_snapshot(spark: SparkSession, root: str, table: str, snapshot_date: str
     return df.join(F.broadcast(latest), "snapshot_date", "left_semi")
 
 
-def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Latest snapshot date of each stored coverage table (``unknown`` when absent)."""
-    rows = []
-    for name in SNAPSHOT_TABLES:
-        try:
-            d = spark.read.parquet(os.path.join(root, name)).agg(F.max("snapshot_date").cast("string").alias("d"))
-            rows.append(d.select(F.lit(name).alias("table"), F.coalesce("d", F.lit("unknown")).alias("snapshot_date")))
-        except Exception:
-            rows.append(spark.createDataFrame([(name, "unknown")], "table string, snapshot_date string"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def stored_snapshot_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date of the tier data and of the skip data in each stored coverage snapshot."""
     return snapshot_dates(spark.read.parquet(table_path(base_dir, "snapshot_documents")))

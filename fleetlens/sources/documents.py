@@ -1,9 +1,4 @@
-"""Readers of exported documents: cost API responses, task listings, query results,
-billing export CSV files, and source checkouts on a shared file system.
-
-Each reader returns a DataFrame; JSON and CSV are parsed by Spark's own readers
-with explicit schemas, and the nested rows are flattened with ``explode``.
-"""
+"""Readers of source checkouts on a shared file system, and the dates of stored coverage snapshots."""
 
 from __future__ import annotations
 
@@ -13,67 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from fleetlens.functions.labels import UNTAGGED, json_object, money_sum, pool_or_unknown
-
-COST_RESPONSE_SCHEMA = ("properties struct<columns: array<struct<name: string, type: string>>, "
-                        "rows: array<array<string>>>")
-TASK_LISTING_SCHEMA = ("continuationToken string, tasks array<struct<task: struct<taskQueueId: string, "
-                       "metadata: struct<name: string>, tags: map<string,string>>>>")
-
-
-def read_cost_response(spark: SparkSession, path: str, granularity: str = "month") -> DataFrame:
-    """Cost API responses -> ``(pool, period, cost)``.
-
-    A response row is positional: cost, period, tag key, tag value, currency.
-    Monthly periods keep the first seven characters (``yyyy-MM``); daily periods
-    are ``yyyyMMdd`` integers and become dates. The pool is the tag value,
-    ``(untagged)`` when empty or missing. Repeated (pool, period) rows add.
-    """
-    docs = spark.read.schema(COST_RESPONSE_SCHEMA).option("multiLine", True).json(path)
-    rows = docs.select(F.explode("properties.rows").alias("r"))
-    raw_period = F.get(F.col("r"), 1)
-    if granularity == "month":
-        period = F.substring(raw_period, 1, 7)
-    elif granularity == "day":
-        period = F.to_date(F.regexp_extract(raw_period, r"^(\d{8})", 1), "yyyyMMdd")
-    else:
-        raise ValueError(f"unknown granularity {granularity!r}")
-    pool = F.coalesce(F.nullif(F.get(F.col("r"), 3), F.lit("")), F.lit(UNTAGGED))
-    return (rows.select(pool.alias("pool"), period.alias("period"),
-                        F.get(F.col("r"), 0).try_cast("double").alias("cost"))
-            .groupBy("pool", "period").agg(money_sum("cost").alias("cost")))
-
-
-def read_task_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Task listing pages -> one row per task with its group, pool, suite and name.
-
-    Pages are stored as ``<folder named after the task group>/<page>.json``.
-    The pool is the queue id (``unknown`` when absent); the suite is tag
-    ``test-suite``, else tag ``kind``, else ``other``.
-    """
-    pages = (spark.read.schema(TASK_LISTING_SCHEMA).option("multiLine", True)
-             .option("recursiveFileLookup", True).json(path)
-             .select("tasks", F.col("_metadata.file_path").alias("file")))
-    group = F.regexp_extract("file", r"([^/]+)/[^/]+$", 1)
-    tasks = pages.select(group.alias("task_group_id"), F.explode("tasks.task").alias("t"))
-    tags = F.col("t.tags")
-    suite = F.coalesce(F.try_element_at(tags, F.lit("test-suite")), F.try_element_at(tags, F.lit("kind")),
-                       F.lit("other"))
-    return tasks.select("task_group_id", pool_or_unknown(F.col("t.taskQueueId")).alias("pool"),
-                        suite.alias("suite"), F.col("t.metadata.name").alias("name"))
-
-
-def read_result_rows(spark: SparkSession, path: str, row_schema: str) -> DataFrame:
-    """A stored query result document (``query_result.data.rows``) -> its rows."""
-    schema = f"query_result struct<data: struct<rows: array<struct<{row_schema}>>>>"
-    doc = spark.read.schema(schema).option("multiLine", True).json(path)
-    return doc.select(F.inline("query_result.data.rows"))
-
-
-def read_cost_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A multi-part billing export in CSV with a header row, typed by ``schema``."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
-
+from fleetlens.functions.labels import json_object
 
 class _Folder(InputPartition):
     """A top-level folder of a checkout, or with an empty ``folder`` the files beside those folders."""

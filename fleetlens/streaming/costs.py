@@ -9,9 +9,11 @@ loses nor double-applies a batch. The report is read from the cost table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators.costs import daily_cost_per_subscription
 from fleetlens.plans import cost_table
@@ -34,3 +36,9 @@ def cost_stream_by_pool(spark: SparkSession, base_dir: str, source: str | None =
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
     return daily_cost_per_subscription(cost_table.with_pool(cost_table.read_table(spark, table)))
+
+
+def latest_export(spark: SparkSession, out_dir: str) -> dt.date | None:
+    """Day of the latest export in the cost table that ``cost_stream_by_pool`` keeps at ``out_dir``."""
+    table = cost_table.read_table(spark, os.path.join(out_dir, "cost_table"))
+    return table.agg(F.max(F.to_date("exported_at"))).first()[0]

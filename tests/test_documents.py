@@ -1,6 +1,5 @@
-"""Readers of exported documents and checkout folders, on documents the tests write."""
+"""Readers of checkout folders, on files the tests write."""
 
-import json
 import os
 import tempfile
 
@@ -14,52 +13,6 @@ def _write(path, text, mode="w"):
         handle.write(text)
 
 
-def test_cost_response_monthly_and_daily(spark):
-    folder = tempfile.mkdtemp()
-    # Made-up cost API responses for the test.
-    monthly = {"properties": {"columns": [{"name": "Cost", "type": "Number"}], "rows": [
-        [12.5, "2026-03-01T00:00:00", "worker-pool-id", "ci/win", "USD"],
-        [2.5, "2026-03-01T00:00:00", "worker-pool-id", "ci/win", "USD"],
-        [1.0, "2026-02-01T00:00:00", "worker-pool-id", "", "USD"],
-        [4.0, "2026-02-01T00:00:00", "worker-pool-id", None, "USD"]]}}
-    _write(os.path.join(folder, "m", "a.json"), json.dumps(monthly))
-    got = {(r["pool"], r["period"]): r["cost"] for r in
-           documents.read_cost_response(spark, os.path.join(folder, "m"), "month").collect()}
-    assert got == {("ci/win", "2026-03"): 15.0, ("(untagged)", "2026-02"): 5.0}
-    daily = {"properties": {"columns": [], "rows": [[3.25, 20260301, "worker-pool-id", "ci/lin", "USD"]]}}
-    _write(os.path.join(folder, "d", "a.json"), json.dumps(daily))
-    row = documents.read_cost_response(spark, os.path.join(folder, "d"), "day").collect()[0]
-    assert (row["pool"], str(row["period"]), row["cost"]) == ("ci/lin", "2026-03-01", 3.25)
-
-
-def test_task_listing(spark):
-    folder = tempfile.mkdtemp()
-    # Made-up listing pages of one task group for the test.
-    page = {"continuationToken": None, "tasks": [
-        {"task": {"taskQueueId": "ci/win11", "metadata": {"name": "a"}, "tags": {"test-suite": "xpcshell"}}},
-        {"task": {"metadata": {"name": "b"}, "tags": {"kind": "build"}}},
-        {"task": {"taskQueueId": "ci/linux", "metadata": {"name": "c"}, "tags": {}}}]}
-    _write(os.path.join(folder, "GROUP1", "page-1.json"), json.dumps(page))
-    got = sorted(tuple(r) for r in documents.read_task_listing(spark, folder).collect())
-    assert got == [("GROUP1", "ci/linux", "other", "c"), ("GROUP1", "ci/win11", "xpcshell", "a"),
-                   ("GROUP1", "unknown", "build", "b")]
-
-
-def test_result_rows_and_csv(spark):
-    folder = tempfile.mkdtemp()
-    # A made-up stored query result for the test.
-    doc = {"query_result": {"data": {"columns": [{"name": "build_group"}, {"name": "observations"}],
-                                     "rows": [{"build_group": "Win11 25H2", "observations": 7},
-                                              {"build_group": "Win10", "observations": 3}]}}}
-    _write(os.path.join(folder, "r", "x.json"), json.dumps(doc))
-    rows = documents.read_result_rows(spark, os.path.join(folder, "r"), "build_group: string, observations: bigint")
-    assert sorted(tuple(r) for r in rows.collect()) == [("Win10", 3), ("Win11 25H2", 7)]
-    _write(os.path.join(folder, "c", "part-1.csv"), "pool,cost\nci/win,1.5\n")
-    _write(os.path.join(folder, "c", "part-2.csv"), "pool,cost\nci/lin,2.0\n")
-    csv = documents.read_cost_export(spark, os.path.join(folder, "c"), "pool string, cost double")
-    assert sorted(tuple(r) for r in csv.collect()) == [("ci/lin", 2.0), ("ci/win", 1.5)]
-
-
 def test_checkout_reader_keeps_hidden_files(spark):
     root = tempfile.mkdtemp()
     _write(os.path.join(root, "dom", "tests", "browser.toml"), '["a.js"]\nskip-if = ["os == \'win\'"]\n')
@@ -97,13 +50,3 @@ def test_scan_partitioned_and_preview(spark, data_root):
     days = {r[0] for r in df.select("submission_date").distinct().collect()}
     assert days and all("2026-02-01" <= str(d) <= "2026-02-07" for d in days)
     assert preview(df, 5).count() == 5 and preview(df, 0).count() == df.count()
-
-
-def test_merge_cost_batches_latest_batch_wins(spark):
-    from fleetlens.operators import costs
-
-    rows = [("ci/win", "2026-03-01", 4.0, 1), ("ci/win", "2026-03-01", 6.0, 2), ("ci/win", "2026-03-01", 1.0, 2),
-            ("ci/win", "2026-03-02", 2.0, 1), (None, "2026-03-01", 3.0, 3), (None, "2026-03-01", 9.0, 1)]
-    frame = spark.createDataFrame(rows, "pool string, period string, cost double, batch int")
-    got = {(r["pool"], r["period"]): r["cost"] for r in costs.merge_cost_batches(frame).collect()}
-    assert got == {("ci/win", "2026-03-01"): 7.0, ("ci/win", "2026-03-02"): 2.0, (None, "2026-03-01"): 3.0}

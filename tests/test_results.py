@@ -66,8 +66,9 @@ def test_snapshot_refresh_replaces_date(spark, data_root):
     results.coverage_snapshot_refresh(spark, base, "2026-03-31", root).collect()
     again = results.coverage_snapshot_refresh(spark, base, "2026-03-31", root).collect()
     assert {(r["table"], r["rows"]) for r in first} == {(r["table"], r["rows"]) for r in again}
-    fresh = {r["table"]: r["snapshot_date"] for r in results.snapshot_freshness(spark, root).collect()}
-    assert fresh == {t: "2026-03-31" for t in results.SNAPSHOT_TABLES}
+    for table in results.SNAPSHOT_TABLES:
+        dates = {str(r["snapshot_date"]) for r in results.read_snapshot(spark, root, table).select("snapshot_date").collect()}
+        assert dates == {"2026-03-31"}
     latest = results.read_snapshot(spark, root, "tier_matrix")
     assert latest.count() == [r["rows"] for r in again if r["table"] == "tier_matrix"][0]
 
