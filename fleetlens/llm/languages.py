@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -131,24 +131,26 @@ def _train(sample: DataFrame, column: str, names: list[str]) -> Choice:
 
 def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     rows_per_language: int = 400) -> LanguageModel:
-    """Train on up to ``rows_per_language`` different texts of each language of ``labelled``.
+    """Train on about ``rows_per_language`` different texts of each language of ``labelled``.
 
-    The texts are those with the lowest hashes, so reruns agree and frequent copies
-    of one text can't crowd out a language. Rows without a language or a letter
-    teach nothing; without any usable row every prediction is ``und``.
+    The texts are chosen by their hashes, so reruns agree. Copies of a text count
+    once, so frequent ones can't crowd out a language. Rows without a language or a
+    letter teach nothing; without any usable row every prediction is ``und``.
     """
     rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .withColumn("draw", F.xxhash64("text", F.lit("language sample"))))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = (rows.select("lang", "draw").distinct().withColumn("place", place)
-             .where(F.col("place") <= rows_per_language).select("lang", "draw"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel(Choice((), (), np.zeros((0, DIMENSIONS)), np.zeros(0)), {})
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))])
+    chance = F.pmod("draw", F.lit(1 << 20)) / (1 << 20)
 
     @F.pandas_udf("array<double>")
     def profile(texts: pd.Series) -> pd.Series:
         return texts.map(letter_profile)
 
-    sample = (rows.join(drawn, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
+    sample = (rows.where(chance < shares[F.col("lang")]).dropDuplicates(["lang", "draw"])
               .select("lang", profile.asNondeterministic()("text").alias("profile")).where("profile IS NOT NULL")
               .checkpoint())
     known = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
