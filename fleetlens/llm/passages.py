@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +101,46 @@ def _first_look(batch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "segment": segment, "place": place, "state": state.astype(np.int8)})[keep]
 
 
+def _packed(rows: pd.DataFrame, targets: int) -> pd.DataFrame:
+    """The rows as arrays, one row for all that goes to the same target: their place decides."""
+    target = (rows["place"].to_numpy().view(np.uint64) % np.uint64(targets)).astype(np.int32)
+    order = np.lexsort((rows["id"], target)) if rows["id"].dtype != object else np.argsort(target, kind="stable")
+    found, starts = np.unique(target[order], return_index=True)
+    parts = {c: np.split(rows[c].to_numpy()[order], starts[1:])[:len(found)] for c in rows.columns}
+    return pd.DataFrame({"target": found} | {c: pd.Series(part, dtype=object) for c, part in parts.items()})
+
+
+def _second_look(rows: pd.DataFrame) -> pd.DataFrame:
+    """Judge segments that met under their places; the rows are sorted by place, segment and id.
+
+    ``copy`` tells whether an earlier document has the segment. Other segments stay
+    only if their anchor also stands in different ones.
+    """
+    decided, rows = rows[rows["state"] > FIRST], rows[rows["state"] <= FIRST]
+    place, segment, ids = (rows[c].to_numpy() for c in ("place", "segment", "id"))
+    same_place = np.append(False, place[1:] == place[:-1])[:len(rows)]
+    same_segment = same_place & np.append(False, segment[1:] == segment[:-1])[:len(rows)]
+    group = np.cumsum(~same_place) - 1
+    varied = np.bincount(group, (same_place & ~same_segment) | (rows["state"] == FIRST)) > 0
+    earliest = ids[np.flatnonzero(~same_segment)][np.cumsum(~same_segment) - 1] if len(rows) else ids
+    copy = ids != earliest
+    found = pd.DataFrame({"id": ids, "segment": segment, "copy": copy})[copy | varied[group]]
+    return pd.concat([found, pd.DataFrame({"id": decided["id"], "segment": decided["segment"], "copy": decided["state"] == COPY})])
+
+
+def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_second_look`` at sorted rows that come in batches; the last place of a batch may go on in the next one."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        last = batch["place"].to_numpy() == batch["place"].iloc[-1] if len(batch) else np.zeros(0, bool)
+        if len(batch) and not (held and last.all() and held[-1]["place"].iloc[-1] == batch["place"].iloc[-1]):
+            yield _second_look(pd.concat([*held, batch[~last]]))
+            held = []
+        held.append(batch[last])
+    if held:
+        yield _second_look(pd.concat(held))
+
+
 def _pieces(i: object, text: bytes, wanted: np.ndarray) -> Iterator[tuple[object, int, int, int, bytes]]:
     """The wanted segments in two pieces, each under the hash of 2 * PART bytes that all its strings have."""
     found = segments(text)
@@ -147,30 +188,32 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def first_look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["data"].map(len).cumsum() // BATCH_BYTES):
-                yield _first_look(part)
+                yield _packed(_first_look(part), 8 * partitions)  # so that partitions get even shares
 
-    open_rows, anchor, segment = F.col("state") <= FIRST, Window.partitionBy("place"), Window.partitionBy("place", "segment")
-    # Anchors come first: rows dealt by anchor stay where they are for the segments.
+    # A fixed number of partitions: packed rows and pieces become many, which their size doesn't tell.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Arrays take two thirds of what as many rows would on their way; after it they are rows again, which Spark sorts.
     judged = (texts.where("id IS NOT NULL")
-              .mapInPandas(first_look, f"id {id_type}, segment long, place long, state byte")
-              .withColumn("varied", (F.max(F.when(open_rows, F.col("state"))).over(anchor) == FIRST)
-                          | (F.min(F.when(open_rows, F.col("segment"))).over(anchor)
-                             < F.max(F.when(open_rows, F.col("segment"))).over(anchor)))
-              .withColumn("earliest", F.min(F.when(open_rows, F.col("id"))).over(segment))
-              .withColumn("copy", F.when(open_rows, F.col("earliest") < F.col("id")).otherwise(F.col("state") == COPY))
-              .where(F.col("copy") | ~open_rows | F.col("varied")).select("id", "segment", "copy").checkpoint())
+              .mapInPandas(first_look, f"target int, id array<{id_type}>, segment array<long>, place array<long>, state array<byte>")
+              .repartition(partitions, "target").select(F.inline(F.arrays_zip("id", "segment", "place", "state")))
+              .sortWithinPartitions("place", "segment", "id")
+              .mapInPandas(_by_place, f"id {id_type}, segment long, copy boolean").checkpoint())
+
+    @F.pandas_udf("binary")
+    def shrunk(data: pd.Series) -> pd.Series:
+        return data.map(lambda text: zstandard.compress(text, 1))
+
+    stored = texts.select("id", shrunk("data").alias("data"))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for i, text, wanted in zip(batch["id"], batch["data"], batch["wanted"])
-                    if wanted is not None for row in _pieces(i, text, wanted)]
+            rows = [row for i, data, wanted in zip(batch["id"], batch["data"], batch["wanted"])
+                    if wanted is not None for row in _pieces(i, zstandard.decompress(data), wanted)]
             yield pd.DataFrame(rows, columns=["id", "segment", "shift", "context", "piece"])
 
     wanted = judged.where("NOT copy").groupBy("id").agg(F.collect_set("segment").alias("wanted"))
-    # A fixed number of partitions: each piece becomes up to 18 rows, which its size doesn't tell.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both joins keep every text, so that Spark shuffles the texts once for the two.
-    compared = (texts.join(wanted, "id", "left")
+    compared = (stored.join(wanted, "id", "left")
                .mapInPandas(pieces, f"id {id_type}, segment long, shift int, context long, piece binary")
                .repartition(partitions, "context")
                .select("id", "segment", "shift", "context", "piece",
@@ -187,7 +230,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, shared, strings in zip(batch["data"], batch["shared"], batch["strings"]):
+            for data, shared, strings in zip(batch["data"], batch["shared"], batch["strings"]):
+                text = zstandard.decompress(data)
                 gone = _covered(text, shared, strings)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
@@ -196,6 +240,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             result.insert(0, "id", batch["id"].to_numpy())
             yield result
 
-    return (texts.join(flags, "id", "left").mapInPandas(
+    return (stored.join(flags, "id", "left").mapInPandas(
         remove, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
         .withColumnRenamed("id", id_col))
