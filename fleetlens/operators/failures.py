@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,40 +28,64 @@ def label_verdicts(runs: DataFrame, tasks: DataFrame, *by: Column) -> DataFrame:
 
 
 def _numbered_groups(verdicts: DataFrame) -> DataFrame:
-    """``task_group_id, word, bit``: a place for every task group among words of 64 bits."""
-    part = F.pmod(F.xxhash64("task_group_id"), F.lit(_NUMBERING_PARTS))
-    number = F.row_number().over(Window.partitionBy("part").orderBy("task_group_id")) - 1
-    return (verdicts.select("task_group_id").distinct().withColumn("part", part).withColumn("number", number)
-            .select("task_group_id", (F.shiftright("number", 6) * _NUMBERING_PARTS + F.col("part")).alias("word"),
-                    F.expr("shiftleft(1L, CAST(number % 64 AS INT))").alias("bit")))
+    """``task_group_id, number``: every task group under an int of its own."""
+    part = F.pmod(F.xxhash64("task_group_id"), F.lit(_NUMBERING_PARTS)).cast("int")
+    place = F.row_number().over(Window.partitionBy("part").orderBy("task_group_id")) - 1
+    return (verdicts.select("task_group_id").distinct().withColumn("part", part)
+            .select("task_group_id", (place * _NUMBERING_PARTS + F.col("part")).alias("number")))
 
 
-def failing_together(verdicts: DataFrame) -> DataFrame:
+def _pairs_of_blocks(blocks: tuple, labels: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a label of the first block and one of the second that fail together at least twice, with their counts.
+
+    ``labels`` has ``block, label, verdicts``; a verdict is twice the task group's
+    number, plus 1 if the label failed there.
+    """
+    first, second = (labels[labels["block"] == block] for block in blocks)
+    theirs = np.concatenate([np.empty(0, np.int32), *second["verdicts"]])
+    owner = np.repeat(np.arange(len(second)), np.fromiter(map(len, second["verdicts"]), int))
+    order = np.argsort(theirs)
+    theirs, outcome = theirs[order], 4 * owner[order] + (theirs[order] & 1)
+    found = [np.empty((0, 6), int)]
+    for x, own in enumerate(first["verdicts"]):
+        start, end = np.searchsorted(theirs, own & ~1), np.searchsorted(theirs, own | 1, "right")
+        met = end - start  # labels of the second block in the task group of each own verdict
+        at = np.arange(met.sum()) + np.repeat(start - np.cumsum(met) + met, met)
+        counts = np.bincount(outcome[at] + np.repeat(2 * (own & 1), met), minlength=4 * len(second)).reshape(len(second), 4)
+        y = np.flatnonzero(counts[:, 3] >= LEAST_PUSHES)
+        if blocks[0] == blocks[1]:
+            y = y[y > x]
+        found.append(np.column_stack((np.full(len(y), x), y, counts[y])))
+    x, y, neither, y_only, x_only, both = np.concatenate(found).T
+    return pd.DataFrame({"x": first["label"].to_numpy()[x], "y": second["label"].to_numpy()[y],
+                         "both_ran": neither + y_only + x_only + both, "x_failed": x_only + both,
+                         "y_failed": y_only + both, "both_failed": both})
+
+
+def failing_together(verdicts: DataFrame, blocks: int = 16) -> DataFrame:
     """Pairs of labels that fail in the same task groups, with how much more often than by chance.
 
-    Only labels that fail at least twice are paired, within each task group; the
-    pairs that fail together at least twice are then counted over all groups where
-    both ran. For that, a label's verdicts of 64 groups travel as bits of one row.
+    Labels that fail at least twice are dealt into ``blocks``, and every two blocks
+    are compared where they meet. So each verdict is shuffled ``blocks`` times, as a
+    number, and pairs not at all. A task holds two blocks at a time; more blocks
+    make them smaller.
     """
-    fails = verdicts.where("failed").select("task_group_id", "label")
-    often = fails.groupBy("label").count().where(F.col("count") >= LEAST_PUSHES).select("label")
-    fails = fails.join(often, "label", "left_semi")
-    pairs = (fails.withColumnRenamed("label", "label_a").join(fails.withColumnRenamed("label", "label_b"), "task_group_id")
-             .where("label_a < label_b").groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("both_failed"))
-             .where(F.col("both_failed") >= LEAST_PUSHES))
-
-    words = (verdicts.join(often, "label", "left_semi").join(_numbered_groups(verdicts), "task_group_id")
-             .groupBy("label", "word").agg(F.bit_or("bit").alias("ran"), F.bit_or(F.when(F.col("failed"), F.col("bit"))
-                                                                                .otherwise(F.lit(0))).alias("failed")))
-    side = lambda s: words.select(F.col("label").alias(f"label_{s}"), "word", F.col("ran").alias(f"ran_{s}"),
-                                  F.col("failed").alias(f"failed_{s}"))
-    shared = lambda a, b: F.sum(F.bit_count(F.col(a).bitwiseAND(F.col(b))).cast("long"))
-    counted = (pairs.join(side("a"), "label_a").join(side("b"), ["label_b", "word"])
-               .groupBy("label_a", "label_b", "both_failed")
-               .agg(shared("ran_a", "ran_b").alias("both_ran"), shared("failed_a", "ran_b").alias("a_failed"),
-                    shared("ran_a", "failed_b").alias("b_failed")))
+    verdict = F.col("number") * 2 + F.col("failed").cast("int")
+    labels = (verdicts.join(_numbered_groups(verdicts), "task_group_id").groupBy("label")
+              .agg(F.collect_list(verdict).alias("verdicts"), F.count_if("failed").alias("fails"))
+              .where(F.col("fails") >= LEAST_PUSHES)
+              .withColumn("block", F.pmod(F.xxhash64("label"), F.lit(blocks)).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    pairs = (labels.select(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                           "block", "label", "verdicts").groupBy("first", "second")
+             .applyInPandas(_pairs_of_blocks, "x string, y string, both_ran long, x_failed long, y_failed long, "
+                                              "both_failed long"))
+    in_order = F.col("x") < F.col("y")
+    pairs = pairs.select(F.least("x", "y").alias("label_a"), F.greatest("x", "y").alias("label_b"), "both_ran",
+                         F.when(in_order, F.col("x_failed")).otherwise(F.col("y_failed")).alias("a_failed"),
+                         F.when(in_order, F.col("y_failed")).otherwise(F.col("x_failed")).alias("b_failed"), "both_failed")
     lift = F.col("both_failed") * F.col("both_ran") / (F.col("a_failed") * F.col("b_failed"))
-    return counted.select("label_a", "label_b", "both_ran", "a_failed", "b_failed", "both_failed", lift.alias("lift"))
+    return pairs.withColumn("lift", lift)
 
 
 def failure_screen(verdicts: DataFrame) -> DataFrame:

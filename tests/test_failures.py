@@ -67,3 +67,52 @@ def test_failing_together(spark):
     verdicts = failures.label_verdicts(spark.createDataFrame(runs * 2, schema("task_runs")), spark.createDataFrame(tasks * 2, schema("ci_tasks")))
     found = [tuple(r) for r in failures.failing_together(verdicts).collect()]
     assert found == [("x", "y", 303, 3, 2, 2, 2 * 303 / 6)]
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 16])
+def test_pairs_as_counted_one_by_one(spark, blocks):
+    """Made-up verdicts of labels that sort differently by code point and by UTF-16 unit, and of NULL groups."""
+    rng = random.Random(blocks)
+    labels = [f"{start}{k}" for start in ("a", "Z", "é", "\uffee", "\U0001f600") for k in range(6)]
+    rows = [(f"g{g}", label, rng.random() < 0.3) for g in range(90) for label in rng.sample(labels, rng.randrange(20))]
+    verdicts = spark.createDataFrame(rows + [(None, label, True) for label in labels],
+                                     "task_group_id string, label string, failed boolean")
+    ran, failed = ({label: {g for g, x, bad in rows if x == label and bad >= least} for label in labels} for least in (0, 1))
+    expected = set()
+    for a in labels:
+        for b in labels:
+            both = len(failed[a] & failed[b])
+            if a < b and both >= 2:
+                n, a_failed, b_failed = len(ran[a] & ran[b]), len(failed[a] & ran[b]), len(ran[a] & failed[b])
+                expected.add((a, b, n, a_failed, b_failed, both, both * n / (a_failed * b_failed)))
+    found = [tuple(r) for r in failures.failing_together(verdicts, blocks).collect()]
+    assert len(found) == len(expected) > 100 and set(found) == expected
+    assert failures.failing_together(verdicts.where("NOT failed"), blocks).count() == 0
+
+
+def shuffled_rows(plan):
+    """Rows written by the shuffles of a plan that has run."""
+    name, below = plan.getClass().getSimpleName(), plan.children()
+    if name == "AdaptiveSparkPlanExec":
+        children = [plan.executedPlan()]
+    elif name.endswith("QueryStageExec"):
+        children = [plan.plan()]
+    else:
+        children = [below.apply(k) for k in range(below.size())]
+    written = plan.metrics().get("shuffleRecordsWritten")
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+def test_shuffled_rows_grow_with_verdicts(spark):
+    """Made-up pushes in which all labels fail: 4,950 pairs over 200 pushes, but only 20,000 verdicts."""
+    verdicts = spark.range(200).selectExpr("concat('g', id) AS task_group_id", "explode(sequence(1, 100)) AS k").selectExpr(
+        "task_group_id", "concat('label', k) AS label", "true AS failed")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = failures.failing_together(verdicts)
+        assert {r.both_ran for r in pairs.collect()} == {200}
+        rows = shuffled_rows(pairs._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 20_000 <= rows < 4 * 20_000
